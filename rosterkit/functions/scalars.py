@@ -62,7 +62,7 @@ def parse_decimal(c: str | Column) -> Column:
 def parse_iso_date(c: str | Column) -> Column:
     """Text of the form yyyy-mm-dd as a DATE; null otherwise."""
     c = col(c)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def normalize_phone(c: str | Column) -> Column:

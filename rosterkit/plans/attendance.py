@@ -7,14 +7,13 @@ Every public function taking ``(spark, data_dir)`` reads the input tables below
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit import config
 from rosterkit.operators import members, quality
-from rosterkit.plans.inputs import Inputs
+from rosterkit.plans.inputs import Inputs, StepResult
 from rosterkit.sources.roster import ROSTER_COLUMNS
 
 JOB = "sync_attendance"
@@ -105,16 +104,6 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@dataclass
-class StepResult:
-    """Outcome of one sync step over all hubs."""
-
-    roster: DataFrame  # every hub's roster after the step (skipped hubs unchanged)
-    processed: DataFrame  # (hub) the step updated
-    added: DataFrame  # roster rows the step appended
-    failed: DataFrame  # (hub, stage, reason) the step skipped
-
-
 def sync_attendance_step(inputs: Inputs, roster: DataFrame, as_of: dt.datetime) -> StepResult:
     """Attendance sync of every scheduled hub passing its checks, against ``roster``."""
     checks = inputs.attendance_checks(roster)

@@ -7,13 +7,14 @@ and Spark plans each job's use of it as part of one query.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit import config
-from rosterkit.operators import attendance, quality
+from rosterkit.operators import attendance, geo, national, quality, responses
 from rosterkit.session import prepare
 from rosterkit.sources.roster import hub_config, roster_scan
 from rosterkit.sources.tables import Tables
@@ -71,6 +72,53 @@ class Inputs:
     def geo_checks(self) -> DataFrame:
         return quality.geo_checks(self.cfg, self.tables.zip_centroids)
 
+    @cached_property
+    def geo_cfg(self) -> DataFrame:
+        """Hubs of either stage passing the zip and radius checks."""
+        return quality.passing_hubs(self.cfg, self.geo_checks, config.GEO_CHECKS, None)
+
+    @cached_property
+    def scheduled_roster(self) -> DataFrame:
+        """Typed roster rows of scheduled hubs."""
+        return self.roster.join(self.scheduled.select("hub"), "hub", "left_semi")
+
+    @cached_property
+    def zip_radius(self) -> DataFrame:
+        return geo.zip_radius(self.geo_cfg, self.tables.zip_centroids)
+
+    @cached_property
+    def territory(self) -> DataFrame:
+        """Territory address rows of every hub passing the zip and radius checks."""
+        return geo.territory_addresses(self.tables.addresses, self.zip_radius)
+
+    @cached_property
+    def current_addresses(self) -> DataFrame:
+        """Latest in-territory address per hub and person, retired ids removed."""
+        return national.exclude_merged(national.latest_address(self.territory), self.tables.merged_contacts)
+
+    @cached_property
+    def persons(self) -> DataFrame:
+        """Consenting national contacts with identity, computed once for all hubs."""
+        return national.people(self.tables.contacts, self.tables.emails, self.tables.phones, self.tables.optins)
+
+    @cached_property
+    def national(self) -> DataFrame:
+        """Eligible national contacts of every hub passing the zip and radius checks."""
+        return national.national_contacts(self.territory, self.tables.merged_contacts, self.persons, self.as_of)
+
+    @cached_property
+    def responses(self) -> DataFrame:
+        """Response rows of scheduled hubs."""
+        return self.tables.responses.join(self.scheduled.select("hub"), "hub", "left_semi")
+
+    @cached_property
+    def collapsed(self) -> DataFrame:
+        return responses.collapse_responses(self.responses)
+
+    @cached_property
+    def digests(self) -> DataFrame:
+        return responses.response_digest(self.collapsed)
+
     def attendance_checks(self, roster: DataFrame | None = None) -> DataFrame:
         """Attendance checks against ``roster`` (the input roster by default)."""
         return quality.attendance_checks(
@@ -80,3 +128,13 @@ class Inputs:
     def checks(self, roster: DataFrame | None = None) -> DataFrame:
         """Every failed check of every hub."""
         return self.geo_checks.unionByName(self.attendance_checks(roster))
+
+
+@dataclass
+class StepResult:
+    """Outcome of one sync step over all hubs."""
+
+    roster: DataFrame  # every hub's roster after the step (skipped hubs unchanged)
+    processed: DataFrame  # (hub) the step updated
+    added: DataFrame  # roster rows the step appended
+    failed: DataFrame  # (hub, stage, reason) the step skipped

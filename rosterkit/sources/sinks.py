@@ -13,16 +13,17 @@ from pyspark.sql import types as T
 from rosterkit.sources.roster import ROSTER_SCHEMA
 
 
-def write_roster(roster: DataFrame, path: str) -> None:
+def write_roster(roster: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Persist rosters of all hubs, range-partitioned and sorted by (hub, row_seq).
 
     Range partitioning spreads one very large hub over several files instead of one task,
-    and the sort gives Parquet min/max statistics that prune by hub on read.
+    and the sort gives Parquet min/max statistics that prune by hub on read.  ``path`` must
+    be a folder of this run (the default mode replaces an interrupted attempt's output).
     """
     (
         roster.repartitionByRange("hub", "row_seq")
         .sortWithinPartitions("hub", "row_seq")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .parquet(path)
     )
 
@@ -48,12 +49,12 @@ def log_append(rows: DataFrame, path: str) -> None:
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A log table, or an empty one when nothing was ever appended."""
+    """A log table: every run's sub-folder below ``path``, or an empty table when there is none."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -69,3 +70,12 @@ def snapshot_overwrite(df: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .parquet(path)
     )
+
+
+def read_corrected_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Hand-corrected rows saved as CSV with a header, every column read as text.
+
+    Reading as text keeps leading zeros of zips and phones.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    return spark.read.schema(text).option("header", True).option("multiLine", True).option("escape", '"').csv(path)
