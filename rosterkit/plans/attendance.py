@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterkit import config
 from rosterkit.operators import members, quality
+from rosterkit.plans import inputs as inputs_sql
 from rosterkit.plans.inputs import Inputs, StepResult
 from rosterkit.sources.roster import ROSTER_COLUMNS
 
@@ -148,3 +149,76 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed hub check: geography for all hubs, attendance checks for scheduled hubs."""
     return Inputs(spark, data_dir).checks()
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+HUB_CONFIG_SQL = inputs_sql.HUB_CONFIG_SQL
+ROSTER_SCAN_SQL = inputs_sql.ROSTER_SCAN_SQL
+HUB_SIGNUPS_SQL = inputs_sql.HUB_SIGNUPS_SQL
+LATEST_PARTICIPATION_SQL = inputs_sql.LATEST_PARTICIPATION_SQL
+ATTENDANCE_ROLLUP_SQL = inputs_sql.ATTENDANCE_ROLLUP_SQL
+
+MEMBER_STATUS_SQL = f"""
+WITH cfg AS ({HUB_CONFIG_SQL}),
+r AS (
+  SELECT r.*, c.event_threshold AS et, c.inactivity_threshold AS it
+  FROM ({ROSTER_SCAN_SQL}) r JOIN cfg c ON c.hub = r.hub
+  WHERE c.stage = 'scheduled' AND c.event_threshold IS NOT NULL AND c.inactivity_threshold IS NOT NULL
+),
+firsts AS (SELECT hub, email, min(row_seq) AS row_seq FROM r WHERE email IS NOT NULL GROUP BY hub, email),
+ru AS ({ATTENDANCE_ROLLUP_SQL}),
+m AS (
+  SELECT r.*, ru.email IS NOT NULL AS matched,
+    CASE WHEN ru.email IS NOT NULL THEN ru.total_signups ELSE 0 END AS s,
+    ru.days_since_last_signup AS rr
+  FROM r LEFT JOIN firsts f ON f.hub = r.hub AND f.row_seq = r.row_seq
+  LEFT JOIN ru ON ru.hub = f.hub AND ru.email = f.email
+)
+SELECT hub, row_seq, email, matched,
+  CASE WHEN date_joined IS NULL THEN 'error'
+       WHEN date_joined >= TIMESTAMP '2021-07-01 00:00:00' - INTERVAL 7 DAY THEN 'HOT LEAD'
+       WHEN date_joined >= TIMESTAMP '2021-07-01 00:00:00' - INTERVAL 60 DAY THEN 'Prospective/New Member'
+       WHEN s > et AND rr < it THEN 'Active Member'
+       WHEN s > et AND rr >= it THEN 'Inactive Member'
+       WHEN s <= et THEN 'Never got involved'
+       ELSE 'error' END AS status
+FROM m
+"""
+
+NEW_EVENT_CONTACTS_SQL = f"""
+SELECT ru.* FROM ({ATTENDANCE_ROLLUP_SQL}) ru
+WHERE ru.hub IN (SELECT hub FROM hubs WHERE stage = 'scheduled')
+  AND NOT EXISTS (SELECT 1 FROM roster r WHERE r.hub = ru.hub AND r.email = ru.email)
+"""
+
+HUB_ATTENDANCE_TOTALS_SQL = f"""
+SELECT hub, count(*) AS people, sum(total_signups) AS signups, sum(total_attendances) AS attendances,
+  count(*) FILTER (WHERE total_attendances > 0) AS attendees,
+  count(*) FILTER (WHERE days_since_last_signup < 0) AS upcoming
+FROM ({ATTENDANCE_ROLLUP_SQL}) GROUP BY hub
+"""
+
+ORPHAN_EVENTS_SQL = """
+SELECT e.id, e.creator__email_address,
+  (SELECT count(*) FROM participations p WHERE p.event_id = e.id) AS signups,
+  (SELECT count(DISTINCT NULLIF(p.user__email_address, '')) FROM participations p WHERE p.event_id = e.id)
+    AS distinct_people
+FROM host_events e
+WHERE e.creator__email_address IS NULL
+   OR lower(e.creator__email_address) NOT IN (SELECT lower(hub_email) FROM hubs WHERE hub_email IS NOT NULL)
+"""
+
+HUB_QUARANTINE_SQL = f"""
+WITH cfg AS ({HUB_CONFIG_SQL})
+SELECT hub, stage, 'unknown zip' AS reason FROM cfg
+  WHERE zipcode IS NULL OR zipcode NOT IN (SELECT zip FROM zip_centroids)
+UNION ALL SELECT hub, stage, 'bad radius' FROM cfg WHERE search_radius IS NULL OR search_radius <= 0
+UNION ALL SELECT hub, stage, 'bad threshold' FROM cfg
+  WHERE stage = 'scheduled' AND (inactivity_threshold IS NULL OR event_threshold IS NULL)
+UNION ALL SELECT hub, stage, 'no host email' FROM cfg
+  WHERE stage = 'scheduled' AND (hub_email IS NULL OR hub_email = '')
+UNION ALL SELECT hub, stage, 'no sign-ups' FROM cfg
+  WHERE stage = 'scheduled' AND hub NOT IN (SELECT hub FROM ({HUB_SIGNUPS_SQL}))
+UNION ALL SELECT hub, stage, 'bad date' FROM cfg
+  WHERE stage = 'scheduled' AND hub IN (SELECT hub FROM ({ROSTER_SCAN_SQL}) WHERE date_joined IS NULL)
+"""

@@ -138,3 +138,147 @@ class StepResult:
     processed: DataFrame  # (hub) the step updated
     added: DataFrame  # roster rows the step appended
     failed: DataFrame  # (hub, stage, reason) the step skipped
+
+
+# Reference SQL (DuckDB) for the shared derivations, over the input tables registered as
+# views by name.  The query modules build their own reference SQL from these.
+SHEET_TIME_SQL = (
+    "CASE WHEN regexp_full_match(left({c}, 19), "
+    "'[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}') "
+    "THEN try_strptime(left({c}, 19), '%m/%d/%Y %H:%M:%S') END"
+)
+WHOLE_NUMBER_SQL = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS {t}) END"
+
+HUB_CONFIG_SQL = f"""
+SELECT hub, hub_email, zipcode,
+  CASE WHEN regexp_full_match(trim(search_radius), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+       THEN CAST(trim(search_radius) AS DOUBLE) END AS search_radius,
+  {WHOLE_NUMBER_SQL.format(c="inactivity_threshold", t="INTEGER")} AS inactivity_threshold,
+  {WHOLE_NUMBER_SQL.format(c="event_threshold", t="INTEGER")} AS event_threshold,
+  stage
+FROM hubs
+"""
+
+ROSTER_SCAN_SQL = f"""
+SELECT hub, row_seq,
+  NULLIF(first_name, '') AS first_name, NULLIF(last_name, '') AS last_name,
+  NULLIF(email, '') AS email, NULLIF(phone, '') AS phone, NULLIF(status, '') AS status,
+  {SHEET_TIME_SQL.format(c="date_joined")} AS date_joined,
+  {WHOLE_NUMBER_SQL.format(c="total_signups", t="BIGINT")} AS total_signups,
+  {WHOLE_NUMBER_SQL.format(c="total_attendances", t="BIGINT")} AS total_attendances,
+  CASE WHEN regexp_full_match(first_signup, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(first_signup AS DATE) END
+    AS first_signup,
+  CASE WHEN regexp_full_match(first_attendance, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(first_attendance AS DATE) END
+    AS first_attendance,
+  {WHOLE_NUMBER_SQL.format(c="days_since_last_signup", t="INTEGER")} AS days_since_last_signup,
+  {WHOLE_NUMBER_SQL.format(c="days_since_last_attendance", t="INTEGER")} AS days_since_last_attendance,
+  NULLIF(interest_form_responses, '') AS interest_form_responses, NULLIF(data_entry_data, '') AS data_entry_data,
+  NULLIF(zipcode, '') AS zipcode,
+  {WHOLE_NUMBER_SQL.format(c="birthyear", t="INTEGER")} AS birthyear,
+  NULLIF(source, '') AS source,
+  {SHEET_TIME_SQL.format(c="date_claimed")} AS date_claimed,
+  extra
+FROM roster
+"""
+
+HUB_SIGNUPS_SQL = """
+SELECT h.hub, p.*
+FROM participations p
+JOIN host_events e ON p.event_id = e.id
+JOIN hubs h ON lower(e.creator__email_address) = lower(h.hub_email)
+"""
+
+LATEST_PARTICIPATION_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY hub, id ORDER BY CAST(created_date AS DATE) DESC, created_date DESC) AS rn
+  FROM ({HUB_SIGNUPS_SQL})
+) WHERE rn = 1
+"""
+
+ATTENDANCE_ROLLUP_SQL = f"""
+SELECT hub, user__email_address AS email,
+  max(user__given_name) AS first_name, max(user__family_name) AS last_name, max(user__phone_number) AS phone,
+  min(created_date) AS date_joined,
+  count(*) AS total_signups,
+  count(*) FILTER (WHERE attended) AS total_attendances,
+  CAST(min(start_date) AS DATE) AS first_signup,
+  CAST(min(start_date) FILTER (WHERE attended) AS DATE) AS first_attendance,
+  CAST(DATE '2021-07-01' - CAST(max(start_date) AS DATE) AS INTEGER) AS days_since_last_signup,
+  CAST(DATE '2021-07-01' - CAST(max(start_date) FILTER (WHERE attended) AS DATE) AS INTEGER)
+    AS days_since_last_attendance
+FROM ({LATEST_PARTICIPATION_SQL})
+WHERE user__email_address IS NOT NULL AND user__email_address <> ''
+GROUP BY hub, user__email_address
+"""
+
+SCHEDULED_ROSTER_SQL = f"""
+SELECT r.* FROM ({ROSTER_SCAN_SQL}) r WHERE r.hub IN (SELECT hub FROM hubs WHERE stage = 'scheduled')
+"""
+
+# Haversine distance in miles between hub centres and centroid zips.
+ZIP_RADIUS_SQL = f"""
+WITH cfg AS ({HUB_CONFIG_SQL}),
+ok AS (
+  SELECT c.hub, z.lat, z.lon, c.search_radius FROM cfg c JOIN zip_centroids z ON z.zip = c.zipcode
+  WHERE c.search_radius > 0
+),
+d AS (
+  SELECT ok.hub, z.zip,
+    2 * 3958.8 * asin(least(1.0, sqrt(
+      pow(sin((radians(z.lat) - radians(ok.lat)) / 2), 2)
+      + cos(radians(ok.lat)) * cos(radians(z.lat)) * pow(sin((radians(z.lon) - radians(ok.lon)) / 2), 2)
+    ))) AS distance_miles,
+    ok.search_radius
+  FROM ok, zip_centroids z
+)
+SELECT hub, zip, distance_miles FROM d WHERE distance_miles <= search_radius
+"""
+
+TERRITORY_ADDRESSES_SQL = f"""
+SELECT t.hub, a.contactsaddressid, a.vanid, a.zip5, a.datemodified
+FROM addresses a JOIN ({ZIP_RADIUS_SQL}) t ON a.zip5 = t.zip
+"""
+
+CURRENT_ADDRESSES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY hub, vanid ORDER BY datemodified DESC, contactsaddressid) AS rn
+  FROM ({TERRITORY_ADDRESSES_SQL})
+) WHERE rn = 1 AND vanid NOT IN (SELECT dupvanid FROM merged_contacts WHERE dupvanid IS NOT NULL)
+"""
+
+PERSONS_SQL = """
+WITH fe AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY vanid ORDER BY datecreated, contactsemailid) AS rn FROM emails
+  ) WHERE rn = 1
+),
+fp AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY vanid ORDER BY datecreated, contactsphoneid) AS rn FROM phones
+  ) WHERE rn = 1
+),
+se AS (
+  SELECT vanid, email FROM fe WHERE email IN (
+    SELECT value FROM optins WHERE channel = 'email' AND statusid = 2 AND committeeid = 80541)
+),
+op AS (
+  SELECT vanid, phone FROM fp WHERE phone IN (
+    SELECT value FROM optins WHERE channel = 'phone' AND statusid IN (1, 2) AND committeeid = 80541)
+)
+SELECT c.vanid, c.firstname AS first_name, c.lastname AS last_name, se.email, op.phone,
+  CAST(year(c.dob) AS INTEGER) AS birthyear, c.dob
+FROM contacts c JOIN se ON se.vanid = c.vanid LEFT JOIN op ON op.vanid = c.vanid
+"""
+
+ASSEMBLED_SQL = f"""
+SELECT a.hub, a.vanid, p.first_name, p.last_name, p.email, p.phone, p.birthyear,
+  a.datemodified + INTERVAL 5 HOUR AS date_joined, p.dob
+FROM ({CURRENT_ADDRESSES_SQL}) a JOIN ({PERSONS_SQL}) p ON p.vanid = a.vanid
+"""
+
+NATIONAL_CONTACTS_SQL = f"""
+SELECT hub, vanid, first_name, last_name, email, phone, date_joined, birthyear FROM (
+  SELECT *, row_number() OVER (PARTITION BY hub, email ORDER BY date_joined DESC, vanid) AS rn
+  FROM ({ASSEMBLED_SQL}) WHERE dob IS NOT NULL AND 2021 - birthyear > 17
+) WHERE rn = 1
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rosterkit import config
 from rosterkit.operators import geo, members, national, quality
 from rosterkit.operators.ordering import append_rows
+from rosterkit.plans import inputs as inputs_sql
 from rosterkit.plans.inputs import Inputs, StepResult
 from rosterkit.sources.roster import ROSTER_COLUMNS, conform_roster
 
@@ -192,3 +193,105 @@ def sync_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster rows the daily national sync appends."""
     inputs = Inputs(spark, data_dir)
     return sync_national_step(inputs, inputs.roster, inputs.as_of).added
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+ZIP_RADIUS_SQL = inputs_sql.ZIP_RADIUS_SQL
+TERRITORY_ADDRESSES_SQL = inputs_sql.TERRITORY_ADDRESSES_SQL
+EXCLUDE_MERGED_SQL = inputs_sql.CURRENT_ADDRESSES_SQL
+NATIONAL_CONTACTS_SQL = inputs_sql.NATIONAL_CONTACTS_SQL
+
+LATEST_ADDRESS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY hub, vanid ORDER BY datemodified DESC, contactsaddressid) AS rn
+  FROM ({TERRITORY_ADDRESSES_SQL})
+) WHERE rn = 1
+"""
+
+FIRST_EMAIL_SQL = """
+SELECT vanid, contactsemailid, email, datecreated FROM (
+  SELECT *, row_number() OVER (PARTITION BY vanid ORDER BY datecreated, contactsemailid) AS rn FROM emails
+) WHERE rn = 1
+"""
+
+FIRST_PHONE_SQL = """
+SELECT vanid, contactsphoneid, phone, datecreated FROM (
+  SELECT *, row_number() OVER (PARTITION BY vanid ORDER BY datecreated, contactsphoneid) AS rn FROM phones
+) WHERE rn = 1
+"""
+
+SUBSCRIBED_EMAIL_SQL = f"""
+SELECT vanid, email FROM ({FIRST_EMAIL_SQL})
+WHERE email IN (SELECT value FROM optins WHERE channel = 'email' AND statusid = 2 AND committeeid = 80541)
+"""
+
+OPTED_IN_PHONE_SQL = f"""
+SELECT vanid, phone FROM ({FIRST_PHONE_SQL})
+WHERE phone IN (SELECT value FROM optins WHERE channel = 'phone' AND statusid IN (1, 2) AND committeeid = 80541)
+"""
+
+ASSEMBLE_CONTACTS_SQL = f"""
+SELECT hub, vanid, first_name, last_name, email, phone, birthyear, date_joined FROM ({inputs_sql.ASSEMBLED_SQL})
+"""
+
+ADULT_CONTACTS_SQL = f"""
+SELECT hub, vanid, first_name, last_name, email, phone, birthyear, date_joined FROM ({inputs_sql.ASSEMBLED_SQL})
+WHERE 2021 - birthyear > 17
+"""
+
+CONSENT_GAPS_SQL = f"""
+WITH fe AS ({FIRST_EMAIL_SQL}),
+sub AS (SELECT DISTINCT value FROM optins WHERE channel = 'email' AND statusid = 2 AND committeeid = 80541),
+later AS (
+  SELECT vanid, email FROM (
+    SELECT e.*, row_number() OVER (PARTITION BY vanid ORDER BY datecreated, contactsemailid) AS rn
+    FROM emails e WHERE email IN (SELECT value FROM sub)
+  ) WHERE rn = 1
+)
+SELECT a.hub, a.vanid, fe.email AS first_email, later.email AS later_subscribed
+FROM ({EXCLUDE_MERGED_SQL}) a JOIN fe ON fe.vanid = a.vanid JOIN later ON later.vanid = a.vanid
+WHERE fe.email NOT IN (SELECT value FROM sub)
+"""
+
+TERRITORY_REACH_SQL = f"""
+WITH cfg AS ({inputs_sql.HUB_CONFIG_SQL}),
+ok AS (SELECT hub FROM cfg WHERE zipcode IN (SELECT zip FROM zip_centroids) AND search_radius > 0)
+SELECT ok.hub,
+  (SELECT count(*) FROM ({ZIP_RADIUS_SQL}) z WHERE z.hub = ok.hub) AS zips,
+  (SELECT count(*) FROM ({TERRITORY_ADDRESSES_SQL}) t WHERE t.hub = ok.hub) AS addresses,
+  (SELECT count(*) FROM ({EXCLUDE_MERGED_SQL}) p WHERE p.hub = ok.hub) AS people,
+  (SELECT count(*) FROM ({NATIONAL_CONTACTS_SQL}) n WHERE n.hub = ok.hub) AS eligible
+FROM ok
+"""
+
+TERRITORY_OVERLAP_SQL = f"""
+WITH z AS ({ZIP_RADIUS_SQL})
+SELECT a.hub AS hub_a, b.hub AS hub_b, count(*) AS shared_zips
+FROM z a JOIN z b ON a.zip = b.zip AND a.hub < b.hub
+GROUP BY a.hub, b.hub
+"""
+
+NATIONAL_WATERMARK_SQL = f"""
+SELECT hub, max(date_joined) AS watermark FROM ({inputs_sql.SCHEDULED_ROSTER_SQL})
+WHERE source = 'National Email List' AND date_joined IS NOT NULL GROUP BY hub
+"""
+
+ADDRESSES_SINCE_SQL = f"""
+SELECT t.* FROM ({TERRITORY_ADDRESSES_SQL}) t
+LEFT JOIN ({NATIONAL_WATERMARK_SQL}) w ON w.hub = t.hub
+WHERE t.hub IN (SELECT hub FROM hubs WHERE stage = 'scheduled')
+  AND (w.watermark IS NULL OR t.datemodified + INTERVAL 5 HOUR > w.watermark + INTERVAL 60 SECOND)
+"""
+
+PRECEDENCE_UNION_SQL = f"""
+WITH ru AS (
+  SELECT * FROM ({inputs_sql.ATTENDANCE_ROLLUP_SQL}) WHERE hub IN (SELECT hub FROM hubs WHERE stage = 'set up')
+)
+SELECT n.hub, n.email, n.first_name, n.last_name, n.phone, n.date_joined, n.birthyear,
+  'National Email List' AS source
+FROM ({NATIONAL_CONTACTS_SQL}) n
+WHERE n.hub IN (SELECT hub FROM hubs WHERE stage = 'set up')
+  AND NOT EXISTS (SELECT 1 FROM ru WHERE ru.hub = n.hub AND ru.email = n.email)
+UNION ALL
+SELECT hub, email, first_name, last_name, phone, date_joined, CAST(NULL AS INTEGER), 'Mobilize' FROM ru
+"""

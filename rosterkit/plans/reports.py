@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterkit.operators import snapshot
+from rosterkit.plans import inputs as inputs_sql
 from rosterkit.plans.inputs import Inputs
 
 
@@ -50,3 +51,56 @@ def snapshot_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_phone_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows whose phone is longer than the warehouse column."""
     return snapshot.long_phones(snapshot_members(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+ROSTER_GROWTH_SQL = f"""
+SELECT hub, CAST(date_trunc('month', date_joined) AS DATE) AS month, source, count(*) AS rows
+FROM ({inputs_sql.SCHEDULED_ROSTER_SQL}) GROUP BY ALL
+"""
+
+ROSTER_SUMMARY_SQL = f"""
+SELECT hub, source, count(*) AS rows, count(DISTINCT email) AS distinct_emails, count(date_claimed) AS claimed
+FROM ({inputs_sql.SCHEDULED_ROSTER_SQL}) GROUP BY ALL
+"""
+
+MULTI_HUB_PEOPLE_SQL = f"""
+SELECT email, count(DISTINCT hub) AS hubs, list(DISTINCT hub ORDER BY hub) AS hub_list
+FROM ({inputs_sql.SCHEDULED_ROSTER_SQL}) WHERE email IS NOT NULL
+GROUP BY email HAVING count(DISTINCT hub) >= 2
+"""
+
+DUPLICATE_ROSTER_EMAILS_SQL = f"""
+SELECT hub, email, count(*) AS rows, min(row_seq) AS first_row_seq, list(row_seq ORDER BY row_seq) AS row_seqs
+FROM ({inputs_sql.SCHEDULED_ROSTER_SQL}) WHERE email IS NOT NULL
+GROUP BY hub, email HAVING count(*) >= 2
+"""
+
+EMAIL_CASE_CONFLICTS_SQL = f"""
+WITH r AS (
+  SELECT hub, email,
+    translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS norm
+  FROM ({inputs_sql.SCHEDULED_ROSTER_SQL}) WHERE email IS NOT NULL
+)
+SELECT hub, norm, list(DISTINCT email ORDER BY email) AS variants, count(*) AS rows
+FROM r GROUP BY hub, norm HAVING count(DISTINCT email) >= 2
+"""
+
+NORMALIZED_CONTACTS_SQL = """
+SELECT hub, row_seq,
+  coalesce(right(regexp_replace(NULLIF(phone, ''), '[^0-9]', '', 'g'), 10), '') AS phone_digits,
+  coalesce(left(regexp_replace(NULLIF(zipcode, ''), '[^0-9]', '', 'g'), 5), '') AS zip5
+FROM roster
+"""
+
+SNAPSHOT_MEMBERS_SQL = f"""
+SELECT hub, first_name, last_name, email, phone, date_joined,
+  TRY_CAST(total_signups AS SMALLINT) AS total_signups, TRY_CAST(total_attendances AS SMALLINT) AS total_attendances,
+  first_signup, first_attendance, days_since_last_signup, days_since_last_attendance, zipcode, birthyear, source
+FROM ({inputs_sql.SCHEDULED_ROSTER_SQL})
+"""
+
+LONG_PHONE_REPORT_SQL = f"""
+SELECT hub, email, phone, CAST(length(phone) AS INTEGER) AS length FROM ({SNAPSHOT_MEMBERS_SQL})
+WHERE length(phone) > 12
+"""
