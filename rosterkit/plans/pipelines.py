@@ -19,6 +19,7 @@ from rosterkit.operators import crm, quality, snapshot
 from rosterkit.operators.ordering import sequence_within
 from rosterkit.plans import attendance, national, responses
 from rosterkit.plans import crm as crm_plan
+from rosterkit.plans import inputs as inputs_sql
 from rosterkit.plans.inputs import Inputs, StepResult
 from rosterkit.session import run_dir
 from rosterkit.sources import sinks
@@ -192,3 +193,47 @@ def backfill_daily_cycle(
             roster = daily_cycle_run(spark, data_dir, roster, state, day, send)
         day += dt.timedelta(days=1)
     return roster.join(Inputs(spark, data_dir, end).scheduled.select("hub"), "hub", "left_semi")
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+PROMOTE_HUBS_SQL = f"""
+WITH cfg AS ({inputs_sql.HUB_CONFIG_SQL}),
+built AS (
+  SELECT hub FROM cfg
+  WHERE stage = 'set up' AND zipcode IN (SELECT zip FROM zip_centroids) AND search_radius > 0
+)
+SELECT hub, CASE WHEN hub IN (SELECT hub FROM built) THEN 'scheduled' ELSE stage END AS stage,
+  hub IN (SELECT hub FROM built) AS moved
+FROM hubs
+"""
+
+BOOTSTRAP_ROSTER_SQL = f"""
+WITH cfg AS ({inputs_sql.HUB_CONFIG_SQL}),
+built AS (
+  SELECT hub FROM cfg
+  WHERE stage = 'set up' AND zipcode IN (SELECT zip FROM zip_centroids) AND search_radius > 0
+),
+ru AS (SELECT * FROM ({inputs_sql.ATTENDANCE_ROLLUP_SQL}) WHERE hub IN (SELECT hub FROM built)),
+rows AS (
+  SELECT n.hub, n.first_name, n.last_name, n.email, n.phone, n.date_joined,
+    CAST(NULL AS BIGINT) AS total_signups, CAST(NULL AS BIGINT) AS total_attendances,
+    CAST(NULL AS DATE) AS first_signup, CAST(NULL AS DATE) AS first_attendance,
+    CAST(NULL AS INTEGER) AS days_since_last_signup, CAST(NULL AS INTEGER) AS days_since_last_attendance,
+    n.birthyear, 'National Email List' AS source, 0 AS part
+  FROM ({inputs_sql.NATIONAL_CONTACTS_SQL}) n
+  WHERE n.hub IN (SELECT hub FROM built)
+    AND NOT EXISTS (SELECT 1 FROM ru WHERE ru.hub = n.hub AND ru.email = n.email)
+  UNION ALL
+  SELECT hub, first_name, last_name, email, phone, date_joined, total_signups, total_attendances,
+    first_signup, first_attendance, days_since_last_signup, days_since_last_attendance,
+    CAST(NULL AS INTEGER), 'Mobilize', 1
+  FROM ru
+)
+SELECT hub, row_number() OVER (PARTITION BY hub ORDER BY part, date_joined, email) AS row_seq,
+  first_name, last_name, email, phone, CAST(NULL AS VARCHAR) AS status, date_joined, total_signups,
+  total_attendances, first_signup, first_attendance, days_since_last_signup, days_since_last_attendance,
+  CAST(NULL AS VARCHAR) AS interest_form_responses, CAST(NULL AS VARCHAR) AS data_entry_data,
+  CAST(NULL AS VARCHAR) AS zipcode, birthyear, source, CAST(NULL AS TIMESTAMP) AS date_claimed,
+  CAST(NULL AS STRUCT(header VARCHAR, value VARCHAR)[]) AS extra
+FROM rows
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from rosterkit.plans import attendance, national, reports
+from rosterkit.plans import attendance, crm, national, pipelines, reports, responses
 
 CASES = {
     "hub_config": (attendance.hub_config, attendance.HUB_CONFIG_SQL),
@@ -50,3 +50,23 @@ CASES = {
 def test_matches_reference_sql(name, spark, duck, sf001):
     query, sql = CASES[name]
     assert_same(query(spark, sf001), duck, sql)
+
+
+MORE = {
+    "collapse_responses": (responses.collapse_responses, responses.COLLAPSE_RESPONSES_SQL),
+    "response_digest": (responses.response_digest, responses.RESPONSE_DIGEST_SQL),
+    "new_respondents": (responses.new_respondents, responses.NEW_RESPONDENTS_SQL),
+    "unrestricted_view": (responses.unrestricted_view, responses.UNRESTRICTED_VIEW_SQL),
+    "claim_matches": (responses.claim_matches, responses.CLAIM_MATCHES_SQL),
+    "export_candidates": (crm.export_candidates, crm.EXPORT_CANDIDATES_SQL),
+    "crm_payloads": (crm.crm_payloads, crm.CRM_PAYLOADS_SQL),
+    "next_checkpoints": (crm.next_checkpoints, crm.NEXT_CHECKPOINTS_SQL),
+    "promote_hubs": (pipelines.promote_hubs, pipelines.PROMOTE_HUBS_SQL),
+    "bootstrap_roster": (pipelines.bootstrap_roster, pipelines.BOOTSTRAP_ROSTER_SQL),
+}
+
+
+@pytest.mark.parametrize("name", list(MORE))
+def test_more_matches_reference_sql(name, spark, duck, sf001):
+    query, sql = MORE[name]
+    assert_same(query(spark, sf001), duck, sql, json_cols=("payload",))
