@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rosterkit import config
 from rosterkit.operators import attendance, geo, national, quality, responses
-from rosterkit.session import prepare
+from rosterkit.session import cut, prepare
 from rosterkit.sources.roster import hub_config, roster_scan
 from rosterkit.sources.tables import Tables
 
@@ -60,7 +60,8 @@ class Inputs:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return attendance.attendance_rollup(self.latest, self.as_of)
+        """Attendance roll-up at ``as_of``; saved once because most jobs use it twice or more."""
+        return cut(attendance.attendance_rollup(self.latest, self.as_of))
 
     @cached_property
     def hubs_with_signups(self) -> DataFrame:
@@ -70,7 +71,8 @@ class Inputs:
 
     @cached_property
     def geo_checks(self) -> DataFrame:
-        return quality.geo_checks(self.cfg, self.tables.zip_centroids)
+        """Zip and radius check failures (a few rows per hub at most), saved once."""
+        return cut(quality.geo_checks(self.cfg, self.tables.zip_centroids))
 
     @cached_property
     def geo_cfg(self) -> DataFrame:
@@ -84,7 +86,8 @@ class Inputs:
 
     @cached_property
     def zip_radius(self) -> DataFrame:
-        return geo.zip_radius(self.geo_cfg, self.tables.zip_centroids)
+        """Territory zips of every hub, derived from the two reference tables only; saved."""
+        return cut(geo.zip_radius(self.geo_cfg, self.tables.zip_centroids))
 
     @cached_property
     def territory(self) -> DataFrame:
@@ -120,9 +123,9 @@ class Inputs:
         return responses.response_digest(self.collapsed)
 
     def attendance_checks(self, roster: DataFrame | None = None) -> DataFrame:
-        """Attendance checks against ``roster`` (the input roster by default)."""
-        return quality.attendance_checks(
-            self.cfg, self.hubs_with_signups, self.roster if roster is None else roster
+        """Attendance check failures against ``roster`` (the input roster by default), saved."""
+        return cut(
+            quality.attendance_checks(self.cfg, self.hubs_with_signups, self.roster if roster is None else roster)
         )
 
     def checks(self, roster: DataFrame | None = None) -> DataFrame:

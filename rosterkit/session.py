@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -50,3 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/rosterkit/{job}/{uuid.uuid4().hex}"
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved below the shared checkpoint folder.
+
+    Used where one derived table feeds several branches of a plan (hub checks, the
+    attendance roll-up, rows about to be numbered): later branches read the saved data
+    instead of re-running the whole lineage, and a lost executor does not send the job back
+    to the raw inputs.  The checkpoint is reliable (written by one job to the shared
+    storage named by ``spark.checkpoint.dir``), never local, and keeps the partitioning of
+    its plan so a following join on the same keys needs no new shuffle.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
