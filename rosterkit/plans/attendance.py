@@ -222,3 +222,65 @@ UNION ALL SELECT hub, stage, 'no sign-ups' FROM cfg
 UNION ALL SELECT hub, stage, 'bad date' FROM cfg
   WHERE stage = 'scheduled' AND hub IN (SELECT hub FROM ({ROSTER_SCAN_SQL}) WHERE date_joined IS NULL)
 """
+
+SYNC_ATTENDANCE_SQL = f"""
+WITH cfg AS ({HUB_CONFIG_SQL}),
+rs AS ({ROSTER_SCAN_SQL}),
+bad AS (
+  SELECT hub FROM ({HUB_QUARANTINE_SQL})
+  WHERE reason IN ('bad threshold', 'no host email', 'no sign-ups', 'bad date')
+),
+ok AS (
+  SELECT hub, event_threshold AS et, inactivity_threshold AS it FROM cfg
+  WHERE stage = 'scheduled' AND hub NOT IN (SELECT hub FROM bad)
+),
+r AS (SELECT rs.*, ok.et, ok.it FROM rs JOIN ok USING (hub)),
+ru AS (SELECT * FROM ({ATTENDANCE_ROLLUP_SQL}) WHERE hub IN (SELECT hub FROM ok)),
+firsts AS (SELECT hub, email, min(row_seq) AS row_seq FROM r WHERE email IS NOT NULL GROUP BY hub, email),
+m AS (
+  SELECT r.*, ru.email IS NOT NULL AS matched,
+    ru.total_signups AS n_total_signups, ru.total_attendances AS n_total_attendances,
+    ru.first_signup AS n_first_signup, ru.first_attendance AS n_first_attendance,
+    ru.days_since_last_signup AS n_days_since_last_signup,
+    ru.days_since_last_attendance AS n_days_since_last_attendance
+  FROM r LEFT JOIN firsts f ON f.hub = r.hub AND f.row_seq = r.row_seq
+  LEFT JOIN ru ON ru.hub = f.hub AND ru.email = f.email
+),
+upd AS (
+  SELECT hub, row_seq, first_name, last_name, email, phone,
+    CASE WHEN date_joined IS NULL THEN 'error'
+         WHEN date_joined >= TIMESTAMP '2021-07-01 00:00:00' - INTERVAL 7 DAY THEN 'HOT LEAD'
+         WHEN date_joined >= TIMESTAMP '2021-07-01 00:00:00' - INTERVAL 60 DAY THEN 'Prospective/New Member'
+         WHEN (CASE WHEN matched THEN n_total_signups ELSE 0 END) > et
+              AND (CASE WHEN matched THEN n_days_since_last_signup END) < it THEN 'Active Member'
+         WHEN (CASE WHEN matched THEN n_total_signups ELSE 0 END) > et
+              AND (CASE WHEN matched THEN n_days_since_last_signup END) >= it THEN 'Inactive Member'
+         WHEN (CASE WHEN matched THEN n_total_signups ELSE 0 END) <= et THEN 'Never got involved'
+         ELSE 'error' END AS status,
+    date_joined,
+    CASE WHEN matched THEN n_total_signups ELSE total_signups END AS total_signups,
+    CASE WHEN matched THEN n_total_attendances ELSE total_attendances END AS total_attendances,
+    CASE WHEN matched THEN n_first_signup ELSE first_signup END AS first_signup,
+    CASE WHEN matched THEN n_first_attendance ELSE first_attendance END AS first_attendance,
+    CASE WHEN matched THEN n_days_since_last_signup ELSE days_since_last_signup END AS days_since_last_signup,
+    CASE WHEN matched THEN n_days_since_last_attendance ELSE days_since_last_attendance END
+      AS days_since_last_attendance,
+    interest_form_responses, data_entry_data, zipcode, birthyear, source,
+    CASE WHEN matched AND source = 'National Email List' AND date_claimed IS NULL
+         THEN TIMESTAMP '2021-07-01 00:00:00' ELSE date_claimed END AS date_claimed,
+    extra
+  FROM m
+),
+base AS (SELECT hub, max(row_seq) AS top FROM rs GROUP BY hub),
+fresh AS (SELECT * FROM ru WHERE NOT EXISTS (SELECT 1 FROM rs WHERE rs.hub = ru.hub AND rs.email = ru.email)),
+app AS (
+  SELECT f.hub, coalesce(b.top, 0) + row_number() OVER (PARTITION BY f.hub ORDER BY f.date_joined, f.email) AS row_seq,
+    f.first_name, f.last_name, f.email, f.phone, 'HOT LEAD' AS status, f.date_joined, f.total_signups,
+    f.total_attendances, f.first_signup, f.first_attendance, f.days_since_last_signup, f.days_since_last_attendance,
+    CAST(NULL AS VARCHAR) AS interest_form_responses, CAST(NULL AS VARCHAR) AS data_entry_data,
+    CAST(NULL AS VARCHAR) AS zipcode, CAST(NULL AS INTEGER) AS birthyear, 'Mobilize' AS source,
+    CAST(NULL AS TIMESTAMP) AS date_claimed, CAST(NULL AS STRUCT(header VARCHAR, value VARCHAR)[]) AS extra
+  FROM fresh f LEFT JOIN base b ON b.hub = f.hub
+)
+SELECT * FROM upd UNION ALL SELECT * FROM app
+"""

@@ -242,13 +242,20 @@ SELECT t.hub, a.contactsaddressid, a.vanid, a.zip5, a.datemodified
 FROM addresses a JOIN ({ZIP_RADIUS_SQL}) t ON a.zip5 = t.zip
 """
 
-CURRENT_ADDRESSES_SQL = f"""
+
+
+def current_addresses_sql(territory_sql: str) -> str:
+    """Latest address per hub and person among ``territory_sql`` rows, retired ids removed."""
+    return f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY hub, vanid ORDER BY datemodified DESC, contactsaddressid) AS rn
-  FROM ({TERRITORY_ADDRESSES_SQL})
+  FROM ({territory_sql})
 ) WHERE rn = 1 AND vanid NOT IN (SELECT dupvanid FROM merged_contacts WHERE dupvanid IS NOT NULL)
 """
 
+
+CURRENT_ADDRESSES_SQL = current_addresses_sql(TERRITORY_ADDRESSES_SQL)
+
 PERSONS_SQL = """
 WITH fe AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -273,15 +280,26 @@ SELECT c.vanid, c.firstname AS first_name, c.lastname AS last_name, se.email, op
 FROM contacts c JOIN se ON se.vanid = c.vanid LEFT JOIN op ON op.vanid = c.vanid
 """
 
-ASSEMBLED_SQL = f"""
+
+
+def assembled_sql(territory_sql: str) -> str:
+    """Identity and consent joined to the latest ``territory_sql`` address per hub and person."""
+    return f"""
 SELECT a.hub, a.vanid, p.first_name, p.last_name, p.email, p.phone, p.birthyear,
   a.datemodified + INTERVAL 5 HOUR AS date_joined, p.dob
-FROM ({CURRENT_ADDRESSES_SQL}) a JOIN ({PERSONS_SQL}) p ON p.vanid = a.vanid
+FROM ({current_addresses_sql(territory_sql)}) a JOIN ({PERSONS_SQL}) p ON p.vanid = a.vanid
 """
 
-NATIONAL_CONTACTS_SQL = f"""
+
+def national_contacts_sql(territory_sql: str) -> str:
+    """Eligible contacts, one per hub and email, from ``territory_sql`` address rows."""
+    return f"""
 SELECT hub, vanid, first_name, last_name, email, phone, date_joined, birthyear FROM (
   SELECT *, row_number() OVER (PARTITION BY hub, email ORDER BY date_joined DESC, vanid) AS rn
-  FROM ({ASSEMBLED_SQL}) WHERE dob IS NOT NULL AND 2021 - birthyear > 17
+  FROM ({assembled_sql(territory_sql)}) WHERE dob IS NOT NULL AND 2021 - birthyear > 17
 ) WHERE rn = 1
 """
+
+
+ASSEMBLED_SQL = assembled_sql(TERRITORY_ADDRESSES_SQL)
+NATIONAL_CONTACTS_SQL = national_contacts_sql(TERRITORY_ADDRESSES_SQL)

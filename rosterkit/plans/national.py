@@ -295,3 +295,19 @@ WHERE n.hub IN (SELECT hub FROM hubs WHERE stage = 'set up')
 UNION ALL
 SELECT hub, email, first_name, last_name, phone, date_joined, CAST(NULL AS INTEGER), 'Mobilize' FROM ru
 """
+
+SYNC_NATIONAL_SQL = f"""
+WITH rs AS ({inputs_sql.ROSTER_SCAN_SQL}),
+c AS ({inputs_sql.national_contacts_sql(ADDRESSES_SINCE_SQL)}),
+fresh AS (SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM rs WHERE rs.hub = c.hub AND rs.email = c.email)),
+base AS (SELECT hub, max(row_seq) AS top FROM rs GROUP BY hub)
+SELECT f.hub, coalesce(b.top, 0) + row_number() OVER (PARTITION BY f.hub ORDER BY f.date_joined, f.email) AS row_seq,
+  f.first_name, f.last_name, f.email, f.phone, 'HOT LEAD' AS status, f.date_joined,
+  CAST(NULL AS BIGINT) AS total_signups, CAST(NULL AS BIGINT) AS total_attendances,
+  CAST(NULL AS DATE) AS first_signup, CAST(NULL AS DATE) AS first_attendance,
+  CAST(NULL AS INTEGER) AS days_since_last_signup, CAST(NULL AS INTEGER) AS days_since_last_attendance,
+  CAST(NULL AS VARCHAR) AS interest_form_responses, CAST(NULL AS VARCHAR) AS data_entry_data,
+  CAST(NULL AS VARCHAR) AS zipcode, f.birthyear, 'National Email List' AS source,
+  CAST(NULL AS TIMESTAMP) AS date_claimed, CAST(NULL AS STRUCT(header VARCHAR, value VARCHAR)[]) AS extra
+FROM fresh f LEFT JOIN base b ON b.hub = f.hub
+"""

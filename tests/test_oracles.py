@@ -63,6 +63,8 @@ MORE = {
     "next_checkpoints": (crm.next_checkpoints, crm.NEXT_CHECKPOINTS_SQL),
     "promote_hubs": (pipelines.promote_hubs, pipelines.PROMOTE_HUBS_SQL),
     "bootstrap_roster": (pipelines.bootstrap_roster, pipelines.BOOTSTRAP_ROSTER_SQL),
+    "sync_attendance": (attendance.sync_attendance, attendance.SYNC_ATTENDANCE_SQL),
+    "sync_national": (national.sync_national, national.SYNC_NATIONAL_SQL),
 }
 
 
