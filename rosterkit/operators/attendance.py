@@ -61,19 +61,21 @@ def latest_participation(signups: DataFrame) -> DataFrame:
     )
 
 
-def attendance_rollup(latest: DataFrame, as_of: dt.datetime = config.AS_OF) -> DataFrame:
+def attendance_rollup(latest: DataFrame, as_of: dt.datetime = config.AS_OF, keep_blank: bool = False) -> DataFrame:
     """Per hub and stored email: names, join time, sign-up and attendance counts and dates.
 
     Cancelled sign-ups count; only ``attended = true`` counts as attendance.  Name parts and
     phone are each the greatest non-null value on their own.  Day counts are calendar days to
-    ``as_of`` and negative for future events.
+    ``as_of`` and negative for future events.  With ``keep_blank`` the sign-ups without an
+    email form one extra row per hub with a null email, so the same table also tells which
+    hubs have any sign-up at all.
     """
     attended = F.col("attended")
     last_start = F.max("start_date")
     last_attended = F.max(F.when(attended, F.col("start_date")))
+    rows = latest if keep_blank else latest.where(~fx.is_blank("user__email_address"))
     return (
-        latest.where(~fx.is_blank("user__email_address"))
-        .groupBy("hub", F.col("user__email_address").alias("email"))
+        rows.groupBy("hub", fx.blank_to_null("user__email_address").alias("email"))
         .agg(
             F.max("user__given_name").alias("first_name"),
             F.max("user__family_name").alias("last_name"),
@@ -88,22 +90,3 @@ def attendance_rollup(latest: DataFrame, as_of: dt.datetime = config.AS_OF) -> D
         )
         .select(*ROLLUP_COLUMNS)
     )
-
-
-def rollup_from_sources(
-    participations: DataFrame,
-    host_events: DataFrame,
-    hubs: DataFrame,
-    as_of: dt.datetime = config.AS_OF,
-) -> DataFrame:
-    """hub_signups -> latest_participation -> attendance_rollup in one plan."""
-    return attendance_rollup(latest_participation(hub_signups(participations, host_events, hubs)), as_of)
-
-
-def hubs_with_signups(participations: DataFrame, host_events: DataFrame, hubs: DataFrame) -> DataFrame:
-    """(hub) for hubs having at least one attributed sign-up.
-
-    The distinct event ids are reduced map-side first, so a hot event costs one row per task.
-    """
-    used_events = participations.select("event_id").distinct()
-    return hub_events(host_events, hubs).join(used_events, "event_id", "left_semi").select("hub").distinct()

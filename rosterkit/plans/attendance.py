@@ -114,14 +114,14 @@ def sync_attendance_step(inputs: Inputs, roster: DataFrame, as_of: dt.datetime)
     updated, added = members.merge_attendance(roster, rollup, cfg, as_of)
     processed = cfg.select("hub")
     new_rows = updated.unionByName(added)
-    return StepResult(members.replace_hubs(roster, processed, new_rows), processed, added, failed)
+    return StepResult(members.replace_hubs(roster, processed, new_rows), processed, added, failed, updated)
 
 
 def sync_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updated rosters of the hubs the attendance sync processes, appended rows included."""
     inputs = Inputs(spark, data_dir)
     step = sync_attendance_step(inputs, inputs.roster, inputs.as_of)
-    return step.roster.join(step.processed, "hub", "left_semi").select(*ROSTER_COLUMNS)
+    return step.updated.unionByName(step.added).select(*ROSTER_COLUMNS)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +129,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     step = sync_attendance_step(inputs, inputs.roster, inputs.as_of)
     old = inputs.roster.select("hub", "row_seq", F.col("status").alias("old_status"))
-    new = (
-        step.roster.join(step.processed, "hub", "left_semi")
-        .join(step.added.select("hub", "row_seq"), ["hub", "row_seq"], "left_anti")
-        .select("hub", "row_seq", F.col("status").alias("new_status"))
-    )
+    new = step.updated.select("hub", "row_seq", F.col("status").alias("new_status"))
     return (
         old.join(new, ["hub", "row_seq"])
         .groupBy("hub", "old_status", "new_status")

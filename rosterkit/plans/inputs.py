@@ -58,16 +58,21 @@ class Inputs:
     def latest(self) -> DataFrame:
         return attendance.latest_participation(self.signups)
 
+    @cached_property
+    def rollup_with_blank(self) -> DataFrame:
+        """Attendance roll-up at ``as_of`` plus one null-email row per hub for sign-ups without
+        an email; saved once, as most jobs use it twice or more."""
+        return cut(attendance.attendance_rollup(self.latest, self.as_of, keep_blank=True))
+
     @cached_property
     def rollup(self) -> DataFrame:
-        """Attendance roll-up at ``as_of``; saved once because most jobs use it twice or more."""
-        return cut(attendance.attendance_rollup(self.latest, self.as_of))
+        """Attendance roll-up at ``as_of``: one row per hub and stored email."""
+        return self.rollup_with_blank.where(F.col("email").isNotNull())
 
     @cached_property
     def hubs_with_signups(self) -> DataFrame:
-        return attendance.hubs_with_signups(
-            self.tables.participations, self.tables.host_events, self.tables.hubs
-        )
+        """(hub) of hubs with at least one attributed sign-up, from the saved roll-up."""
+        return self.rollup_with_blank.select("hub").distinct()
 
     @cached_property
     def geo_checks(self) -> DataFrame:
@@ -141,6 +146,7 @@ class StepResult:
     processed: DataFrame  # (hub) the step updated
     added: DataFrame  # roster rows the step appended
     failed: DataFrame  # (hub, stage, reason) the step skipped
+    updated: DataFrame | None = None  # existing rows of processed hubs after the step
 
 
 # Reference SQL (DuckDB) for the shared derivations, over the input tables registered as
