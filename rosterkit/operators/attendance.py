@@ -11,6 +11,13 @@ from rosterkit import config
 from rosterkit.functions import scalars as fx
 from rosterkit.sources.tables import PARTICIPATION_COLUMNS
 
+# Columns that decide between distinct versions of a sign-up created at the same instant,
+# compared in this order (greatest wins; a null is lowest).
+VERSION_TIE_BREAK = [
+    "user_id", "event_id", "timeslot_id", "status", "start_date", "attended", "user__email_address",
+    "user__given_name", "user__family_name", "user__phone_number",
+]
+
 ROLLUP_COLUMNS = [
     "hub", "email", "first_name", "last_name", "phone", "date_joined", "total_signups",
     "total_attendances", "first_signup", "first_attendance", "days_since_last_signup",
@@ -49,13 +56,16 @@ def latest_participation(signups: DataFrame) -> DataFrame:
 
     The latest calendar day of creation, then the latest time that day, is simply the latest
     creation time, so this is one partial-then-final aggregation by (hub, id) with
-    ``max_by``; no window sort is needed.
+    ``max_by``; no window sort is needed.  Distinct versions created at the same instant are
+    decided by their other columns (``VERSION_TIE_BREAK``), so a recomputed task always
+    keeps the same one.
     """
     others = [c for c in PARTICIPATION_COLUMNS if c != "id"]
     row = F.struct(*others)
+    order = F.struct(F.col("created_date"), *[F.col(c) for c in VERSION_TIE_BREAK])
     return (
         signups.groupBy("hub", "id")
-        .agg(F.max_by(row, F.col("created_date")).alias("_v"))
+        .agg(F.max_by(row, order).alias("_v"))
         .select("hub", "id", *[F.col("_v")[c].alias(c) for c in others])
         .select("hub", *PARTICIPATION_COLUMNS)
     )

@@ -199,7 +199,13 @@ JOIN hubs h ON lower(e.creator__email_address) = lower(h.hub_email)
 
 LATEST_PARTICIPATION_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY hub, id ORDER BY CAST(created_date AS DATE) DESC, created_date DESC) AS rn
+  SELECT *, row_number() OVER (
+    PARTITION BY hub, id
+    ORDER BY CAST(created_date AS DATE) DESC, created_date DESC, user_id DESC NULLS LAST, event_id DESC NULLS LAST,
+      timeslot_id DESC NULLS LAST, status DESC NULLS LAST, start_date DESC NULLS LAST, attended DESC NULLS LAST,
+      user__email_address DESC NULLS LAST, user__given_name DESC NULLS LAST, user__family_name DESC NULLS LAST,
+      user__phone_number DESC NULLS LAST
+  ) AS rn
   FROM ({HUB_SIGNUPS_SQL})
 ) WHERE rn = 1
 """

@@ -72,3 +72,25 @@ MORE = {
 def test_more_matches_reference_sql(name, spark, duck, sf001):
     query, sql = MORE[name]
     assert_same(query(spark, sf001), duck, sql, json_cols=("payload",))
+
+
+@pytest.fixture(scope="module")
+def duck_sf01():
+    import duckdb
+
+    from conftest import TABLES, data_root
+
+    folder = f"{data_root()}/sf0.1"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    yield con, folder
+    con.close()
+
+
+@pytest.mark.parametrize("name", ["sync_attendance", "bootstrap_roster"])
+def test_numbered_rows_at_larger_scale(name, spark, duck_sf01):
+    """Appended-row numbering spans many partitions here; every row must survive it."""
+    con, folder = duck_sf01
+    query, sql = {**CASES, **MORE}[name]
+    assert_same(query(spark, folder), con, sql)
