@@ -280,3 +280,14 @@ app AS (
 )
 SELECT * FROM upd UNION ALL SELECT * FROM app
 """
+
+STATUS_COUNTS_SQL = f"""
+SELECT hub, status, count(*) AS members FROM ({SYNC_ATTENDANCE_SQL}) GROUP BY hub, status
+"""
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH new AS ({SYNC_ATTENDANCE_SQL})
+SELECT o.hub, o.status AS old_status, n.status AS new_status, count(*) AS rows
+FROM ({ROSTER_SCAN_SQL}) o JOIN new n ON n.hub = o.hub AND n.row_seq = o.row_seq
+GROUP BY o.hub, o.status, n.status
+"""

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from rosterkit import config
 from rosterkit.operators import crm, quality, snapshot
+from rosterkit.operators import responses as response_ops
 from rosterkit.operators.ordering import sequence_within
 from rosterkit.plans import attendance, national, responses
 from rosterkit.plans import crm as crm_plan
 from rosterkit.plans import inputs as inputs_sql
+from rosterkit.plans.attendance import SYNC_ATTENDANCE_SQL
 from rosterkit.plans.inputs import Inputs, StepResult
 from rosterkit.session import run_dir
 from rosterkit.sources import sinks
@@ -113,6 +115,52 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+STEPS = {
+    national.JOB: national.sync_national_step,
+    responses.JOB: responses.sync_responses_step,
+    attendance.JOB: attendance.sync_attendance_step,
+}
+
+
+def run_sync(
+    spark: SparkSession,
+    data_dir: str,
+    job: str,
+    roster_path: str | None = None,
+    state_dir: str | None = None,
+    as_of: dt.datetime = config.AS_OF,
+) -> DataFrame:
+    """Run one sync job (``sync_national``, ``sync_responses`` or ``sync_attendance``).
+
+    Reads the roster from ``roster_path`` (the input table by default), writes every hub's
+    updated roster to a new folder below ``state_dir``, logs one error row per hub the job
+    skipped, writes the unrestricted list for the response sync, and returns the new roster.
+    Skipped hubs keep their rows unchanged.
+    """
+    state = state_dir or run_dir(spark, job)
+    inputs = Inputs(spark, data_dir, as_of)
+    roster = inputs.roster if roster_path is None else sinks.read_roster(spark, roster_path)
+    step = STEPS[job](inputs, roster, as_of)
+    sinks.write_roster(step.roster, f"{state}/roster")
+    sinks.write_table(quality.run_errors(step.failed, job, as_of), f"{state}/errors", mode="overwrite")
+    if job == responses.JOB:
+        unrestricted = response_ops.unrestricted_view(inputs.collapsed, inputs.digests, as_of)
+        sinks.write_table(unrestricted.repartitionByRange("hub", "email"), f"{state}/unrestricted", mode="overwrite")
+    return sinks.read_roster(spark, f"{state}/roster")
+
+
+def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hub after the attendance sync: roster rows, rows with a sign-up, rows that
+    attended, and active members; shows where each chapter loses people."""
+    synced = attendance.sync_attendance(spark, data_dir)
+    return synced.groupBy("hub").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("total_signups") > 0).alias("signed_up"),
+        F.count_if(F.col("total_attendances") > 0).alias("attended"),
+        F.count_if(F.col("status") == config.STATUS_ACTIVE).alias("active"),
+    )
+
+
 def _done(spark: SparkSession, folder: str) -> bool:
     return sinks.path_exists(spark, f"{folder}/_DONE")
 
@@ -140,14 +188,13 @@ def daily_cycle_run(
     inputs = Inputs(spark, data_dir, as_of)
     day = f"{state_dir}/day={as_of.strftime('%Y-%m-%d')}"
     current = roster.select(*ROSTER_COLUMNS)
-    for job, step_fn in (
-        (national.JOB, national.sync_national_step),
-        (responses.JOB, responses.sync_responses_step),
-        (attendance.JOB, attendance.sync_attendance_step),
-    ):
+    for job, step_fn in STEPS.items():
         step = step_fn(inputs, current, as_of)
         path = f"{day}/roster_after_{job}"
         sinks.write_roster(step.roster, path)
+        if job == responses.JOB:
+            unrestricted = response_ops.unrestricted_view(inputs.collapsed, inputs.digests, as_of)
+            sinks.write_table(unrestricted.repartitionByRange("hub", "email"), f"{day}/unrestricted", mode="overwrite")
         sinks.write_table(quality.run_errors(step.failed, job, as_of), f"{day}/errors/{job}", mode="overwrite")
         current = sinks.read_roster(spark, path)
     scheduled = inputs.scheduled.select("hub")
@@ -237,3 +284,10 @@ SELECT hub, row_number() OVER (PARTITION BY hub ORDER BY part, date_joined, emai
   CAST(NULL AS STRUCT(header VARCHAR, value VARCHAR)[]) AS extra
 FROM rows
 """
+
+ENGAGEMENT_FUNNEL_SQL = f"""
+SELECT hub, count(*) AS rows, count(*) FILTER (WHERE total_signups > 0) AS signed_up,
+  count(*) FILTER (WHERE total_attendances > 0) AS attended,
+  count(*) FILTER (WHERE status = 'Active Member') AS active
+FROM ({SYNC_ATTENDANCE_SQL}) GROUP BY hub
+"""

@@ -195,3 +195,18 @@ def test_quarantined_hub_left_untouched(spark, stage):
     assert sorted(r["email"] for r in out) == ["a@x", "p0@x", "p2@x"]
     reasons = {(r["hub"], r["reason"]) for r in attendance.hub_quarantine(spark, folder).collect()}
     assert ("Bad", config.CHECK_BAD_DATE) in reasons
+
+
+def test_run_sync_writes_new_roster_and_errors(spark, sf001):
+    import tempfile
+
+    from rosterkit.plans import pipelines
+
+    state = tempfile.mkdtemp(prefix="rosterkit-run-")
+    out = pipelines.run_sync(spark, sf001, "sync_attendance", state_dir=state)
+    errors = spark.read.parquet(f"{state}/errors")
+    skipped = {r["hub"] for r in errors.collect()}
+    assert errors.count() >= 1 and all(r["job"] == "sync_attendance" for r in errors.collect())
+    before = attendance.roster_scan(spark, sf001)
+    kept = out.join(before.select("hub").distinct(), "hub", "left_semi").where(F.col("hub").isin(*skipped))
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, before.where(F.col("hub").isin(*skipped)).collect()))
