@@ -76,44 +76,55 @@ def hub_cells(centres: DataFrame) -> DataFrame:
     ``centres`` has hub, lat, lon (the centre zip's centroid) and search_radius in miles.
     The bounding box is exact for a spherical cap: latitude +- r/R, and longitude
     +- asin(sin(r/R) / cos(lat)) unless the cap reaches a pole, when every longitude counts.
+    Each quantity is its own column, so later expressions refer to it instead of repeating it.
     """
-    ang = F.col("search_radius") / F.lit(config.EARTH_RADIUS_MILES)  # radians
-    phi = F.radians("lat")
-    lat_lo = F.degrees(phi - ang) - BOX_MARGIN_DEG
-    lat_hi = F.degrees(phi + ang) + BOX_MARGIN_DEG
-    reaches_pole = (lat_lo <= -90) | (lat_hi >= 90) | (ang >= F.lit(math.pi / 2))
-    dlon = F.degrees(F.asin(F.least(F.lit(1.0), F.coalesce(F.try_divide(F.sin(ang), F.cos(phi)), F.lit(1.0))))) + BOX_MARGIN_DEG
-    full_lon = reaches_pole | (dlon >= 180)
-    lat_span = F.least(lat_hi, F.lit(90.0)) - F.greatest(lat_lo, F.lit(-90.0))
-    lon_span = F.when(full_lon, F.lit(360.0)).otherwise(2 * dlon)
-    span = F.greatest(lat_span, lon_span)
+    c = F.col
+    half_width = F.coalesce(F.try_divide(F.sin(c("ang")), F.cos(F.radians("lat"))), F.lit(1.0))
+    box = (
+        centres.select("hub", "lat", "lon", "search_radius",
+                       (c("search_radius") / F.lit(config.EARTH_RADIUS_MILES)).alias("ang"))
+        .select("*",
+                (F.degrees(F.radians("lat") - c("ang")) - BOX_MARGIN_DEG).alias("lat_lo"),
+                (F.degrees(F.radians("lat") + c("ang")) + BOX_MARGIN_DEG).alias("lat_hi"),
+                (F.degrees(F.asin(F.least(F.lit(1.0), half_width))) + BOX_MARGIN_DEG).alias("dlon"))
+        .select("*",
+                ((c("lat_lo") <= -90) | (c("lat_hi") >= 90) | (c("ang") >= F.lit(math.pi / 2))
+                 | (c("dlon") >= 180)).alias("full_lon"))
+        .select("*",
+                F.greatest(
+                    F.least(c("lat_hi"), F.lit(90.0)) - F.greatest(c("lat_lo"), F.lit(-90.0)),
+                    F.when(c("full_lon"), F.lit(360.0)).otherwise(2 * c("dlon")),
+                ).alias("span"))
+    )
     # Smallest level whose cells the box spans at most CELLS_PER_AXIS times.
     level = F.coalesce(
-        *[F.when(span <= CELLS_PER_AXIS * size, F.lit(i)) for i, size in enumerate(GRID_LEVELS)],
+        *[F.when(c("span") <= CELLS_PER_AXIS * size, F.lit(i)) for i, size in enumerate(GRID_LEVELS)],
         F.lit(len(GRID_LEVELS) - 1),
     )
-    boxed = centres.select(
-        "hub", "lat", "lon", "search_radius", level.alias("level"),
-        lat_lo.alias("lat_lo"), lat_hi.alias("lat_hi"),
-        F.when(full_lon, F.lit(-180.0)).otherwise(F.col("lon") - dlon).alias("lon_lo"),
-        F.when(full_lon, F.lit(180.0 - 1e-9)).otherwise(F.col("lon") + dlon).alias("lon_hi"),
+    sizes = F.array(*[F.lit(s) for s in GRID_LEVELS])
+    sized = box.select(
+        "hub", "lat", "lon", "search_radius", "lat_lo", "lat_hi", "full_lon", "dlon", level.alias("level"),
+    ).select(
+        "*",
+        F.element_at(sizes, c("level") + 1).alias("size"),
+        F.when(c("full_lon"), F.lit(-180.0)).otherwise(c("lon") - c("dlon")).alias("lon_lo"),
+        F.when(c("full_lon"), F.lit(180.0 - 1e-9)).otherwise(c("lon") + c("dlon")).alias("lon_hi"),
+    ).select(
+        "*",
+        F.ceil(F.lit(180.0) / c("size")).cast("int").alias("rows"),
+        F.ceil(F.lit(360.0) / c("size")).cast("int").alias("cols"),
     )
-    size = F.element_at(F.array(*[F.lit(s) for s in GRID_LEVELS]), F.col("level") + 1)
-    rows = F.ceil(F.lit(180.0) / size).cast("int")
-    cols = F.ceil(F.lit(360.0) / size).cast("int")
 
     def row_of(lat: Column) -> Column:
-        return F.least(F.greatest(F.floor((lat + 90) / size), F.lit(0)), rows - 1).cast("int")
+        return F.least(F.greatest(F.floor((lat + 90) / c("size")), F.lit(0)), c("rows") - 1).cast("int")
 
-    col_lo = F.floor((F.col("lon_lo") + 180) / size).cast("int")
-    col_hi = F.floor((F.col("lon_hi") + 180) / size).cast("int")
+    col_lo = F.floor((c("lon_lo") + 180) / c("size")).cast("int")
     # At most `cols` distinct columns; wrap-around across the date line via pmod.
-    col_hi = F.least(col_hi, col_lo + cols - 1)
+    col_hi = F.least(F.floor((c("lon_hi") + 180) / c("size")).cast("int"), col_lo + c("cols") - 1)
     return (
-        boxed.withColumn("cy", F.explode(F.sequence(row_of(F.col("lat_lo")), row_of(F.col("lat_hi")))))
-        .withColumn("_c", F.explode(F.sequence(col_lo, col_hi)))
-        .withColumn("cx", F.pmod(F.col("_c"), cols))
-        .select("hub", "level", "cy", "cx", "lat", "lon", "search_radius")
+        sized.select("*", F.explode(F.sequence(row_of(c("lat_lo")), row_of(c("lat_hi")))).alias("cy"))
+        .select("*", F.explode(F.sequence(col_lo, col_hi)).alias("_c"))
+        .select("hub", "level", "cy", F.pmod(c("_c"), c("cols")).alias("cx"), "lat", "lon", "search_radius")
         .dropDuplicates(["hub", "level", "cy", "cx"])
     )
 
