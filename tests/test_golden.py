@@ -210,3 +210,27 @@ def test_run_sync_writes_new_roster_and_errors(spark, sf001):
     before = attendance.roster_scan(spark, sf001)
     kept = out.join(before.select("hub").distinct(), "hub", "left_semi").where(F.col("hub").isin(*skipped))
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, before.where(F.col("hub").isin(*skipped)).collect()))
+
+
+def test_sheet_csv_round_trip(spark, sf001):
+    import tempfile
+
+    from rosterkit.sources import sheets
+    from rosterkit.sources.tables import read_table
+
+    roster = read_table(spark, sf001, "roster")
+    numeric = roster.limit(3).withColumn("hub", F.lit("0042"))
+    roster = roster.unionByName(numeric)
+    folder = tempfile.mkdtemp(prefix="rosterkit-sheets-") + "/rosters"
+    sheets.write_roster_sheets(roster, folder, banner=("Instructions: do not edit, line one", "line two, \"quoted\""))
+    back = sheets.roster_sheets(spark, folder)
+    cols = ["hub", *sheets.ROSTER_SHEET_COLUMNS]
+    # Sheet rows are renumbered from 4 in row_seq order; blank cells come back as ''.
+    want = roster.select(
+        "hub", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in sheets.ROSTER_SHEET_COLUMNS],
+        (F.row_number().over(Window.partitionBy("hub").orderBy("row_seq")) + 3).alias("row_seq"),
+    )
+    got = back.select(*cols, "row_seq").select(
+        "hub", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in sheets.ROSTER_SHEET_COLUMNS], "row_seq"
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
