@@ -25,28 +25,34 @@ ROLLUP_COLUMNS = [
 ]
 
 
-def hub_events(host_events: DataFrame, hubs: DataFrame) -> DataFrame:
+def hub_events(host_events: DataFrame, hubs: DataFrame, wildcards: bool = False) -> DataFrame:
     """(event_id, hub) for every event created by a hub's host email, ignoring letter case.
 
     Written as an equi-join on the lower-cased address, so it plans as a hash join rather than
-    a nested loop; an event whose creator matches two hubs belongs to both.
+    a nested loop; an event whose creator matches two hubs belongs to both.  With
+    ``wildcards`` the host email is a LIKE pattern ('_' and '%' match any character and any
+    run); that join is a nested loop against the hub registry, whose size is fixed by the
+    number of hubs, not by the data.
     """
     hosts = hubs.where(F.col("hub_email").isNotNull()).select(
         "hub", F.lower("hub_email").alias("_host")
     )
     events = host_events.where(F.col("creator__email_address").isNotNull()).select(
-        F.col("id").alias("event_id"), F.lower("creator__email_address").alias("_host")
+        F.col("id").alias("event_id"), F.lower("creator__email_address").alias("_creator")
     )
-    return events.join(hosts, "_host").select("event_id", "hub")
+    if wildcards:
+        return events.join(hosts, F.expr("_creator LIKE _host")).select("event_id", "hub")
+    return events.join(hosts, F.col("_creator") == F.col("_host")).select("event_id", "hub")
 
 
-def hub_signups(participations: DataFrame, host_events: DataFrame, hubs: DataFrame) -> DataFrame:
+def hub_signups(participations: DataFrame, host_events: DataFrame, hubs: DataFrame,
+                wildcards: bool = False) -> DataFrame:
     """Sign-up rows attributed to the hub whose host email created the event.
 
     The event side is small after the host filter; adaptive execution broadcasts it when its
     measured size allows and otherwise splits the hot event's partition of the sort-merge join.
     """
-    return participations.join(hub_events(host_events, hubs), "event_id").select(
+    return participations.join(hub_events(host_events, hubs, wildcards), "event_id").select(
         "hub", *PARTICIPATION_COLUMNS
     )
 

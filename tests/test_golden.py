@@ -234,3 +234,15 @@ def test_sheet_csv_round_trip(spark, sf001):
         "hub", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in sheets.ROSTER_SHEET_COLUMNS], "row_seq"
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_host_match_is_exact_unless_wildcards(spark):
+    from rosterkit.operators.attendance import hub_events
+
+    events = spark.createDataFrame(
+        [(1, "t", "Host_A@x.org", T0), (2, "t", "hostxa@x.org", T0), (3, "t", None, T0)],
+        "id bigint, title string, creator__email_address string, created_date timestamp_ntz",
+    )
+    hubs = spark.createDataFrame([("A", "host_a@X.org")], "hub string, hub_email string")
+    assert sorted(r["event_id"] for r in hub_events(events, hubs).collect()) == [1]
+    assert sorted(r["event_id"] for r in hub_events(events, hubs, wildcards=True).collect()) == [1, 2]
