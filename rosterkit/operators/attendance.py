@@ -77,32 +77,44 @@ def latest_participation(signups: DataFrame) -> DataFrame:
     )
 
 
+def rollup_core(latest: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """The run-time-independent part of the roll-up: per hub and stored email, names, join
+    time, counts, first dates and the dates of the last sign-up and last attendance.
+
+    With ``keep_blank`` the sign-ups without an email form one extra row per hub with a null
+    email, so the same table also tells which hubs have any sign-up at all.
+    """
+    attended = F.col("attended")
+    rows = latest if keep_blank else latest.where(~fx.is_blank("user__email_address"))
+    return rows.groupBy("hub", fx.blank_to_null("user__email_address").alias("email")).agg(
+        F.max("user__given_name").alias("first_name"),
+        F.max("user__family_name").alias("last_name"),
+        F.max("user__phone_number").alias("phone"),
+        F.min("created_date").alias("date_joined"),
+        F.count(F.lit(1)).alias("total_signups"),
+        F.count_if(attended).alias("total_attendances"),
+        F.to_date(F.min("start_date")).alias("first_signup"),
+        F.to_date(F.min(F.when(attended, F.col("start_date")))).alias("first_attendance"),
+        F.to_date(F.max("start_date")).alias("last_signup"),
+        F.to_date(F.max(F.when(attended, F.col("start_date")))).alias("last_attendance"),
+    )
+
+
+def with_days_since(core: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The roll-up at ``as_of``: calendar days from the last sign-up and last attendance."""
+    return core.withColumns(
+        {
+            "days_since_last_signup": fx.days_since(F.col("last_signup"), as_of),
+            "days_since_last_attendance": fx.days_since(F.col("last_attendance"), as_of),
+        }
+    ).select(*ROLLUP_COLUMNS)
+
+
 def attendance_rollup(latest: DataFrame, as_of: dt.datetime = config.AS_OF, keep_blank: bool = False) -> DataFrame:
     """Per hub and stored email: names, join time, sign-up and attendance counts and dates.
 
     Cancelled sign-ups count; only ``attended = true`` counts as attendance.  Name parts and
     phone are each the greatest non-null value on their own.  Day counts are calendar days to
-    ``as_of`` and negative for future events.  With ``keep_blank`` the sign-ups without an
-    email form one extra row per hub with a null email, so the same table also tells which
-    hubs have any sign-up at all.
+    ``as_of`` and negative for future events.  ``keep_blank`` as in ``rollup_core``.
     """
-    attended = F.col("attended")
-    last_start = F.max("start_date")
-    last_attended = F.max(F.when(attended, F.col("start_date")))
-    rows = latest if keep_blank else latest.where(~fx.is_blank("user__email_address"))
-    return (
-        rows.groupBy("hub", fx.blank_to_null("user__email_address").alias("email"))
-        .agg(
-            F.max("user__given_name").alias("first_name"),
-            F.max("user__family_name").alias("last_name"),
-            F.max("user__phone_number").alias("phone"),
-            F.min("created_date").alias("date_joined"),
-            F.count(F.lit(1)).alias("total_signups"),
-            F.count_if(attended).alias("total_attendances"),
-            F.to_date(F.min("start_date")).alias("first_signup"),
-            F.to_date(F.min(F.when(attended, F.col("start_date")))).alias("first_attendance"),
-            fx.days_since(last_start, as_of).alias("days_since_last_signup"),
-            fx.days_since(last_attended, as_of).alias("days_since_last_attendance"),
-        )
-        .select(*ROLLUP_COLUMNS)
-    )
+    return with_days_since(rollup_core(latest, keep_blank), as_of)

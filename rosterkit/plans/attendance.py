@@ -110,7 +110,7 @@ def sync_attendance_step(inputs: Inputs, roster: DataFrame, as_of: dt.datetime)
     checks = inputs.attendance_checks(roster)
     cfg = quality.passing_hubs(inputs.cfg, checks, config.ATTENDANCE_CHECKS, config.STAGE_SCHEDULED)
     failed = quality.failed_hubs(inputs.cfg, checks, config.ATTENDANCE_CHECKS, config.STAGE_SCHEDULED)
-    rollup = inputs.rollup if as_of == inputs.as_of else Inputs(inputs.spark, inputs.data_dir, as_of).rollup
+    rollup = inputs.rollup if as_of == inputs.as_of else inputs.at(as_of).rollup
     updated, added = members.merge_attendance(roster, rollup, cfg, as_of)
     processed = cfg.select("hub")
     new_rows = updated.unionByName(added)

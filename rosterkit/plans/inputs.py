@@ -32,6 +32,31 @@ class Inputs:
     def __getattr__(self, name: str) -> DataFrame:
         return getattr(self.tables, name)
 
+    # Derived tables that do not depend on the run time.
+    RUN_TIME_FREE = (
+        "cfg", "scheduled", "setup", "geo_checks", "geo_cfg", "zip_radius", "territory",
+        "current_addresses", "persons", "responses", "collapsed", "digests", "signups", "latest",
+        "rollup_core",
+    )
+
+    def at(self, as_of: dt.datetime) -> "Inputs":
+        """The same inputs at another run time, reusing every derived table already built
+        that does not depend on it (for consecutive days of a backfill)."""
+        other = Inputs(self.spark, self.data_dir, as_of)
+        for name in self.RUN_TIME_FREE:
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
+        return other
+
+    def share(self) -> "Inputs":
+        """Save the run-time-free tables several runs will read, and return self."""
+        self.__dict__["persons"] = cut(self.persons)
+        self.__dict__["collapsed"] = cut(self.collapsed)
+        self.__dict__["digests"] = cut(self.digests)
+        for name in ("geo_checks", "zip_radius", "rollup_core"):
+            getattr(self, name)
+        return self
+
     @cached_property
     def cfg(self) -> DataFrame:
         """Hub registry with parsed settings."""
@@ -59,10 +84,15 @@ class Inputs:
         return attendance.latest_participation(self.signups)
 
     @cached_property
-    def rollup_with_blank(self) -> DataFrame:
-        """Attendance roll-up at ``as_of`` plus one null-email row per hub for sign-ups without
+    def rollup_core(self) -> DataFrame:
+        """Run-time-independent roll-up, with one null-email row per hub for sign-ups without
         an email; saved once, as most jobs use it twice or more."""
-        return cut(attendance.attendance_rollup(self.latest, self.as_of, keep_blank=True))
+        return cut(attendance.rollup_core(self.latest, keep_blank=True))
+
+    @cached_property
+    def rollup_with_blank(self) -> DataFrame:
+        """Attendance roll-up at ``as_of`` including the null-email rows."""
+        return attendance.with_days_since(self.rollup_core, self.as_of)
 
     @cached_property
     def rollup(self) -> DataFrame:

@@ -176,16 +176,18 @@ def daily_cycle_run(
     state_dir: str,
     as_of: dt.datetime,
     send: crm.Sender | None = None,
+    inputs: Inputs | None = None,
 ) -> DataFrame:
     """One daily cycle at ``as_of`` over the typed ``roster``; returns the final roster of
-    every hub (hubs no step processed keep their rows).
+    every hub (hubs no step processed keep their rows).  ``inputs`` may carry tables built
+    for an earlier day (``Inputs.at``).
 
     Steps: national sync, response sync, attendance sync (each reading the roster the
     previous one wrote, skipped hubs keeping theirs), then the CRM export against the
     checkpoint log in ``state_dir`` and the snapshot.  Everything the day writes is below
     ``state_dir/day=<date>``.
     """
-    inputs = Inputs(spark, data_dir, as_of)
+    inputs = inputs.at(as_of) if inputs is not None else Inputs(spark, data_dir, as_of)
     day = f"{state_dir}/day={as_of.strftime('%Y-%m-%d')}"
     current = roster.select(*ROSTER_COLUMNS)
     for job, step_fn in STEPS.items():
@@ -230,14 +232,17 @@ def backfill_daily_cycle(
     last finished day's roster, so a stopped backfill resumes where it stopped.
     """
     state = state_dir or run_dir(spark, "backfill_daily_cycle")
-    roster = Inputs(spark, data_dir, start).roster
+    shared = Inputs(spark, data_dir, start)
+    roster = shared.roster
     day = start
     while day <= end:
         folder = f"{state}/day={day.strftime('%Y-%m-%d')}"
         if _done(spark, folder):
             roster = sinks.read_roster(spark, f"{folder}/roster_after_{attendance.JOB}")
         else:
-            roster = daily_cycle_run(spark, data_dir, roster, state, day, send)
+            if "persons" not in shared.__dict__:
+                shared.share()
+            roster = daily_cycle_run(spark, data_dir, roster, state, day, send, inputs=shared)
         day += dt.timedelta(days=1)
     return roster.join(Inputs(spark, data_dir, end).scheduled.select("hub"), "hub", "left_semi")
 
