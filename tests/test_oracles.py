@@ -68,6 +68,7 @@ MORE = {
     "status_counts": (attendance.status_counts, attendance.STATUS_COUNTS_SQL),
     "status_transitions": (attendance.status_transitions, attendance.STATUS_TRANSITIONS_SQL),
     "sync_national": (national.sync_national, national.SYNC_NATIONAL_SQL),
+    "sync_responses": (responses.sync_responses, responses.SYNC_RESPONSES_SQL),
 }
 
 
