@@ -40,8 +40,11 @@ def collapse_responses(responses: DataFrame) -> DataFrame:
     cells = rows.select(*KEY, F.col("row_seq").alias("_seq"), F.inline(F.col("answers")))
     first_seq = heads.select(*KEY, F.col("row_seq").alias("_first"))
     answer = F.coalesce(F.col("answer"), F.lit(""))
+    # A sheet row appears once; a copied row (same row_seq) must not add its answer twice.
     later = F.array_sort(
-        F.collect_list(F.when((F.col("_seq") > F.col("_first")) & (answer != ""), F.struct("_seq", answer.alias("a"))))
+        F.array_distinct(
+            F.collect_list(F.when((F.col("_seq") > F.col("_first")) & (answer != ""), F.struct("_seq", answer.alias("a"))))
+        )
     )
     per_question = (
         cells.join(first_seq, KEY)

@@ -48,6 +48,7 @@ def test_collapse_and_digest(spark):
         response("H", form, 5, "a@x", [(7, "Why", "a"), (8, "Notes", "")], first_name="Ann"),
         response("H", form, 9, "a@x", [(7, "Why", ""), (8, "Notes", "b")], first_name="Later"),
         response("H", form, 12, "a@x", [(7, "Why", "a")]),
+        response("H", form, 12, "a@x", [(7, "Why", "a")]),  # a copied sheet row counts once
         response("H", form, 3, "", [(7, "Why", "blank email")]),
         response("H", form, 4, " ", [(7, "A question longer than twenty", "x")]),
     ]
