@@ -50,3 +50,24 @@ def test_backfill_last_day_again_changes_nothing(spark, sf001):
     # Resuming a finished backfill runs nothing and returns the same rosters.
     resumed = pipelines.backfill_daily_cycle(spark, sf001, state_dir=state, start=start, end=end)
     assert snapshot(resumed) == snapshot(final)
+
+
+def test_one_hub_never_changes_another(spark, sf001):
+    """Removing every row of one hub leaves the other hubs' sync results unchanged."""
+    from pyspark.sql import functions as F
+
+    from rosterkit.sources.tables import SCHEMAS, read_table
+
+    gone = Inputs(spark, sf001).scheduled.orderBy("hub").first()["hub"]
+    folder = tempfile.mkdtemp(prefix="rosterkit-minus-hub-")
+    for name in SCHEMAS:
+        df = read_table(spark, sf001, name)
+        if "hub" in df.columns:
+            df = df.where(F.col("hub") != gone)
+        df.write.parquet(f"{folder}/{name}.parquet")
+    # Events of the removed hub keep existing; only its registry row, roster and responses go.
+    for query in (attendance.sync_attendance, attendance.member_status):
+        full = query(spark, sf001).where(F.col("hub") != gone)
+        cols = [c for c in full.columns if c != "extra"]
+        without = query(spark, folder)
+        assert sorted(map(tuple, full.select(*cols).collect())) == sorted(map(tuple, without.select(*cols).collect()))
