@@ -61,16 +61,19 @@ def latest_participation(signups: DataFrame) -> DataFrame:
     """Newest version of each sign-up per hub.
 
     The latest calendar day of creation, then the latest time that day, is simply the latest
-    creation time, so this is one partial-then-final aggregation by (hub, id) with
-    ``max_by``; no window sort is needed.  Distinct versions created at the same instant are
+    creation time, so this is one aggregation by (hub, id) with ``max_by``.  Distinct versions created at the same instant are
     decided by their other columns (``VERSION_TIE_BREAK``), so a recomputed task always
     keeps the same one.
     """
     others = [c for c in PARTICIPATION_COLUMNS if c != "id"]
     row = F.struct(*others)
     order = F.struct(F.col("created_date"), *[F.col(c) for c in VERSION_TIE_BREAK])
+    # Versions rarely collapse, so a map-side partial aggregation would sort nearly every
+    # row before the shuffle for little reduction; shuffling on the key first makes the
+    # sort-based aggregation run once, after the shuffle, in every reducer in parallel.
     return (
-        signups.groupBy("hub", "id")
+        signups.repartition("hub", "id")
+        .groupBy("hub", "id")
         .agg(F.max_by(row, order).alias("_v"))
         .select("hub", "id", *[F.col("_v")[c].alias(c) for c in others])
         .select("hub", *PARTICIPATION_COLUMNS)

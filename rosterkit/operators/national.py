@@ -4,8 +4,10 @@ Consent and identity are computed once for the whole country, by ``vanid``, and
 joined to the per-hub territory addresses, so overlapping hubs share that work.
 
 Every "one row per key, the best by some order" step is a grouped ``min_by``/``max_by``
-over a struct of (order, tie-break) rather than a ranking window: it is reduced map-side
-before the shuffle, so a hot key never gathers all of its rows in one task.
+over a struct of (order, tie-break) rather than a ranking window.  Keys that can be hot (an
+email shared by many records) are reduced map-side before the shuffle, so a hot key never
+gathers all of its rows in one task; keys naming one person are shuffled first (see
+``_best``).
 """
 
 from __future__ import annotations
@@ -23,10 +25,18 @@ CONTACT_COLUMNS = ["hub", "vanid", "first_name", "last_name", "email", "phone",
 NATIONAL_COLUMNS = ["hub", "vanid", "first_name", "last_name", "email", "phone", "date_joined", "birthyear"]
 
 
-def _best(df: DataFrame, keys: list[str], order: Column, cols: list[str], pick=F.max_by) -> DataFrame:
-    """One row per ``keys``: the row maximising (or, with ``F.min_by``, minimising) ``order``."""
+def _best(df: DataFrame, keys: list[str], order: Column, cols: list[str], pick=F.max_by,
+          per_entity: bool = False) -> DataFrame:
+    """One row per ``keys``: the row maximising (or, with ``F.min_by``, minimising) ``order``.
+
+    ``per_entity`` marks keys naming one person, whose few rows a map-side partial
+    aggregation would barely reduce: the rows are shuffled on the key first and aggregated
+    once after the shuffle.  Other keys (an email shared by many people) keep the map-side
+    reduction, which protects against a hot key.
+    """
     row = F.struct(*[F.col(c) for c in cols])
-    return df.groupBy(*keys).agg(pick(row, order).alias("_best")).select(
+    source = df.repartition(*keys) if per_entity else df
+    return source.groupBy(*keys).agg(pick(row, order).alias("_best")).select(
         *keys, *[F.col("_best")[c].alias(c) for c in cols]
     )
 
@@ -39,7 +49,8 @@ def latest_address(territory_addresses: DataFrame) -> DataFrame:
     """
     order = F.struct(F.col("datemodified"), -F.col("contactsaddressid"))
     return _best(
-        territory_addresses, ["hub", "vanid"], order, ["contactsaddressid", "zip5", "datemodified"]
+        territory_addresses, ["hub", "vanid"], order, ["contactsaddressid", "zip5", "datemodified"],
+        per_entity=True,
     ).select(*ADDRESS_COLUMNS)
 
 
@@ -54,13 +65,13 @@ def exclude_merged(df: DataFrame, merged_contacts: DataFrame) -> DataFrame:
 def first_email(emails: DataFrame) -> DataFrame:
     """Each vanid's earliest-created email; ties to the smallest contactsemailid."""
     order = F.struct("datecreated", "contactsemailid")
-    return _best(emails, ["vanid"], order, ["contactsemailid", "email", "datecreated"], F.min_by)
+    return _best(emails, ["vanid"], order, ["contactsemailid", "email", "datecreated"], F.min_by, per_entity=True)
 
 
 def first_phone(phones: DataFrame) -> DataFrame:
     """Each vanid's earliest-created phone; ties to the smallest contactsphoneid."""
     order = F.struct("datecreated", "contactsphoneid")
-    return _best(phones, ["vanid"], order, ["contactsphoneid", "phone", "datecreated"], F.min_by)
+    return _best(phones, ["vanid"], order, ["contactsphoneid", "phone", "datecreated"], F.min_by, per_entity=True)
 
 
 def consenting_values(
@@ -171,7 +182,7 @@ def subscribed_any_email(emails: DataFrame, optins: DataFrame,
     subscribed = consenting_values(optins, "email", config.EMAIL_SUBSCRIBED, committee_id)
     hits = emails.join(subscribed.withColumnRenamed("value", "email"), "email", "left_semi")
     order = F.struct("datecreated", "contactsemailid")
-    return _best(hits, ["vanid"], order, ["email"], F.min_by)
+    return _best(hits, ["vanid"], order, ["email"], F.min_by, per_entity=True)
 
 
 def consent_gaps(current_addresses: DataFrame, emails: DataFrame, optins: DataFrame,
