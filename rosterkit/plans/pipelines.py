@@ -21,7 +21,9 @@ from rosterkit.operators.ordering import sequence_within
 from rosterkit.plans import attendance, national, responses
 from rosterkit.plans import crm as crm_plan
 from rosterkit.plans import inputs as inputs_sql
-from rosterkit.plans.attendance import SYNC_ATTENDANCE_SQL
+from rosterkit.plans.attendance import HUB_QUARANTINE_SQL, SYNC_ATTENDANCE_SQL
+from rosterkit.plans.national import SYNC_NATIONAL_SQL
+from rosterkit.plans.responses import SYNC_RESPONSES_SQL
 from rosterkit.plans.inputs import Inputs, StepResult
 from rosterkit.session import run_dir
 from rosterkit.sources import sinks
@@ -296,3 +298,33 @@ SELECT hub, count(*) AS rows, count(*) FILTER (WHERE total_signups > 0) AS signe
   count(*) FILTER (WHERE status = 'Active Member') AS active
 FROM ({SYNC_ATTENDANCE_SQL}) GROUP BY hub
 """
+
+RUN_SUMMARY_SQL = f"""
+WITH q AS ({HUB_QUARANTINE_SQL}),
+counts AS (
+  SELECT 'bootstrap_roster' AS job,
+    (SELECT count(*) FROM hubs WHERE stage = 'set up') AS hubs_considered,
+    (SELECT count(DISTINCT hub) FROM q WHERE stage = 'set up' AND reason IN ('unknown zip', 'bad radius'))
+      AS hubs_failed,
+    (SELECT count(*) FROM ({BOOTSTRAP_ROSTER_SQL})) AS rows_added
+  UNION ALL
+  SELECT 'sync_attendance',
+    (SELECT count(*) FROM hubs WHERE stage = 'scheduled'),
+    (SELECT count(DISTINCT hub) FROM q WHERE stage = 'scheduled'
+       AND reason IN ('bad threshold', 'no host email', 'no sign-ups', 'bad date')),
+    (SELECT count(*) FROM ({SYNC_ATTENDANCE_SQL}) s
+       WHERE NOT EXISTS (SELECT 1 FROM roster r WHERE r.hub = s.hub AND r.row_seq = s.row_seq))
+  UNION ALL
+  SELECT 'sync_national',
+    (SELECT count(*) FROM hubs WHERE stage = 'scheduled'),
+    (SELECT count(DISTINCT hub) FROM q WHERE stage = 'scheduled' AND reason IN ('unknown zip', 'bad radius')),
+    (SELECT count(*) FROM ({SYNC_NATIONAL_SQL}))
+  UNION ALL
+  SELECT 'sync_responses',
+    (SELECT count(*) FROM hubs WHERE stage = 'scheduled'),
+    0,
+    (SELECT count(*) FROM ({SYNC_RESPONSES_SQL}) s
+       WHERE NOT EXISTS (SELECT 1 FROM roster r WHERE r.hub = s.hub AND r.row_seq = s.row_seq))
+)
+SELECT job, hubs_considered, hubs_failed, hubs_considered - hubs_failed AS hubs_succeeded, rows_added FROM counts
+"""

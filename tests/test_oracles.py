@@ -64,6 +64,7 @@ MORE = {
     "promote_hubs": (pipelines.promote_hubs, pipelines.PROMOTE_HUBS_SQL),
     "bootstrap_roster": (pipelines.bootstrap_roster, pipelines.BOOTSTRAP_ROSTER_SQL),
     "engagement_funnel": (pipelines.engagement_funnel, pipelines.ENGAGEMENT_FUNNEL_SQL),
+    "run_summary": (pipelines.run_summary, pipelines.RUN_SUMMARY_SQL),
     "sync_attendance": (attendance.sync_attendance, attendance.SYNC_ATTENDANCE_SQL),
     "status_counts": (attendance.status_counts, attendance.STATUS_COUNTS_SQL),
     "status_transitions": (attendance.status_transitions, attendance.STATUS_TRANSITIONS_SQL),
