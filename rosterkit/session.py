@@ -33,17 +33,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     On a cluster this setting names storage every executor can reach, and all job state
-    (rosters between steps, outboxes, stream checkpoints) goes below it.  Only when it is
-    unset, as in a local test session, a fresh local folder is made and registered.
+    (saved intermediate tables, rosters between steps, outboxes, stream checkpoints) goes
+    below it.  Only when it is unset, as in a local test session, a fresh local folder is
+    made and registered.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="rosterkit-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", base)
-        spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
