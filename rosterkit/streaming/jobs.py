@@ -24,7 +24,8 @@ from rosterkit import config
 from rosterkit.operators import attendance, crm, responses
 from rosterkit.plans import national as national_plan
 from rosterkit.plans.inputs import Inputs
-from rosterkit.session import prepare, run_dir
+from rosterkit.functions import scalars as fx
+from rosterkit.session import cut, prepare, run_dir
 from rosterkit.sources import sinks
 from rosterkit.sources.roster import ROSTER_COLUMNS, roster_scan
 from rosterkit.sources.tables import SCHEMAS, table_path
@@ -49,10 +50,12 @@ def stream_table(spark: SparkSession, source: str, name: str, max_files: int | N
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
 
 
-def run_to_end(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
+               output_mode: str = "append") -> None:
     """Process every file available now in micro-batches, then stop."""
     query = (
-        stream.writeStream.foreachBatch(each)
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -71,6 +74,14 @@ def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
     return spark.read.parquet(base)
 
 
+def _current(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``, the row written by the latest batch of a per-batch log."""
+    cols = [c for c in log.columns if c not in keys and c != BATCH]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_r")).select(
+        *keys, *[F.col("_r")[c].alias(c) for c in cols]
+    )
+
+
 def stream_attendance_rollup(
     spark: SparkSession,
     data_dir: str,
@@ -79,27 +90,52 @@ def stream_attendance_rollup(
     as_of: dt.datetime = config.AS_OF,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Attendance roll-up over sign-up files as they arrive.
-
-    Each micro-batch attributes its rows to hubs, keeps the newest version of each sign-up
-    within the batch and writes those versions; the roll-up takes the newest version across
-    all batches, so arrival order does not matter.
+    """Attendance roll-up kept current over sign-up files as they arrive.
+
+    Spark's streaming aggregation keeps the newest version of every sign-up in its state
+    store (checkpointed with the stream), whatever the arrival order.  Each micro-batch gets
+    the sign-ups whose newest version changed, logs them, and recomputes the roll-up only
+    for the emails those sign-ups had before or have now; a roll-up row whose email lost all
+    its sign-ups is logged as gone.  The current roll-up is, per hub and email, the row of
+    the latest batch that touched it.
     """
     prepare(spark)
     state = state_dir or run_dir(spark, "stream_attendance_rollup")
     inputs = Inputs(spark, data_dir, as_of)
-    versions = f"{state}/versions"
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        signed = attendance.hub_signups(batch, inputs.host_events, inputs.hubs)
-        sinks.write_table(attendance.latest_participation(signed), batch_path(versions, batch_id), mode="overwrite")
-
-    run_to_end(stream_table(spark, source_dir or data_dir, "participations", max_files), each, f"{state}/checkpoint")
-    seen = read_batches(spark, versions)
-    if seen is None:
-        seen = inputs.signups.limit(0)
-    latest = attendance.latest_participation(seen.drop(BATCH))
-    return attendance.attendance_rollup(latest, as_of)
+    latest_log, rollup_log = f"{state}/latest", f"{state}/rollup"
+    stream = stream_table(spark, source_dir or data_dir, "participations", max_files)
+    newest = attendance.latest_participation(attendance.hub_signups(stream, inputs.host_events, inputs.hubs))
+    email = fx.blank_to_null("user__email_address").alias("email")
+
+    def each(changed: DataFrame, batch_id: int) -> None:
+        before = read_batches(spark, latest_log)
+        before = None if before is None else before.where(F.col(BATCH) < batch_id)
+        sinks.write_table(changed, batch_path(latest_log, batch_id), mode="overwrite")
+        if before is None or before.isEmpty():
+            # Nothing came earlier: this batch's versions are the whole state.
+            core = attendance.rollup_core(sinks.read_table(spark, batch_path(latest_log, batch_id)))
+            sinks.write_table(core.withColumn("gone", F.lit(False)), batch_path(rollup_log, batch_id), mode="overwrite")
+            return
+        earlier = _current(before, ["hub", "id"])
+        touched = changed.select("hub", email).unionByName(
+            earlier.join(changed.select("hub", "id"), ["hub", "id"], "left_semi").select("hub", email)
+        )
+        touched = cut(touched.where(F.col("email").isNotNull()).distinct())
+        now = _current(read_batches(spark, latest_log).where(F.col(BATCH) <= batch_id), ["hub", "id"])
+        mine = now.withColumn("_email", fx.blank_to_null("user__email_address")).join(
+            touched.withColumnRenamed("email", "_email"), ["hub", "_email"], "left_semi"
+        ).drop("_email")
+        core = attendance.rollup_core(mine).withColumn("gone", F.lit(False))
+        gone = touched.join(core.select("hub", "email"), ["hub", "email"], "left_anti").withColumn("gone", F.lit(True))
+        sinks.write_table(core.unionByName(gone, allowMissingColumns=True), batch_path(rollup_log, batch_id),
+                          mode="overwrite")
+
+    run_to_end(newest, each, f"{state}/checkpoint", output_mode="update")
+    log = read_batches(spark, rollup_log)
+    if log is None:
+        return attendance.attendance_rollup(inputs.signups.limit(0), as_of)
+    current = _current(log, ["hub", "email"]).where(~F.col("gone"))
+    return attendance.with_days_since(current, as_of)
 
 
 def stream_response_digests(

@@ -45,7 +45,7 @@ def test_attendance_stream_restart_matches_batch(spark, sf001):
     move(staged, files[2:], source, "participations")  # new files arrive after a stop
     got = jobs.stream_attendance_rollup(spark, sf001, state_dir=state, source_dir=source, max_files=1)
     assert rows(got) == rows(attendance.attendance_rollup(spark, sf001))
-    batches = spark.read.parquet(f"{state}/versions").select("batch_id").distinct().count()
+    batches = spark.read.parquet(f"{state}/latest").select("batch_id").distinct().count()
     assert batches == 4
 
 
