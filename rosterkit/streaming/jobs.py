@@ -6,10 +6,12 @@ output to its own ``batch_id=N`` folder with overwrite, so a batch replayed afte
 replaces its earlier partial output and nothing is counted or sent twice; a restart from
 the checkpoint resumes with the first file not yet committed.
 
-Ranking windows and multi-level aggregations are not available on streaming DataFrames
-and the engagement rules depend on the run time, so the state each stream keeps is a
-compacted Parquet table (latest versions, response rows, appended roster rows, outbox)
-and the result is derived from it with the same operators the batch jobs use.
+The attendance stream keeps the newest version of every sign-up in Spark's streaming
+state store and re-derives the roll-up only for the emails a batch touched; the digest
+stream rebuilds only the records a batch touched.  Both log their per-batch results, and
+the current result is, per key, the row of the latest batch that wrote it.  The national
+sync and CRM export streams run the batch operators on each micro-batch against the state
+earlier batches left (appended roster rows, outbox).
 """
 
 from __future__ import annotations
@@ -145,28 +147,36 @@ def stream_response_digests(
     source_dir: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Response digests over form and data-entry rows as they arrive.
+    """Response digests kept current over form and data-entry rows as they arrive.
 
-    Micro-batches keep the scheduled hubs' rows; digests are built from all kept rows by
-    row_seq, so arrival order does not matter.
+    Each micro-batch logs its scheduled hubs' rows, then rebuilds the digests of only the
+    (hub, channel, email) records those rows belong to, from every row logged so far, in
+    row_seq order; arrival order does not matter.  The current digest of a record is the one
+    written by the latest batch that touched it.
     """
     prepare(spark)
     state = state_dir or run_dir(spark, "stream_response_digests")
     inputs = Inputs(spark, data_dir)
-    rows = f"{state}/rows"
+    rows_log, digest_log = f"{state}/rows", f"{state}/digests"
     scheduled = inputs.scheduled.select("hub")
+    key = ["hub", "channel", "email"]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.join(scheduled, "hub", "left_semi")
-        sinks.write_table(kept, batch_path(rows, batch_id), mode="overwrite")
+        sinks.write_table(batch.join(scheduled, "hub", "left_semi"), batch_path(rows_log, batch_id), mode="overwrite")
+        logged = read_batches(spark, rows_log).where(F.col(BATCH) <= batch_id)
+        # A sheet row is keyed by (hub, channel, row_seq); a replayed file adds no second copy.
+        rows = logged.drop(BATCH).dropDuplicates(["hub", "channel", "row_seq"])
+        if batch_id > 0:
+            touched = sinks.read_table(spark, batch_path(rows_log, batch_id)).select(*key).distinct()
+            rows = rows.join(touched, key, "left_semi")
+        digests = responses.response_digest(responses.collapse_responses(rows))
+        sinks.write_table(digests, batch_path(digest_log, batch_id), mode="overwrite")
 
     run_to_end(stream_table(spark, source_dir or data_dir, "responses", max_files), each, f"{state}/checkpoint")
-    seen = read_batches(spark, rows)
-    if seen is None:
-        seen = inputs.responses.limit(0)
-    # Rows are keyed by (hub, channel, row_seq); a replayed file cannot add a second copy.
-    unique = seen.drop(BATCH).dropDuplicates(["hub", "channel", "row_seq"])
-    return responses.response_digest(responses.collapse_responses(unique))
+    log = read_batches(spark, digest_log)
+    if log is None:
+        return responses.response_digest(responses.collapse_responses(inputs.responses.limit(0)))
+    return _current(log, key).select(*key, "digest", "overflow")
 
 
 NATIONAL_STREAM_COLUMNS = [
