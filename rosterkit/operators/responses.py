@@ -94,7 +94,7 @@ def response_digest(
     lines = F.transform(
         answered,
         lambda a: F.concat(
-            F.left(F.coalesce(a["question"], F.lit("")), F.lit(header_chars)),
+            fx.clip_text(F.coalesce(a["question"], F.lit("")), header_chars),
             F.lit(": "),
             a["answer"],
             F.lit("\n"),

@@ -8,10 +8,11 @@ as ``row_seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterkit.functions import scalars as fx
 from rosterkit.sources.tables import SCHEMAS
 
 # Text columns of a roster sheet, in sheet order (columns A to R).
@@ -66,10 +67,26 @@ def roster_sheets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def to_sheet_text(roster: DataFrame) -> DataFrame:
+    """A typed roster back as sheet text: times as ``MM/dd/yyyy HH:mm:ss``, dates as
+    ``yyyy-MM-dd``, numbers as digits, hub-added columns kept."""
+    typed = {f.name: f.dataType for f in roster.schema.fields}
+
+    def text(c: str) -> Column:
+        t = typed[c]
+        if isinstance(t, (T.TimestampNTZType, T.TimestampType)):
+            return fx.format_sheet_time(c)
+        if isinstance(t, T.DateType):
+            return F.date_format(c, "yyyy-MM-dd")
+        return F.col(c).cast("string")
+
+    return roster.select("hub", "row_seq", *[text(c).alias(c) for c in ROSTER_SHEET_COLUMNS], "extra")
+
+
 def write_roster_sheets(roster: DataFrame, path: str, banner: tuple[str, str] = ("", "")) -> None:
     """Write each hub's roster as one sheet-shaped CSV file below ``path/hub=<name>``.
 
-    ``roster`` is the all-text roster table.  Two banner rows and the header row come first,
+    ``roster`` is the all-text roster table (``to_sheet_text`` turns a typed roster into it).  Two banner rows and the header row come first,
     then the rows in ``row_seq`` order; cells are written exactly, spaces and newlines kept.
     A sheet is one file, so each hub is written by one task.
     """

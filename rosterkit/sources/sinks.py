@@ -43,11 +43,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def log_append(rows: DataFrame, path: str) -> None:
-    """Append rows to an append-only log table (checkpoints, errors, dead letters)."""
-    rows.write.mode("append").option("mergeSchema", "true").parquet(path)
-
-
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A log table: every run's sub-folder below ``path``, or an empty table when there is none."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

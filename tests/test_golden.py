@@ -247,3 +247,34 @@ def test_host_match_is_exact_unless_wildcards(spark):
     hubs = spark.createDataFrame([("A", "host_a@X.org")], "hub string, hub_email string")
     assert sorted(r["event_id"] for r in hub_events(events, hubs).collect()) == [1]
     assert sorted(r["event_id"] for r in hub_events(events, hubs, wildcards=True).collect()) == [1, 2]
+
+
+def test_typed_roster_round_trips_through_sheet_text(spark, sf001):
+    import tempfile
+
+    from rosterkit.sources import sheets
+    from rosterkit.sources.roster import roster_scan
+
+    typed = attendance.roster_scan(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="rosterkit-sheets-") + "/typed"
+    sheets.write_roster_sheets(sheets.to_sheet_text(typed), folder)
+    back = roster_scan(sheets.roster_sheets(spark, folder))
+    from compare import spark_rows
+
+    cols = ["hub", "email", "date_joined", "total_signups", "first_signup", "days_since_last_signup", "date_claimed"]
+    assert spark_rows(back.select(*cols)) == spark_rows(typed.select(*cols))
+
+
+def test_bootstrap_job_writes_roster_registry_and_errors(spark, sf001):
+    import tempfile
+
+    from rosterkit.plans import pipelines
+
+    state = tempfile.mkdtemp(prefix="rosterkit-boot-")
+    roster = pipelines.run_bootstrap(spark, sf001, state_dir=state)
+    assert roster.count() == pipelines.bootstrap_roster(spark, sf001).count()
+    registry = {r["hub"]: (r["stage"], r["moved"]) for r in spark.read.parquet(f"{state}/hubs").collect()}
+    built = {r["hub"] for r in roster.select("hub").distinct().collect()}
+    assert all(registry[h] == ("scheduled", True) for h in built)
+    failed = {r["hub"] for r in spark.read.parquet(f"{state}/errors").collect()}
+    assert all(registry[h][0] == "set up" for h in failed)
