@@ -34,15 +34,15 @@ def hub_events(host_events: DataFrame, hubs: DataFrame, wildcards: bool = False)
     run); that join is a nested loop against the hub registry, whose size is fixed by the
     number of hubs, not by the data.
     """
-    hosts = hubs.where(F.col("hub_email").isNotNull()).select(
-        "hub", F.lower("hub_email").alias("_host")
-    )
+    hosts = hubs.where(F.col("hub_email").isNotNull()).select("hub", "hub_email")
     events = host_events.where(F.col("creator__email_address").isNotNull()).select(
-        F.col("id").alias("event_id"), F.lower("creator__email_address").alias("_creator")
+        F.col("id").alias("event_id"), "creator__email_address"
     )
+    creator, host = F.col("creator__email_address"), F.col("hub_email")
     if wildcards:
-        return events.join(hosts, F.expr("_creator LIKE _host")).select("event_id", "hub")
-    return events.join(hosts, F.col("_creator") == F.col("_host")).select("event_id", "hub")
+        return events.join(hosts, F.expr("lower(creator__email_address) LIKE lower(hub_email)")).select("event_id", "hub")
+    # lower(creator) = lower(host) on the two sides: planned as a hash join on those keys.
+    return events.join(hosts, fx.host_matches(creator, host)).select("event_id", "hub")
 
 
 def hub_signups(participations: DataFrame, host_events: DataFrame, hubs: DataFrame,
