@@ -46,16 +46,21 @@ def format_sheet_time(c: str | Column) -> Column:
     return F.date_format(col(c), SHEET_TIME_OUTPUT)
 
 
+def strip_space(c: str | Column) -> Column:
+    """The text without surrounding white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def parse_whole_number(c: str | Column, type_name: str = "bigint") -> Column:
-    """Space-trimmed text read as a whole number with optional sign; null otherwise
+    """White-space-trimmed text read as a whole number with optional sign; null otherwise
     (also when it does not fit ``type_name``)."""
-    t = F.trim(col(c))
+    t = strip_space(c)
     return F.when(t.rlike(WHOLE_NUMBER), t.try_cast(type_name))
 
 
 def parse_decimal(c: str | Column) -> Column:
-    """Space-trimmed text read as a decimal number (DOUBLE); null otherwise."""
-    t = F.trim(col(c))
+    """White-space-trimmed text read as a decimal number (DOUBLE); null otherwise."""
+    t = strip_space(c)
     return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
 
 

@@ -186,12 +186,16 @@ SHEET_TIME_SQL = (
     "'[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}') "
     "THEN try_strptime(left({c}, 19), '%m/%d/%Y %H:%M:%S') END"
 )
-WHOLE_NUMBER_SQL = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS {t}) END"
+STRIP_SQL = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+WHOLE_NUMBER_SQL = (
+    "CASE WHEN regexp_full_match(" + STRIP_SQL + ", '[+-]?[0-9]+') THEN TRY_CAST(" + STRIP_SQL + " AS {t}) END"
+)
 
 HUB_CONFIG_SQL = f"""
 SELECT hub, hub_email, zipcode,
-  CASE WHEN regexp_full_match(trim(search_radius), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-       THEN CAST(trim(search_radius) AS DOUBLE) END AS search_radius,
+  CASE WHEN regexp_full_match({STRIP_SQL.format(c="search_radius")},
+                              '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+       THEN CAST({STRIP_SQL.format(c="search_radius")} AS DOUBLE) END AS search_radius,
   {WHOLE_NUMBER_SQL.format(c="inactivity_threshold", t="INTEGER")} AS inactivity_threshold,
   {WHOLE_NUMBER_SQL.format(c="event_threshold", t="INTEGER")} AS event_threshold,
   stage

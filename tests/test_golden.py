@@ -38,8 +38,11 @@ def test_sheet_times(spark):
 
 
 def test_whole_numbers(spark):
-    got = one_col(spark, [" 60", "2.5", "abc", "90 days", "", "-5", "+7"], lambda c: fx.parse_whole_number(c, "int"))
-    assert got == [60, None, None, None, None, -5, 7]
+    got = one_col(spark, [" 60", "2.5", "abc", "90 days", "", "-5", "+7", "\t12\n"],
+                  lambda c: fx.parse_whole_number(c, "int"))
+    assert got == [60, None, None, None, None, -5, 7, 12]
+    radius = one_col(spark, ["ten", "", "-5", "0", " 2.5 ", "1e1", "\t7"], fx.parse_decimal)
+    assert radius == [None, None, -5.0, 0.0, 2.5, 10.0, 7.0]
 
 
 def test_collapse_and_digest(spark):
