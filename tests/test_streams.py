@@ -88,3 +88,20 @@ def test_crm_stream_exports_every_row_once(spark, sf001):
     want = crm.payloads(crm.export_candidates(inputs.scheduled_roster, no_marks, inputs.as_of))
     cols = ["hub", "row_seq", "reason", "payload"]
     assert rows(got.select(*cols)) == rows(want.select(*cols))
+
+
+def accept_all(hub, payload):
+    return None
+
+
+def test_crm_stream_delivers_each_row_once_across_restart(spark, sf001):
+    staged, files = split_table(spark, sf001, "roster", 3)
+    source = tempfile.mkdtemp(prefix="rosterkit-src-")
+    state = tempfile.mkdtemp(prefix="rosterkit-state-")
+    move(staged, files[:1], source, "roster")
+    jobs.stream_crm_export(spark, sf001, state_dir=state, source_dir=source, send=accept_all)
+    move(staged, files[1:], source, "roster")
+    outbox = jobs.stream_crm_export(spark, sf001, state_dir=state, source_dir=source, send=accept_all, max_files=1)
+    deliveries = spark.read.parquet(f"{state}/deliveries")
+    assert deliveries.count() == outbox.count()
+    assert deliveries.groupBy("hub", "row_seq", "reason").count().where("count > 1").count() == 0
