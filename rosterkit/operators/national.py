@@ -62,16 +62,37 @@ def exclude_merged(df: DataFrame, merged_contacts: DataFrame) -> DataFrame:
     return df.join(retired, "vanid", "left_anti").select(*df.columns)
 
 
-def first_email(emails: DataFrame) -> DataFrame:
-    """Each vanid's earliest-created email; ties to the smallest contactsemailid."""
-    order = F.struct("datecreated", "contactsemailid")
-    return _best(emails, ["vanid"], order, ["contactsemailid", "email", "datecreated"], F.min_by, per_entity=True)
+def first_email(emails: DataFrame, pick: str = "oldest") -> DataFrame:
+    """Each vanid's earliest-created email (``pick='newest'``: the latest); ties to the smallest
+    contactsemailid."""
+    return _pick_by_creation(emails, "contactsemailid", "email", pick)
+
+
+def first_phone(phones: DataFrame, pick: str = "oldest") -> DataFrame:
+    """Each vanid's earliest-created phone (``pick='newest'``: the latest); ties to the smallest
+    contactsphoneid."""
+    return _pick_by_creation(phones, "contactsphoneid", "phone", pick)
+
 
+def _pick_by_creation(df: DataFrame, id_col: str, value: str, pick: str) -> DataFrame:
+    if pick == "oldest":
+        order, chooser = F.struct(F.col("datecreated"), F.col(id_col)), F.min_by
+    elif pick == "newest":
+        order, chooser = F.struct(F.col("datecreated"), -F.col(id_col)), F.max_by
+    else:
+        raise ValueError(f"pick must be 'oldest' or 'newest', not {pick!r}")
+    return _best(df, ["vanid"], order, [id_col, value, "datecreated"], chooser, per_entity=True)
 
-def first_phone(phones: DataFrame) -> DataFrame:
-    """Each vanid's earliest-created phone; ties to the smallest contactsphoneid."""
-    order = F.struct("datecreated", "contactsphoneid")
-    return _best(phones, ["vanid"], order, ["contactsphoneid", "phone", "datecreated"], F.min_by, per_entity=True)
+
+def current_addresses_only(addresses: DataFrame, territory_addrs: DataFrame) -> DataFrame:
+    """Territory address rows that are also their person's newest address anywhere.
+
+    The default keeps a person who moved away in their old hub (the newest address among the
+    hub's own); this variant keeps them only where they live now.  Ties as ``latest_address``.
+    """
+    order = F.struct(F.col("datemodified"), -F.col("contactsaddressid"))
+    newest = _best(addresses, ["vanid"], order, ["contactsaddressid"], per_entity=True)
+    return territory_addrs.join(newest, ["vanid", "contactsaddressid"], "left_semi").select(*ADDRESS_COLUMNS)
 
 
 def consenting_values(
@@ -165,12 +186,17 @@ def national_contacts(
     merged_contacts: DataFrame,
     persons: DataFrame,
     as_of: dt.datetime = config.AS_OF,
+    all_addresses: DataFrame | None = None,
 ) -> DataFrame:
     """Eligible national contacts per hub: in territory, consenting, adult, one per email.
 
     ``territory_addrs`` are the hubs' territory address rows (already limited to changed
-    addresses for an incremental sync); ``persons`` is ``people(...)``.
+    addresses for an incremental sync); ``persons`` is ``people(...)``.  Given the whole
+    address table as ``all_addresses``, a person counts only where their newest address is
+    (``current_addresses_only``).
     """
+    if all_addresses is not None:
+        territory_addrs = current_addresses_only(all_addresses, territory_addrs)
     current = exclude_merged(latest_address(territory_addrs), merged_contacts)
     assembled = assemble_contacts(current, persons.where(F.col("dob").isNotNull()))
     return dedupe_by_email(adult_filter(assembled, as_of))

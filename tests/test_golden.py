@@ -281,3 +281,23 @@ def test_bootstrap_job_writes_roster_registry_and_errors(spark, sf001):
     assert all(registry[h] == ("scheduled", True) for h in built)
     failed = {r["hub"] for r in spark.read.parquet(f"{state}/errors").collect()}
     assert all(registry[h][0] == "set up" for h in failed)
+
+
+def test_address_and_contact_pick_options(spark):
+    from rosterkit.operators import national
+
+    addrs = spark.createDataFrame(
+        [(1, 7, "10001", dt.datetime(2020, 1, 1)), (2, 7, "99999", dt.datetime(2021, 1, 1)),
+         (3, 8, "10001", dt.datetime(2020, 5, 1))],
+        "contactsaddressid bigint, vanid bigint, zip5 string, datemodified timestamp_ntz",
+    )
+    terr = addrs.where(F.col("zip5") == "10001").withColumn("hub", F.lit("H"))
+    assert sorted(r["vanid"] for r in national.latest_address(terr).collect()) == [7, 8]
+    assert [r["vanid"] for r in national.current_addresses_only(addrs, terr).collect()] == [8]
+    emails = spark.createDataFrame(
+        [(1, 7, "old@x", dt.datetime(2019, 1, 1)), (2, 7, "new@x", dt.datetime(2020, 1, 1)),
+         (3, 7, "tie@x", dt.datetime(2020, 1, 1))],
+        "contactsemailid bigint, vanid bigint, email string, datecreated timestamp_ntz",
+    )
+    assert national.first_email(emails).collect()[0]["email"] == "old@x"
+    assert national.first_email(emails, pick="newest").collect()[0]["email"] == "new@x"
