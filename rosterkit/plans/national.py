@@ -163,6 +163,20 @@ def national_and_event_rows(inputs: Inputs, hubs: DataFrame) -> DataFrame:
     return nat.unionByName(events, allowMissingColumns=True)
 
 
+def new_national_rows(inputs: Inputs, roster: DataFrame, as_of: dt.datetime,
+                      addresses: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(hubs, their roster rows, new contacts not yet numbered, failed hubs) of the national sync."""
+    cfg = inputs.geo_cfg.where(F.col("stage") == config.STAGE_SCHEDULED)
+    failed = quality.failed_hubs(inputs.cfg, inputs.geo_checks, config.GEO_CHECKS, config.STAGE_SCHEDULED)
+    hubs = cfg.select("hub")
+    scoped = roster.join(hubs, "hub", "left_semi")
+    source = inputs.addresses if addresses is None else addresses
+    terr = geo.territory_addresses(source, inputs.zip_radius).join(hubs, "hub", "left_semi")
+    changed = national.addresses_since(terr, national.national_watermark(scoped))
+    contacts = national.national_contacts(changed, inputs.merged_contacts, inputs.persons, as_of)
+    return hubs, scoped, members.new_feed_rows(contacts, scoped), failed
+
+
 def sync_national_step(inputs: Inputs, roster: DataFrame, as_of: dt.datetime,
                        addresses: DataFrame | None = None) -> StepResult:
     """National sync of every scheduled hub passing the zip and radius checks.
@@ -172,15 +186,7 @@ def sync_national_step(inputs: Inputs, roster: DataFrame, as_of: dt.datetime,
     hot leads, in order of join time then email.  ``addresses`` replaces the address table
     (a stream's micro-batch, for instance).
     """
-    cfg = inputs.geo_cfg.where(F.col("stage") == config.STAGE_SCHEDULED)
-    failed = quality.failed_hubs(inputs.cfg, inputs.geo_checks, config.GEO_CHECKS, config.STAGE_SCHEDULED)
-    hubs = cfg.select("hub")
-    scoped = roster.join(hubs, "hub", "left_semi")
-    source = inputs.addresses if addresses is None else addresses
-    terr = geo.territory_addresses(source, inputs.zip_radius).join(hubs, "hub", "left_semi")
-    changed = national.addresses_since(terr, national.national_watermark(scoped))
-    contacts = national.national_contacts(changed, inputs.merged_contacts, inputs.persons, as_of)
-    fresh = members.new_feed_rows(contacts, scoped)
+    hubs, scoped, fresh, failed = new_national_rows(inputs, roster, as_of, addresses)
     added = conform_roster(
         append_rows(scoped, fresh, ["date_joined", "email"]),
         status=F.lit(config.STATUS_HOT),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit import config
-from rosterkit.operators import crm, quality, snapshot
+from rosterkit.operators import crm, members, quality, snapshot
 from rosterkit.operators import responses as response_ops
 from rosterkit.operators.ordering import sequence_within
 from rosterkit.plans import attendance, national, responses
@@ -82,22 +82,49 @@ def run_bootstrap(spark: SparkSession, data_dir: str, state_dir: str | None = No
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job: hubs considered, failed and succeeded, and roster rows added, for one run of
-    each of the four roster jobs on the original tables."""
+    each of the four roster jobs on the original tables.
+
+    Only counts are needed, so the rows each job would add are counted before they are
+    numbered or merged: the same selections the jobs make, without their writes.
+    """
     inputs = Inputs(spark, data_dir)
-    roster = inputs.roster
-    steps = {
-        "bootstrap_roster": (bootstrap_rows(inputs), config.STAGE_SETUP),
-        "sync_attendance": (attendance.sync_attendance_step(inputs, roster, inputs.as_of), config.STAGE_SCHEDULED),
-        "sync_national": (national.sync_national_step(inputs, roster, inputs.as_of), config.STAGE_SCHEDULED),
-        "sync_responses": (responses.sync_responses_step(inputs, roster, inputs.as_of), config.STAGE_SCHEDULED),
-    }
+    roster, as_of = inputs.roster, inputs.as_of
+    scheduled = inputs.scheduled.select("hub")
+
+    setup_built = inputs.geo_cfg.where(F.col("stage") == config.STAGE_SETUP).select("hub")
+    boot_failed = quality.failed_hubs(inputs.cfg, inputs.geo_checks, config.GEO_CHECKS, config.STAGE_SETUP)
+    boot_rows = national.national_and_event_rows(inputs, setup_built)
+
+    checks = inputs.attendance_checks(roster)
+    att_cfg = quality.passing_hubs(inputs.cfg, checks, config.ATTENDANCE_CHECKS, config.STAGE_SCHEDULED)
+    att_failed = quality.failed_hubs(inputs.cfg, checks, config.ATTENDANCE_CHECKS, config.STAGE_SCHEDULED)
+    att_hubs = att_cfg.select("hub")
+    att_rows = members.new_feed_rows(
+        inputs.rollup.join(att_hubs, "hub", "left_semi"), roster.join(att_hubs, "hub", "left_semi")
+    )
+
+    _, _, nat_rows, nat_failed = national.new_national_rows(inputs, roster, as_of)
+
+    on_roster = roster.join(scheduled, "hub", "left_semi").where(F.col("email").isNotNull()).select("hub", "email")
+    form = inputs.collapsed.where(F.col("channel") == config.CHANNEL_FORM).select("hub", "email")
+    entry = inputs.collapsed.where(F.col("channel") == config.CHANNEL_ENTRY).select("hub", "email")
+    form_new = form.join(on_roster, ["hub", "email"], "left_anti")
+    entry_new = entry.join(on_roster.unionByName(form_new), ["hub", "email"], "left_anti")
+    resp_rows = form_new.unionByName(entry_new)
+    resp_failed = inputs.cfg.limit(0).select("hub")
+
     parts = []
-    for job, (step, stage) in steps.items():
+    for job, stage, failed, added in (
+        ("bootstrap_roster", config.STAGE_SETUP, boot_failed, boot_rows),
+        ("sync_attendance", config.STAGE_SCHEDULED, att_failed, att_rows),
+        ("sync_national", config.STAGE_SCHEDULED, nat_failed, nat_rows),
+        ("sync_responses", config.STAGE_SCHEDULED, resp_failed, resp_rows),
+    ):
         considered = inputs.cfg.where(F.col("stage") == stage).select(F.lit(1).alias("c"), F.lit(0).alias("f"))
-        failed = step.failed.select("hub").distinct().select(F.lit(0).alias("c"), F.lit(1).alias("f"))
-        tagged = considered.unionByName(failed).select(F.lit(job).alias("job"), "c", "f", F.lit(0).alias("a"))
-        added = step.added.select(F.lit(job).alias("job"), F.lit(0).alias("c"), F.lit(0).alias("f"), F.lit(1).alias("a"))
-        parts.extend([tagged, added])
+        skipped = failed.select("hub").distinct().select(F.lit(0).alias("c"), F.lit(1).alias("f"))
+        tagged = considered.unionByName(skipped).select(F.lit(job).alias("job"), "c", "f", F.lit(0).alias("a"))
+        rows = added.select(F.lit(job).alias("job"), F.lit(0).alias("c"), F.lit(0).alias("f"), F.lit(1).alias("a"))
+        parts.extend([tagged, rows])
     counts = parts[0]
     for part in parts[1:]:
         counts = counts.unionByName(part)
@@ -106,7 +133,9 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("f").cast("bigint").alias("hubs_failed"),
         F.sum("a").cast("bigint").alias("rows_added"),
     )
-    jobs = spark.createDataFrame([(j,) for j in steps], "job string")
+    jobs = spark.createDataFrame(
+        [(j,) for j in ("bootstrap_roster", "sync_attendance", "sync_national", "sync_responses")], "job string"
+    )
     return jobs.join(totals, "job", "left").select(
         "job",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("hubs_considered", "hubs_failed")],
