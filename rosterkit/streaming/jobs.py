@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from rosterkit import config
 from rosterkit.operators import attendance, crm, responses
+from rosterkit.plans import inputs as inputs_sql
 from rosterkit.plans import national as national_plan
+from rosterkit.plans import responses as response_plan
 from rosterkit.plans.inputs import Inputs
 from rosterkit.functions import scalars as fx
 from rosterkit.session import cut, prepare, run_dir
@@ -265,3 +267,42 @@ def stream_crm_export(
         return spark.createDataFrame([], "hub string, row_seq bigint, email string, reason string, payload string")
     return out.select("hub", "row_seq", "email", "reason", "payload")
 
+
+
+# Reference SQL (DuckDB): each stream's result once the whole table has arrived.
+STREAM_ATTENDANCE_ROLLUP_SQL = inputs_sql.ATTENDANCE_ROLLUP_SQL
+
+STREAM_NATIONAL_CONTACTS_SQL = f"""
+SELECT hub, email, first_name, last_name, phone, date_joined, birthyear, status, source
+FROM ({national_plan.SYNC_NATIONAL_SQL})
+"""
+
+STREAM_CRM_EXPORT_SQL = f"""
+WITH r AS ({inputs_sql.SCHEDULED_ROSTER_SQL}),
+c AS (
+  SELECT hub, row_seq, 'claimed' AS reason, email, first_name, last_name, phone, zipcode FROM r
+  WHERE date_claimed <= TIMESTAMP '2021-07-01 00:00:00'
+  UNION ALL
+  SELECT hub, row_seq, 'joined', email, first_name, last_name, phone, zipcode FROM r
+  WHERE (source IS NULL OR source <> 'National Email List') AND date_joined <= TIMESTAMP '2021-07-01 00:00:00'
+),
+n AS (
+  SELECT *, coalesce(right(regexp_replace(phone, '[^0-9]', '', 'g'), 10), '') AS p,
+    coalesce(left(regexp_replace(zipcode, '[^0-9]', '', 'g'), 5), '') AS z
+  FROM c
+)
+SELECT hub, row_seq, email, reason,
+  CAST(CASE WHEN p <> '' THEN json_object(
+      'firstName', coalesce(first_name, ''), 'lastName', coalesce(last_name, ''),
+      'emails', json_array(json_object('email', coalesce(email, ''), 'isSubscribed', 'true')),
+      'addresses', json_array(json_object('zipOrPostalCode', z)),
+      'phones', json_array(json_object('phoneNumber', p)))
+    ELSE json_object(
+      'firstName', coalesce(first_name, ''), 'lastName', coalesce(last_name, ''),
+      'emails', json_array(json_object('email', coalesce(email, ''), 'isSubscribed', 'true')),
+      'addresses', json_array(json_object('zipOrPostalCode', z)))
+  END AS VARCHAR) AS payload
+FROM n
+"""
+
+STREAM_RESPONSE_DIGESTS_SQL = response_plan.RESPONSE_DIGEST_SQL
