@@ -9,6 +9,9 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +26,7 @@ TARGETS = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
 LABELLED = 8000
 # Words that the classifier looks at: those that tell most about the domain.
 MODEL_WORDS = 1000
+BUCKETS = 256
 # Posteriors are kept to this many decimals, so that equal ones can be added up together.
 DECIMALS = 2
 STEPS = 25
@@ -67,7 +71,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> lis
         "domain", F.explode(F.array_append(F.array_distinct(words_of(F.col("text"))), F.lit(""))).alias("word")
     )
     sums = [F.sum((F.col("domain") == d).cast("double")).alias(f"n{i}") for i, d in enumerate(domains)]
-    counts = present.groupBy("word").agg(*sums)
+    counts = save(present.groupBy("word").agg(*sums), "domain_words")
     # The empty word stands for the documents themselves.
     totals = counts.where("word = ''").first()
     sizes = [totals[f"n{i}"] if totals else 0.0 for i in range(k)]
@@ -83,45 +87,63 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> lis
     return [{"word": "", "odds": prior}, *({"word": r["word"], "odds": r["odds"]} for r in best)]
 
 
-def domain_scores(words: Column, model: list[dict]) -> Column:
-    """Array of each domain's log-posterior but for a constant, from the words of a text."""
-    k = len(model[0]["odds"])
-    known = F.array(*(F.lit(r["word"]) for r in model))
-    odds = [F.array(*(F.lit(float(r["odds"][i])) for r in model)) for i in range(k)]
-    found = F.array_intersect(F.array_append(words, F.lit("")), known)
-    places = F.transform(found, lambda w: F.array_position(known, w).cast("int"))
+def _constant(value: list, kind: str) -> Column:
+    """A nested list as one constant of the plan, rather than a literal for each element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
-    def score(own: Column) -> Column:
-        return F.aggregate(places, F.lit(0.0), lambda total, place: total + F.element_at(own, place))
 
-    return F.array(*map(score, odds))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def posteriors(words: Column, model: list[dict]) -> Column:
+    """Array of each domain's share in a text, from its distinct words."""
+    prior, *rows = (r["odds"] for r in model)
+    if not rows:
+        scores = F.lit(prior)
+    else:
+        # The model's words by hash bucket, so that one is found among a few.
+        names, odds = [[""] for _ in range(BUCKETS)], [[prior] for _ in range(BUCKETS)]
+        for r in model[1:]:
+            names[zlib.crc32(r["word"].encode()) % BUCKETS].append(r["word"])
+            odds[zlib.crc32(r["word"].encode()) % BUCKETS].append(r["odds"])
+
+        def add(total: Column, word: Column) -> Column:
+            bucket = (F.crc32(word.cast("binary")) % BUCKETS + 1).cast("int")
+            place = F.array_position(F.element_at(_constant(names, "array<array<string>>"), bucket), word).cast("int")
+            own = F.element_at(F.element_at(_constant(odds, "array<array<array<double>>>"), bucket), place)
+            return F.zip_with(total, own, lambda a, b: a + b)
+
+        known = F.array_intersect(words, _constant([r["word"] for r in model[1:]], "array<string>"))
+        scores = F.aggregate(known, F.lit(prior), add)
+    weights = _let(scores, lambda s: F.transform(s, lambda x: F.exp(x - F.array_max(s))))
+    return _let(weights, lambda w: F.transform(w, lambda x: F.round(x / sum(w[i] for i in range(len(prior))), DECIMALS)))
 
 
 def add_posteriors(docs: DataFrame, model: list[dict]) -> DataFrame:
     """``docs`` with ``n_tokens`` (words) and ``posterior`` (one share for each domain)."""
-    top = F.array_max("_scores")
-    weights = F.transform("_scores", lambda s: F.exp(s - top))
-    total = F.aggregate("_weights", F.lit(0.0), lambda a, w: a + w)
-    return (
-        docs.withColumn("_words", words_of(F.col("text")))
-        .withColumn("n_tokens", F.size("_words").cast("long"))
-        .withColumn("_scores", domain_scores(F.col("_words"), model)).drop("_words")
-        .withColumn("_weights", weights).drop("_scores")
-        .withColumn("posterior", F.transform("_weights", lambda w: F.round(w / total, DECIMALS))).drop("_weights")
-    )
+    found = _let(words_of(F.col("text")), lambda w: F.struct(
+        F.size(w).cast("long").alias("n_tokens"), posteriors(w, model).alias("posterior")
+    ))
+    return docs.withColumn("_found", found).withColumns(
+        {"n_tokens": F.col("_found.n_tokens"), "posterior": F.col("_found.posterior")}
+    ).drop("_found")
 
 
 def rate(posterior: Column, steps: list[list[float]]) -> Column:
     """The rate after the given gradient steps, never below zero; it starts from one."""
-    moves = F.array(*(F.array(*map(F.lit, step)) for step in steps)) if steps else None
-    if moves is None:
+    if not steps:
         return F.lit(1.0)
 
-    def move(r: Column, step: Column) -> Column:
-        along = F.aggregate(F.zip_with(posterior, step, lambda p, g: p * g), F.lit(0.0), lambda a, x: a + x)
-        return F.greatest(F.lit(0.0), r + along)
+    def move(state: Column, step: Column) -> Column:
+        along = sum(state["p"][i] * step[i] for i in range(len(steps[0])))
+        return F.struct(F.greatest(F.lit(0.0), state["rate"] + along).alias("rate"), state["p"].alias("p"))
 
-    return F.aggregate(moves, F.lit(1.0), move)
+    moves = F.array(*(F.array(*map(F.lit, step)) for step in steps))
+    # The posterior is part of the state, so that it is worked out once and not at every step.
+    start = F.struct(F.lit(1.0).alias("rate"), posterior.alias("p"))
+    return F.aggregate(moves, start, move, lambda state: state["rate"])
 
 
 def fit_rates(members: DataFrame, shares: list[float]) -> list[list[float]]:
@@ -174,7 +196,8 @@ def draw(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Dat
     whole = F.round("rate")
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
     copies = F.when(F.abs(F.col("rate") - whole) <= WHOLE, whole).otherwise(F.floor(F.col("rate") + part)).cast("int")
-    mixed = mix(docs, labelled, targets).withColumn("copies", copies).where("copies > 0")
+    mixed = mix(docs, labelled, targets).withColumn("copies", copies)
+    # No copies, no row: a filter would be pushed below the rates and work them out again.
     return mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
 
 
