@@ -227,7 +227,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, common: int = COMMON)
     )
     often = uses.where(F.col("uses") > common)
     if not often.isEmpty():
-        windows = save(located(often).mapInArrow(_digest(window), _DIGESTS), "windows")
+        # Used twice, yet not saved: both uses read the texts that the join above has shuffled.
+        windows = located(often).mapInArrow(_digest(window), _DIGESTS)
         twice = windows.groupBy("digest").count().where("count > 1").select("digest")
         spans = spans.unionByName(
             windows.join(twice, "digest").select(*KEY, "start", (F.col("start") + window).alias("stop"))
