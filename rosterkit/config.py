@@ -66,9 +66,6 @@ SNAPSHOT_PHONE_WIDTH = 12
 # CRM delivery: pause after each successful upsert, per hub.
 CRM_MIN_INTERVAL_SECONDS = 0.5
 
-# Error text is clipped to this many characters before it is logged.
-ERROR_TEXT_CHARS = 999
-
 # Reasons written to the outbox.
 REASON_CLAIMED = "claimed"
 REASON_JOINED = "joined"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit import config
@@ -38,37 +38,26 @@ def collapse_responses(responses: DataFrame) -> DataFrame:
         *KEY, *[F.col("_f")[c].alias(c) for c in ["row_seq", *FIXED_FIELDS]]
     )
     cells = rows.select(*KEY, F.col("row_seq").alias("_seq"), F.inline(F.col("answers")))
-    first_seq = heads.select(*KEY, F.col("row_seq").alias("_first"))
     answer = F.coalesce(F.col("answer"), F.lit(""))
-    # A sheet row appears once; a copied row (same row_seq) must not add its answer twice.
-    later = F.array_sort(
-        F.array_distinct(
-            F.collect_list(F.when((F.col("_seq") > F.col("_first")) & (answer != ""), F.struct("_seq", answer.alias("a"))))
-        )
-    )
+    # Questions are put together before they meet the first row, so a busy email's answers
+    # are spread over its questions and only the results are joined.
+    given = F.array_sort(F.collect_list(F.when(answer != "", F.struct("_seq", answer.alias("a")))))
     per_question = (
-        cells.join(first_seq, KEY)
-        .groupBy(*KEY, "pos")
-        .agg(
-            F.min_by("question", "_seq").alias("question"),
-            F.max(F.when(F.col("_seq") == F.col("_first"), answer)).alias("_head"),
-            later.alias("_later"),
-        )
-        .select(
-            *KEY,
-            F.struct(
-                "pos",
-                "question",
-                F.concat(
-                    F.coalesce(F.col("_head"), F.lit("")),
-                    F.array_join(F.transform("_later", lambda x: F.concat(F.lit(", "), x["a"])), ""),
-                ).alias("answer"),
-            ).alias("_qa"),
-        )
+        cells.groupBy(*KEY, "pos").agg(F.min_by("question", "_seq").alias("question"), given.alias("_given"))
+        # A copied sheet row lies next to its original and must not add its answer twice.
+        .withColumn("_given", F.filter("_given", lambda x, i: (i == 0) | (x != F.get("_given", i - 1))))
     )
-    answers = per_question.groupBy(*KEY).agg(F.array_sort(F.collect_list("_qa")).alias("answers"))
+    asked = per_question.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("pos", "question", "_given"))).alias("_asked"))
+
+    def joined(q: Column) -> Column:
+        """The first row's answer, which may be blank, and each later one after a comma."""
+        texts = F.transform(q["_given"], lambda x: x["a"])
+        lead = (F.size(texts) == 0) | (F.get(q["_given"], 0)["_seq"] == F.col("row_seq"))
+        return F.concat(F.when(lead, "").otherwise(", "), F.array_join(texts, ", "))
+
+    answers = F.transform("_asked", lambda q: F.struct(q["pos"].alias("pos"), q["question"].alias("question"), joined(q).alias("answer")))
     empty = F.array().cast("array<struct<pos:int,question:string,answer:string>>")
-    return heads.join(answers, KEY, "left").select(
+    return heads.join(asked, KEY, "left").withColumn("answers", answers).select(
         *[c for c in COLLAPSED_COLUMNS if c != "answers"],
         F.coalesce(F.col("answers"), empty).alias("answers"),
     )

@@ -54,18 +54,20 @@ def bootstrap_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promoted_registry(inputs: Inputs) -> DataFrame:
-    """(hub, stage, moved): built 'set up' hubs move to 'scheduled'; failed ones stay."""
+    """Every hub's settings with its new ``stage``, and ``moved``.
+
+    Built 'set up' hubs move to 'scheduled'; failed ones stay.
+    """
     built = inputs.geo_cfg.where(F.col("stage") == config.STAGE_SETUP).select("hub", F.lit(True).alias("moved"))
-    return inputs.hubs.join(built, "hub", "left").select(
-        "hub",
-        F.when(F.col("moved"), F.lit(config.STAGE_SCHEDULED)).otherwise(F.col("stage")).alias("stage"),
-        F.coalesce(F.col("moved"), F.lit(False)).alias("moved"),
-    )
+    return inputs.hubs.join(built, "hub", "left").withColumns({
+        "stage": F.when(F.col("moved"), F.lit(config.STAGE_SCHEDULED)).otherwise(F.col("stage")),
+        "moved": F.coalesce(F.col("moved"), F.lit(False)),
+    })
 
 
 def promote_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hub stages after a bootstrap run."""
-    return promoted_registry(Inputs(spark, data_dir))
+    return promoted_registry(Inputs(spark, data_dir)).select("hub", "stage", "moved")
 
 
 def run_bootstrap(spark: SparkSession, data_dir: str, state_dir: str | None = None,

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
-
 # Settings the jobs need for correct results (UTC wall-clock times) and for skew-tolerant
 # plans (AQE re-plans joins from runtime sizes and splits skewed shuffle partitions).
 JOB_CONFIG = {
@@ -34,15 +30,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach, and all job state
     (saved intermediate tables, rosters between steps, outboxes, stream checkpoints) goes
-    below it.  Only when it is unset, as in a local test session, a fresh local folder is
-    made and registered.
+    below it.  It has to be set when the session is built, or by
+    ``SparkContext.setCheckpointDir``; a folder of one machine would lose files on a cluster.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="rosterkit-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", base)
-        spark.conf.set("spark.checkpoint.dir", base)
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base.rstrip("/")

@@ -67,6 +67,18 @@ def snapshot_overwrite(df: DataFrame, path: str) -> None:
     )
 
 
+def write_letters_csv(letters: DataFrame, path: str) -> None:
+    """Dead letters as CSV for correction by hand; ``read_corrected_csv`` gives back equal text."""
+    (
+        letters.write.option("header", True)
+        .option("escape", '"')
+        .option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def read_corrected_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Hand-corrected rows saved as CSV with a header, every column read as text.
 

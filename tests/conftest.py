@@ -14,23 +14,13 @@ from pathlib import Path
 import pytest
 
 ROOT = Path(__file__).resolve().parents[1]
-sys.path.insert(0, str(ROOT))
+sys.path[:0] = [str(ROOT), str(ROOT / "tests")]
 # Python workers start from this environment: let them import the package and test helpers.
 os.environ["PYTHONPATH"] = os.pathsep.join(
     [str(ROOT), str(ROOT / "tests"), *filter(None, [os.environ.get("PYTHONPATH")])]
 )
 
-TABLES = [
-    "hubs", "zip_centroids", "host_events", "participations", "contacts", "addresses", "emails",
-    "phones", "optins", "merged_contacts", "responses", "roster",
-]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from tables import TABLES, data_root  # the test folder is on the path from here
 
 
 @pytest.fixture(scope="session")

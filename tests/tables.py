@@ -3,12 +3,27 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
+import pytest
+
 from rosterkit.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2021, 7, 1)
 
+TABLES = [
+    "hubs", "zip_centroids", "host_events", "participations", "contacts", "addresses", "emails",
+    "phones", "optins", "merged_contacts", "responses", "roster",
+]
+
+
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
 
 def write_tables(spark, rows: dict[str, list[dict]]) -> str:
     """A new folder holding ``name.parquet`` for every input table; unnamed tables are empty."""

@@ -83,7 +83,7 @@ def test_more_matches_reference_sql(name, spark, duck, sf001):
 def duck_sf01():
     import duckdb
 
-    from conftest import TABLES, data_root
+    from tables import TABLES, data_root
 
     folder = f"{data_root()}/sf0.1"
     con = duckdb.connect()

@@ -41,5 +41,6 @@ def test_consent_filters_reach_the_scan(spark, sf001):
 
 def test_report_reads_only_needed_columns(spark, sf001):
     text = reports.roster_growth(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in text.splitlines() if "ReadSchema" in line and "row_seq" in line]
+    scans = [line for line in text.splitlines() if "ReadSchema" in line and "date_joined" in line]
+    assert scans
     assert all("first_name" not in line and "interest_form_responses" not in line for line in scans)
