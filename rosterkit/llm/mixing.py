@@ -27,6 +27,8 @@ LABELLED = 8000
 # Words that the classifier looks at: those that tell most about the domain.
 MODEL_WORDS = 1000
 BUCKETS = 256
+# How much more often than usual a word must occur in some domain.
+LIFT = 2.5
 # Posteriors are kept to this many decimals, so that equal ones can be added up together.
 DECIMALS = 2
 STEPS = 25
@@ -55,10 +57,10 @@ def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> list[dict]:
-    """Words that tell the domains apart, with the log-share of each domain's texts that have them.
+    """Words that tell the domains apart, with the log-odds that a text of each domain has them.
 
     ``labelled`` has ``doc_id`` and ``domain``.  The first row is no word: it holds the
-    domains' own shares, the score of a text with none of the words.  Domains without labelled documents keep a small share.
+    score of a text with none of the words.  Domains without labelled documents keep a small share.
     """
     k = len(domains)
     chosen = (
@@ -80,11 +82,14 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> lis
     told = sum(F.col(f"n{i}") * F.log(shares[i] * everything / F.col("all")) for i in range(k))
     best = (
         counts.where("word <> ''").withColumn("all", sum(F.col(f"n{i}") for i in range(k))).where("all >= 5")
-        .select("word", told.alias("told"), F.array(*map(F.log, shares)).alias("odds"))
+        # Long texts have more of all words; only a word well above its usual share tells something.
+        .where(F.greatest(*shares) * everything >= LIFT * F.col("all"))
+        .select("word", told.alias("told"), F.array(*(F.least(s, F.lit(0.95)) for s in shares)).alias("shares"))
         .orderBy(F.desc("told"), "word").limit(MODEL_WORDS).collect()
     )
-    prior = [log((size + 1) / everything) for size in sizes]
-    return [{"word": "", "odds": prior}, *({"word": r["word"], "odds": r["odds"]} for r in best)]
+    # The score of a text without any of the words; each word found turns its part around.
+    prior = [log((size + 1) / everything) + sum(log(1 - r["shares"][i]) for r in best) for i, size in enumerate(sizes)]
+    return [{"word": "", "odds": prior}, *({"word": r["word"], "odds": [log(p / (1 - p)) for p in r["shares"]]} for r in best)]
 
 
 def _constant(value: list, kind: str) -> Column:
@@ -150,7 +155,8 @@ def fit_rates(members: DataFrame, shares: list[float]) -> list[list[float]]:
     """Gradient steps that bring the domains' expected token totals to ``shares``.
 
     ``members`` has ``n_tokens`` and ``posterior``.  The total is set so that the first domain
-    keeps its tokens.  Steps are scaled by each domain's own tokens; a domain that no
+    keeps its tokens.  A domain with fewer tokens than its share keeps what it has, rather
+    than repeating its few documents over and over.  Steps are scaled by each domain's own tokens; a domain that no
     document belongs to is left out of the fit.
     """
     k = len(shares)
@@ -165,7 +171,7 @@ def fit_rates(members: DataFrame, shares: list[float]) -> list[list[float]]:
         totals = [float(t or 0) for t in now]
         if own is None:
             own = totals
-            targets = [s * own[0] / shares[0] for s in shares]
+            targets = [min(o, s * own[0] / shares[0]) for o, s in zip(own, shares)]
         off = [(t - n) / o if o else 0.0 for t, n, o in zip(targets, totals, own)]
         if max(map(abs, off)) < TOLERANCE:
             break
