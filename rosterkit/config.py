@@ -65,6 +65,8 @@ SNAPSHOT_PHONE_WIDTH = 12
 
 # CRM delivery: pause after each successful upsert, per hub.
 CRM_MIN_INTERVAL_SECONDS = 0.5
+# Tasks that share one hub's deliveries, each pausing that many times longer.
+CRM_LANES = 4
 
 # Reasons written to the outbox.
 REASON_CLAIMED = "claimed"

@@ -155,10 +155,11 @@ def zip_radius(cfg: DataFrame, zip_centroids: DataFrame) -> DataFrame:
 def territory_addresses(addresses: DataFrame, territory: DataFrame) -> DataFrame:
     """Address rows whose zip5 is one of a hub's territory zips; overlapping hubs each get it.
 
-    ``territory`` is (hub, zip), derived from the reference tables only, so its size is bounded
+    Further columns of ``territory`` are carried along.  It is (hub, zip, ...), derived from the reference tables only, so its size is bounded
     by hubs x zips whatever the address volume; adaptive execution broadcasts it when its
     measured size is under the broadcast threshold and uses a sort-merge join otherwise.
     """
+    more = [c for c in territory.columns if c not in ("hub", "zip", "distance_miles")]
     return addresses.join(
-        territory.select(F.col("zip").alias("zip5"), "hub"), "zip5"
-    ).select("hub", "contactsaddressid", "vanid", "zip5", "datemodified")
+        territory.select(F.col("zip").alias("zip5"), "hub", *more), "zip5"
+    ).select("hub", "contactsaddressid", "vanid", "zip5", "datemodified", *more)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rosterkit import config
 from rosterkit.functions import scalars as fx
+from rosterkit.operators.geo import territory_addresses
 
 ADDRESS_COLUMNS = ["hub", "contactsaddressid", "vanid", "zip5", "datemodified"]
 CONTACT_COLUMNS = ["hub", "vanid", "first_name", "last_name", "email", "phone", "birthyear", "date_joined"]
@@ -238,19 +239,21 @@ def national_watermark(roster: DataFrame) -> DataFrame:
 
 
 def addresses_since(
-    territory_addrs: DataFrame,
+    addresses: DataFrame,
+    territory: DataFrame,
     marks: DataFrame,
     grace_seconds: int = config.WATERMARK_GRACE_SECONDS,
 ) -> DataFrame:
     """Territory addresses modified (in UTC) strictly after the hub's watermark plus ``grace``.
 
-    Hubs without a watermark keep every address.  ``marks`` is (hub, watermark), one row per
-    hub at most.
+    Hubs without a watermark keep every address.  ``territory`` is (hub, zip) and ``marks``
+    (hub, watermark), one row per hub at most.  The small territory table takes the watermark
+    to the addresses, which are joined once, by zip.
     """
     grace = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(grace_seconds))
     changed = fx.source_time_to_utc(F.col("datemodified")) > F.col("watermark") + grace
     return (
-        territory_addrs.join(marks, "hub", "left")
+        territory_addresses(addresses, territory.select("hub", "zip").join(marks, "hub", "left"))
         .where(F.col("watermark").isNull() | changed)
         .select(*ADDRESS_COLUMNS)
     )

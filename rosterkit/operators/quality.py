@@ -87,6 +87,9 @@ def failed_hubs(cfg: DataFrame, checks: DataFrame, reasons: tuple[str, ...], sta
     return rows
 
 
+ERROR_SCHEMA = "date date, job string, hub string, error string"
+
+
 def run_errors(failed: DataFrame, job: str, as_of: dt.datetime) -> DataFrame:
     """One run-error row per failed hub and reason, as appended to the error log."""
     return failed.select(

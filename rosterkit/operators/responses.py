@@ -164,34 +164,41 @@ def new_respondents(collapsed: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def merge_digests(
-    roster: DataFrame,
-    records: DataFrame,
-    column: str,
-    source: str,
-    as_of: dt.datetime = config.AS_OF,
+    roster: DataFrame, fields: DataFrame, as_of: dt.datetime = config.AS_OF
 ) -> tuple[DataFrame, DataFrame]:
-    """Upsert one channel's collapsed records into the rosters of their hubs.
+    """Upsert both channels' collapsed records into the rosters of their hubs, in one pass.
 
-    ``records`` holds that channel's respondent fields (``respondent_fields``) and ``digest``.
-    The first roster row of a matching email takes the digest in ``column`` and, if it is an
-    unclaimed national-list row, is claimed; every other existing row has ``column`` cleared.
-    Records whose email is on no roster row are appended as hot leads, in the order of
-    their first submission, after the hub's last row.
+    ``fields`` holds the respondent fields (``respondent_fields``) and ``digest`` of each record.
+    The first roster row of a matching email takes the person's digests and, if it is an
+    unclaimed national-list row, is claimed; every other existing row has both digests
+    cleared.  People on no roster row are appended as hot leads after the hub's last row:
+    first those with a form record, then those with data entry only, each part in the order
+    of first submissions and with the contact fields of that record.
 
     Returns (updated existing rows, appended rows), both typed as the roster.
     """
+    form = F.col("channel") == config.CHANNEL_FORM
+    contact = F.struct(
+        F.when(form, 0).otherwise(1).alias("part"), F.col("row_seq").alias("record_seq"),
+        "first_name", "last_name", "phone", "zipcode", "birthyear", "date_joined",
+    )
+    people = fields.groupBy("hub", "email").agg(
+        F.min_by(contact, F.when(form, 0).otherwise(1)).alias("contact"),
+        F.max(F.when(form, F.col("digest"))).alias("form"),
+        F.max(F.when(~form, F.col("digest"))).alias("entry"),
+    ).select("hub", "email", "form", "entry", "contact.*")
     matched = F.col("matched")
-    attached = members.attach_matches(roster, records.select("hub", "email", "digest"))
     updated = conform_roster(
-        attached,
-        **{column: F.when(matched, F.col("feed_digest"))},
+        members.attach_matches(roster, people.select("hub", "email", "form", "entry")),
+        interest_form_responses=F.when(matched, F.col("feed_form")),
+        data_entry_data=F.when(matched, F.col("feed_entry")),
         date_claimed=members.claim_expr(matched, as_of),
     )
-    fresh = members.new_feed_rows(records, roster).withColumnRenamed("row_seq", "_record_seq")
     appended = conform_roster(
-        append_rows(roster, fresh, ["_record_seq"]),
+        append_rows(roster, members.new_feed_rows(people, roster), ["part", "record_seq"]),
         status=F.lit(config.STATUS_HOT),
-        source=F.lit(source),
-        **{column: F.col("digest")},
+        source=F.when(F.col("part") == 0, config.SOURCE_FORM).otherwise(config.SOURCE_ENTRY),
+        interest_form_responses=F.col("form"),
+        data_entry_data=F.col("entry"),
     )
     return updated, appended

@@ -83,8 +83,8 @@ def hub_attendance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose creator matches no hub email, with their sign-up counts.
 
-    Sign-ups are reduced to per-event counts before the join (map-side partial
-    aggregation), so the hot event never crowds one task.
+    Only sign-ups of these events are read on, and they are reduced to per-event counts before
+    the join (map-side partial aggregation), so the hot event never crowds one task.
     """
     inputs = Inputs(spark, data_dir)
     hosts = inputs.hubs.where(F.col("hub_email").isNotNull()).select(
@@ -94,7 +94,8 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
         hosts, "_host", "left_anti"
     )
     people = F.when(F.col("user__email_address") != "", F.col("user__email_address"))
-    counts = inputs.participations.groupBy(F.col("event_id").alias("id")).agg(
+    signups = inputs.participations.join(orphans.select(F.col("id").alias("event_id")), "event_id", "left_semi")
+    counts = signups.groupBy(F.col("event_id").alias("id")).agg(
         F.count(F.lit(1)).alias("signups"), F.count_distinct(people).alias("distinct_people")
     )
     return orphans.join(counts, "id", "left").select(

@@ -1,7 +1,7 @@
 """Inputs of one run: the scans of a data folder and the derived tables several jobs share.
 
-Everything here is a lazily built DataFrame; building one costs nothing until an action,
-and Spark plans each job's use of it as part of one query.
+Most of these are lazy DataFrames that Spark plans as part of each job's query.  Those marked
+as saved run a Spark job when first used and are read back afterwards.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ class Inputs:
         """The same inputs at another run time, reusing every derived table already built
         that does not depend on it (for consecutive days of a backfill)."""
         other = Inputs(self.spark, self.data_dir, as_of)
+        other.tables = self.tables
         for name in self.RUN_TIME_FREE:
             if name in self.__dict__:
                 other.__dict__[name] = self.__dict__[name]
@@ -50,13 +51,17 @@ class Inputs:
 
     def share(self) -> "Inputs":
         """Save the run-time-free tables several runs will read, and return self."""
-        self.__dict__["persons"] = cut(self.persons)
+        self.share_persons()
         self.__dict__["collapsed"] = cut(self.collapsed)
         self.__dict__["digests"] = cut(self.digests)
         for name in ("geo_checks", "zip_radius", "rollup_core"):
             getattr(self, name)
         return self
 
+    def share_persons(self) -> None:
+        """Save the consenting national contacts for several uses."""
+        self.__dict__["persons"] = cut(self.persons)
+
     @cached_property
     def cfg(self) -> DataFrame:
         """Hub registry with parsed settings."""

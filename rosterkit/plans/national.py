@@ -134,8 +134,8 @@ def national_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 def addresses_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Territory addresses of scheduled hubs changed after the hub's watermark."""
     inputs = Inputs(spark, data_dir)
-    terr = inputs.territory.join(inputs.scheduled.select("hub"), "hub", "left_semi")
-    return national.addresses_since(terr, national.national_watermark(inputs.scheduled_roster))
+    territory = inputs.zip_radius.join(inputs.scheduled.select("hub"), "hub", "left_semi")
+    return national.addresses_since(inputs.addresses, territory, national.national_watermark(inputs.scheduled_roster))
 
 
 def precedence_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +171,8 @@ def new_national_rows(inputs: Inputs, roster: DataFrame, as_of: dt.datetime,
     hubs = cfg.select("hub")
     scoped = roster.join(hubs, "hub", "left_semi")
     source = inputs.addresses if addresses is None else addresses
-    terr = geo.territory_addresses(source, inputs.zip_radius).join(hubs, "hub", "left_semi")
-    changed = national.addresses_since(terr, national.national_watermark(scoped))
+    territory = inputs.zip_radius.join(hubs, "hub", "left_semi")
+    changed = national.addresses_since(source, territory, national.national_watermark(scoped))
     contacts = national.national_contacts(changed, inputs.merged_contacts, inputs.persons, as_of)
     return hubs, scoped, members.new_feed_rows(contacts, scoped), failed
 

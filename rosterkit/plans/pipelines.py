@@ -202,6 +202,16 @@ def _mark_done(spark: SparkSession, folder: str) -> None:
     spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{folder}/_DONE")
 
 
+def read_errors(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The error log of all daily cycles run on ``state_dir``."""
+    return sinks.read_log(spark, f"{state_dir}/errors", quality.ERROR_SCHEMA)
+
+
+def read_day(spark: SparkSession, state_dir: str, day: dt.datetime) -> DataFrame:
+    """Every hub's roster as the daily cycle of ``day`` left it."""
+    return sinks.read_roster(spark, f"{state_dir}/day={day:%Y-%m-%d}/roster_after_{attendance.JOB}")
+
+
 def daily_cycle_run(
     spark: SparkSession,
     data_dir: str,
@@ -210,6 +220,7 @@ def daily_cycle_run(
     as_of: dt.datetime,
     send: crm.Sender | None = None,
     inputs: Inputs | None = None,
+    min_interval: float = config.CRM_MIN_INTERVAL_SECONDS,
 ) -> DataFrame:
     """One daily cycle at ``as_of`` over the typed ``roster``; returns the final roster of
     every hub (hubs no step processed keep their rows).  ``inputs`` may carry tables built
@@ -218,7 +229,8 @@ def daily_cycle_run(
     Steps: national sync, response sync, attendance sync (each reading the roster the
     previous one wrote, skipped hubs keeping theirs), then the CRM export against the
     checkpoint log in ``state_dir`` and the snapshot.  Everything the day writes is below
-    ``state_dir/day=<date>``.
+    ``state_dir/day=<date>``, but for the logs that outlast it: hubs that a step skipped go to
+    ``state_dir/errors``, in a folder that a repeated day replaces.
     """
     inputs = inputs.at(as_of) if inputs is not None else Inputs(spark, data_dir, as_of)
     day = f"{state_dir}/day={as_of.strftime('%Y-%m-%d')}"
@@ -230,10 +242,11 @@ def daily_cycle_run(
         if job == responses.JOB:
             unrestricted = response_ops.unrestricted_view(inputs.collapsed, inputs.digests, as_of)
             sinks.write_table(unrestricted.repartitionByRange("hub", "email"), f"{day}/unrestricted", mode="overwrite")
-        sinks.write_table(quality.run_errors(step.failed, job, as_of), f"{day}/errors/{job}", mode="overwrite")
+        sinks.write_table(quality.run_errors(step.failed, job, as_of), f"{state_dir}/errors/{as_of:%Y-%m-%d}/{job}",
+                          mode="overwrite")
         current = sinks.read_roster(spark, path)
     scheduled = inputs.scheduled.select("hub")
-    crm_plan.export_run(spark, current, scheduled, state_dir, as_of, send)
+    crm_plan.export_run(spark, current, scheduled, state_dir, as_of, send, min_interval)
     snap = snapshot.snapshot_members(current.join(scheduled, "hub", "left_semi"))
     sinks.snapshot_overwrite(snap, f"{day}/snapshot")
     sinks.write_table(snapshot.long_phones(sinks.read_table(spark, f"{day}/snapshot")), f"{day}/long_phones",
@@ -243,11 +256,12 @@ def daily_cycle_run(
 
 
 def daily_cycle(spark: SparkSession, data_dir: str, send: crm.Sender | None = None,
-                state_dir: str | None = None, as_of: dt.datetime = config.AS_OF) -> DataFrame:
+                state_dir: str | None = None, as_of: dt.datetime = config.AS_OF,
+                min_interval: float = config.CRM_MIN_INTERVAL_SECONDS) -> DataFrame:
     """Full daily cycle over all hubs at ``as_of``; returns the final scheduled rosters."""
     state = state_dir or run_dir(spark, "daily_cycle")
     inputs = Inputs(spark, data_dir, as_of)
-    final = daily_cycle_run(spark, data_dir, inputs.roster, state, as_of, send)
+    final = daily_cycle_run(spark, data_dir, inputs.roster, state, as_of, send, min_interval=min_interval)
     return final.join(inputs.scheduled.select("hub"), "hub", "left_semi")
 
 
@@ -258,6 +272,7 @@ def backfill_daily_cycle(
     state_dir: str | None = None,
     start: dt.datetime = BACKFILL_START,
     end: dt.datetime = BACKFILL_END,
+    min_interval: float = config.CRM_MIN_INTERVAL_SECONDS,
 ) -> DataFrame:
     """The daily cycle for each day from ``start`` to ``end``, each reading the day before.
 
@@ -271,11 +286,11 @@ def backfill_daily_cycle(
     while day <= end:
         folder = f"{state}/day={day.strftime('%Y-%m-%d')}"
         if _done(spark, folder):
-            roster = sinks.read_roster(spark, f"{folder}/roster_after_{attendance.JOB}")
+            roster = read_day(spark, state, day)
         else:
             if "persons" not in shared.__dict__:
                 shared.share()
-            roster = daily_cycle_run(spark, data_dir, roster, state, day, send, inputs=shared)
+            roster = daily_cycle_run(spark, data_dir, roster, state, day, send, shared, min_interval)
         day += dt.timedelta(days=1)
     return roster.join(Inputs(spark, data_dir, end).scheduled.select("hub"), "hub", "left_semi")
 

@@ -20,6 +20,10 @@ ROSTER_SHEET_COLUMNS = [
     f.name for f in SCHEMAS["roster"].fields if f.name not in ("hub", "row_seq", "extra")
 ]
 ROSTER_HEADER_ROW = 3
+# Columns a hub may add to its roster sheet.
+ADDED_COLUMNS = 100
+# No cell holds this character: it lets the reader tell missing cells from blank ones.
+_MISSING = "\x01"
 FORM_HEADER_ROW = 2
 
 
@@ -28,6 +32,7 @@ def grid_scan(
     path: str,
     names: list[str],
     header_row: int = ROSTER_HEADER_ROW,
+    line_end: str | None = "\n",
 ) -> DataFrame:
     """(hub, row_seq, *names) from every sheet export below ``path``.
 
@@ -36,14 +41,18 @@ def grid_scan(
     to ``header_row`` are skipped.  ``row_seq`` is the sheet row number.  A multi-line CSV
     file is read whole by one task in file order, so a row's position is its distance from
     the first row of its file; the per-file first rows form a table with one row per sheet.
+    With ``line_end`` None each file's own line ends are found out, as exports of other
+    programs need; line breaks inside cells then become ``\\n``.
     """
     # The hub folder name is declared as text, so a hub named like a number stays text.
     schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, "hub"]])
+    reader = spark.read.option("lineSep", line_end) if line_end else spark.read
     raw = (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("multiLine", True)
         .option("escape", '"')
         .option("header", False)
+        .option("nullValue", _MISSING)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -60,10 +69,27 @@ def grid_scan(
     )
 
 
-def roster_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """Roster exports as the all-text roster table (hub-added columns are not read)."""
-    return grid_scan(spark, path, ROSTER_SHEET_COLUMNS, ROSTER_HEADER_ROW).withColumn(
-        "extra", F.array().cast(SCHEMAS["roster"]["extra"].dataType)
+def roster_sheets(
+    spark: SparkSession, path: str, added_columns: int = ADDED_COLUMNS, line_end: str | None = "\n"
+) -> DataFrame:
+    """Roster exports as the all-text roster table.
+
+    Columns that a hub added right of the fixed ones become ``extra``, in sheet order and
+    named by the header row; cells missing from a row have no entry.  A sheet with more than
+    ``added_columns`` of them stops the job rather than losing cells.
+    """
+    places = [f"_added_{k}" for k in range(added_columns + 1)]
+    grid = grid_scan(spark, path, [*ROSTER_SHEET_COLUMNS, *places], ROSTER_HEADER_ROW - 1, line_end)
+    headers = grid.where(F.col("row_seq") == ROSTER_HEADER_ROW).select("hub", F.array(*places).alias("_headers"))
+    cells = F.transform(
+        F.array(*places),
+        lambda value, k: F.struct(F.coalesce(F.get("_headers", k), F.lit("")).alias("header"), value.alias("value")),
+    )
+    extra = F.filter(cells, lambda cell: cell["value"].isNotNull()).cast(SCHEMAS["roster"]["extra"].dataType)
+    too_wide = F.raise_error(F.concat(F.lit("Too many added columns in the sheet of "), "hub")).cast(SCHEMAS["roster"]["extra"].dataType)
+    return grid.where(F.col("row_seq") > ROSTER_HEADER_ROW).join(headers, "hub").select(
+        "hub", "row_seq", *ROSTER_SHEET_COLUMNS,
+        F.when(F.col(places[-1]).isNotNull(), too_wide).otherwise(extra).alias("extra"),
     )
 
 
@@ -83,34 +109,61 @@ def to_sheet_text(roster: DataFrame) -> DataFrame:
     return roster.select("hub", "row_seq", *[text(c).alias(c) for c in ROSTER_SHEET_COLUMNS], "extra")
 
 
+def _added_columns(roster: DataFrame) -> DataFrame:
+    """(hub, added): the columns each hub added, as ``place`` in the row and ``header``, in sheet order.
+
+    Rows that list the same headers in the same order share their columns.
+    """
+    cells = roster.select("hub", F.posexplode("extra").alias("place", "cell"))
+    column = F.struct("place", F.coalesce("cell.header", F.lit("")).alias("header"))
+    return cells.groupBy("hub").agg(F.array_sort(F.collect_set(column)).alias("added"))
+
+
 def write_roster_sheets(roster: DataFrame, path: str, banner: tuple[str, str] = ("", "")) -> None:
     """Write each hub's roster as one sheet-shaped CSV file below ``path/hub=<name>``.
 
-    ``roster`` is the all-text roster table (``to_sheet_text`` turns a typed roster into it).  Two banner rows and the header row come first,
-    then the rows in ``row_seq`` order; cells are written exactly, spaces and newlines kept.
+    ``roster`` is the all-text roster table (``to_sheet_text`` turns a typed roster into it).
+    Two banner rows and the header row come first, then the rows in ``row_seq`` order; cells
+    are written exactly, spaces and newlines kept.  The columns a hub added follow the fixed
+    ones; a row without one of them leaves its cell out, one with a blank cell writes ``""``.
     A sheet is one file, so each hub is written by one task.
     """
-    cells = ROSTER_SHEET_COLUMNS
-    hubs = roster.select("hub").distinct()
+    added = _added_columns(roster)
+    width = added.agg(F.max(F.size("added"))).first()[0] or 0
+    places = [f"_added_{k}" for k in range(width)]
+    columns = [F.get("added", F.lit(k)) for k in range(width)]
+    hubs = roster.select("hub").distinct().join(added, "hub", "left")
 
-    def fixed(order: int, texts: list[str]) -> DataFrame:
+    def fixed(order: int, texts: list[str], more: list[Column]) -> DataFrame:
         return hubs.select("hub", F.lit(order).cast("bigint").alias("_order"),
-                           *[F.lit(t).alias(c) for t, c in zip(texts, cells)])
+                           *[F.lit(t).alias(c) for t, c in zip(texts, ROSTER_SHEET_COLUMNS)],
+                           *[m.alias(p) for m, p in zip(more, places)])
 
+    def cell(column: Column) -> Column:
+        own = F.get("extra", column["place"])
+        here = (F.size("extra") > column["place"]) & (F.coalesce(own["header"], F.lit("")) == column["header"])
+        return F.when(here, F.coalesce(own["value"], F.lit("")))
+
+    blank, none = [""] * (len(ROSTER_SHEET_COLUMNS) - 1), [F.lit(None).cast("string")] * width
     top = (
-        fixed(-2, [banner[0]] + [""] * (len(cells) - 1))
-        .unionByName(fixed(-1, [banner[1]] + [""] * (len(cells) - 1)))
-        .unionByName(fixed(0, cells))
+        fixed(-2, [banner[0], *blank], none)
+        .unionByName(fixed(-1, [banner[1], *blank], none))
+        .unionByName(fixed(0, ROSTER_SHEET_COLUMNS, [c["header"] for c in columns]))
+    )
+    body = roster.join(added, "hub", "left").select(
+        "hub", F.col("row_seq").alias("_order"),
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ROSTER_SHEET_COLUMNS],
+        *[cell(c).alias(p) for c, p in zip(columns, places)],
     )
-    body = roster.select("hub", F.col("row_seq").alias("_order"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cells])
+    # By a hash of the hub: by the hub itself, Spark may take the union's parts for partitioned
+    # already and write each of them to a file of its own.
     (
         top.unionByName(body)
-        .repartition("hub")
+        .repartition(int(roster.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("hub"))
         .sortWithinPartitions("hub", "_order")
         .drop("_order")
         .write.partitionBy("hub")
         .option("escape", '"')
-        .option("quoteAll", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .mode("overwrite")

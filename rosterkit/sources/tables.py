@@ -50,6 +50,15 @@ SCHEMAS: dict[str, T.StructType] = {
     "phones": _schema(("contactsphoneid", L), ("vanid", L), ("phone", S), ("datecreated", TS)),
     "optins": _schema(("channel", S), ("value", S), ("statusid", I), ("committeeid", I)),
     "merged_contacts": _schema(("dupvanid", L), ("vanid", L)),
+    # Failed CRM deliveries, and every attempt to send them again.
+    "dead_letters": _schema(
+        ("letter_id", L), ("date", T.DateType()), ("hub", S), ("first", S), ("last", S), ("email", S),
+        ("phone", S), ("zip", S), ("error", S), ("delivery_id", L),
+    ),
+    "retry_deliveries": _schema(
+        ("delivery_id", L), ("run_at", TS), ("letter_id", L), ("first", S), ("last", S), ("email", S),
+        ("phone", S), ("zip", S), ("ok", T.BooleanType()), ("error", S),
+    ),
     # Interest-form and data-entry tabs: all cells text, per-hub questions as an ordered array.
     "responses": T.StructType(
         [T.StructField(n, t, True) for n, t in (

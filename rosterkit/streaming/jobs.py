@@ -120,15 +120,20 @@ def stream_attendance_rollup(
             core = attendance.rollup_core(sinks.read_table(spark, batch_path(latest_log, batch_id)))
             sinks.write_table(core.withColumn("gone", F.lit(False)), batch_path(rollup_log, batch_id), mode="overwrite")
             return
-        earlier = _current(before, ["hub", "id"])
-        touched = changed.select("hub", email).unionByName(
-            earlier.join(changed.select("hub", "id"), ["hub", "id"], "left_semi").select("hub", email)
-        )
+        earlier = _current(before.join(changed.select("hub", "id"), ["hub", "id"], "left_semi"), ["hub", "id"])
+        touched = changed.select("hub", email).unionByName(earlier.select("hub", email))
         touched = cut(touched.where(F.col("email").isNotNull()).distinct())
-        now = _current(read_batches(spark, latest_log).where(F.col(BATCH) <= batch_id), ["hub", "id"])
-        mine = now.withColumn("_email", fx.blank_to_null("user__email_address")).join(
-            touched.withColumnRenamed("email", "_email"), ["hub", "_email"], "left_semi"
-        ).drop("_email")
+        of_touched = touched.withColumnRenamed("email", "_email")
+
+        def filed(versions: DataFrame) -> DataFrame:
+            """Versions filed under a touched email."""
+            keyed = versions.withColumn("_email", fx.blank_to_null("user__email_address"))
+            return keyed.join(of_touched, ["hub", "_email"], "left_semi").drop("_email")
+
+        # Only sign-ups that ever had a touched email are reduced to their newest version.
+        log = read_batches(spark, latest_log).where(F.col(BATCH) <= batch_id)
+        ids = filed(log).select("hub", "id").distinct()
+        mine = filed(_current(log.join(ids, ["hub", "id"], "left_semi"), ["hub", "id"]))
         core = attendance.rollup_core(mine).withColumn("gone", F.lit(False))
         gone = touched.join(core.select("hub", "email"), ["hub", "email"], "left_anti").withColumn("gone", F.lit(True))
         sinks.write_table(core.unionByName(gone, allowMissingColumns=True), batch_path(rollup_log, batch_id),
@@ -166,11 +171,11 @@ def stream_response_digests(
     def each(batch: DataFrame, batch_id: int) -> None:
         sinks.write_table(batch.join(scheduled, "hub", "left_semi"), batch_path(rows_log, batch_id), mode="overwrite")
         logged = read_batches(spark, rows_log).where(F.col(BATCH) <= batch_id)
-        # A sheet row is keyed by (hub, channel, row_seq); a replayed file adds no second copy.
-        rows = logged.drop(BATCH).dropDuplicates(["hub", "channel", "row_seq"])
         if batch_id > 0:
             touched = sinks.read_table(spark, batch_path(rows_log, batch_id)).select(*key).distinct()
-            rows = rows.join(touched, key, "left_semi")
+            logged = logged.join(touched, key, "left_semi")
+        # A sheet row is keyed by (hub, channel, row_seq); a replayed file adds no second copy.
+        rows = logged.drop(BATCH).dropDuplicates(["hub", "channel", "row_seq"])
         digests = responses.response_digest(responses.collapse_responses(rows))
         sinks.write_table(digests, batch_path(digest_log, batch_id), mode="overwrite")
 
@@ -205,6 +210,8 @@ def stream_national_contacts(
     state = state_dir or run_dir(spark, "stream_national_contacts")
     inputs = Inputs(spark, data_dir, as_of)
     appended = f"{state}/appended"
+    # Identity and consent do not change during a run: prepared once for all micro-batches.
+    inputs.share_persons()
 
     def each(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, appended)
@@ -231,6 +238,7 @@ def stream_crm_export(
     as_of: dt.datetime = config.AS_OF,
     send: crm.Sender | None = None,
     max_files: int | None = None,
+    min_interval: float = config.CRM_MIN_INTERVAL_SECONDS,
 ) -> DataFrame:
     """The CRM export over roster rows as they arrive, with no lower time bound.
 
@@ -254,7 +262,7 @@ def stream_crm_export(
         if send is not None:
             sent = sinks.read_table(spark, folder)
             results = f"{state}/deliveries/{BATCH}={batch_id}"
-            sinks.write_table(crm.deliver(sent, send), results, mode="overwrite")
+            sinks.write_table(crm.deliver(sent, send, min_interval), results, mode="overwrite")
             letters = crm.dead_letters(sent, sinks.read_table(spark, results), as_of)
             sinks.write_table(letters, f"{state}/dead_letters/{BATCH}={batch_id}", mode="overwrite")
         spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(

@@ -14,7 +14,7 @@ T0 = dt.datetime(2021, 7, 1)
 
 TABLES = [
     "hubs", "zip_centroids", "host_events", "participations", "contacts", "addresses", "emails",
-    "phones", "optins", "merged_contacts", "responses", "roster",
+    "phones", "optins", "merged_contacts", "responses", "roster", "dead_letters", "retry_deliveries",
 ]
 
 

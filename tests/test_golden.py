@@ -145,13 +145,14 @@ def test_adult_and_watermark_boundaries(spark):
     assert [r[0] for r in national.adult_filter(people, T0).collect()] == [2003]
     mark = dt.datetime(2021, 6, 1, 12, 0, 0)
     addr = spark.createDataFrame(
-        [("H", 1, 1, "10001", mark - dt.timedelta(hours=5) + dt.timedelta(seconds=60)),
-         ("H", 2, 2, "10001", mark - dt.timedelta(hours=5) + dt.timedelta(seconds=61)),
-         ("G", 3, 3, "10001", dt.datetime(2000, 1, 1))],
-        "hub string, contactsaddressid bigint, vanid bigint, zip5 string, datemodified timestamp_ntz",
+        [(1, 1, "10001", mark - dt.timedelta(hours=5) + dt.timedelta(seconds=60)),
+         (2, 2, "10001", mark - dt.timedelta(hours=5) + dt.timedelta(seconds=61)),
+         (3, 3, "10002", dt.datetime(2000, 1, 1))],
+        "contactsaddressid bigint, vanid bigint, zip5 string, datemodified timestamp_ntz",
     )
+    territory = spark.createDataFrame([("H", "10001"), ("G", "10002")], "hub string, zip string")
     marks = spark.createDataFrame([("H", mark)], "hub string, watermark timestamp_ntz")
-    assert sorted(r[1] for r in national.addresses_since(addr, marks).collect()) == [2, 3]
+    assert sorted(r[1] for r in national.addresses_since(addr, territory, marks).collect()) == [2, 3]
 
 
 def test_grid_radius_equals_brute_force(spark):
@@ -301,3 +302,42 @@ def test_address_and_contact_pick_options(spark):
     )
     assert national.first_email(emails).collect()[0]["email"] == "old@x"
     assert national.first_email(emails, pick="newest").collect()[0]["email"] == "new@x"
+
+
+def test_columns_added_by_hubs_survive_a_sheet_round_trip(spark, tmp_path):
+    from rosterkit.sources import sheets
+    from rosterkit.sources.tables import SCHEMAS
+    from tables import roster_row
+
+    def cells(*pairs):
+        return [{"header": h, "value": v} for h, v in pairs]
+
+    extras = [
+        cells(("Team", "A"), ("Notes", ' says "hi", \r\nleaves ')), cells(("Notes", ""), ("Team", "B")), [],
+        cells(("Notes", "x"), ("Notes", "y"), ("", "#")), None,
+    ]
+    rows = [roster_row("H ", k, f"{k}@x.org", extra=e) for k, e in enumerate(extras, 1)] + [roster_row("G", 1, "g@x.org")]
+    schema = SCHEMAS["roster"]
+    roster = spark.createDataFrame([tuple(r[f.name] for f in schema) for r in rows], schema)
+    sheets.write_roster_sheets(roster, f"{tmp_path}/sheets")
+    back = sheets.roster_sheets(spark, f"{tmp_path}/sheets").orderBy("hub", "row_seq").collect()
+    assert [(r["hub"], r["row_seq"]) for r in back] == [("G", 4), *(("H ", k) for k in range(4, 9))]
+    assert [[c.asDict() for c in r["extra"]] for r in back] == [[], *(e or [] for e in extras)]
+
+
+def test_one_hub_is_delivered_by_several_tasks_at_its_pace(spark):
+    import time
+
+    from rosterkit.operators.crm import deliver
+
+    def refuse(hub, payload):
+        from pyspark import TaskContext
+
+        return str(TaskContext.get().partitionId())
+
+    outbox = spark.createDataFrame([("H", k, "joined", "{}") for k in range(12)],
+                                   "hub string, row_seq bigint, reason string, payload string")
+    assert len({r["error"] for r in deliver(outbox, refuse).collect()}) > 1
+    start = time.monotonic()
+    assert deliver(outbox, lambda hub, payload: None, min_interval=0.2).where("ok").count() == 12
+    assert time.monotonic() - start >= 12 * 0.2

@@ -99,9 +99,9 @@ def test_crm_stream_delivers_each_row_once_across_restart(spark, sf001):
     source = tempfile.mkdtemp(prefix="rosterkit-src-")
     state = tempfile.mkdtemp(prefix="rosterkit-state-")
     move(staged, files[:1], source, "roster")
-    jobs.stream_crm_export(spark, sf001, state_dir=state, source_dir=source, send=accept_all)
+    jobs.stream_crm_export(spark, sf001, state_dir=state, source_dir=source, send=accept_all, min_interval=0)
     move(staged, files[1:], source, "roster")
-    outbox = jobs.stream_crm_export(spark, sf001, state_dir=state, source_dir=source, send=accept_all, max_files=1)
+    outbox = jobs.stream_crm_export(spark, sf001, state_dir=state, source_dir=source, send=accept_all, min_interval=0, max_files=1)
     deliveries = spark.read.parquet(f"{state}/deliveries")
     assert deliveries.count() == outbox.count()
     assert deliveries.groupBy("hub", "row_seq", "reason").count().where("count > 1").count() == 0
