@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from rosterkit.plans import attendance, crm, national, pipelines, reports, responses
+from rosterkit.plans import attendance, audit, crm, national, outreach, pipelines, reports, responses, retries
 
 CASES = {
     "hub_config": (attendance.hub_config, attendance.HUB_CONFIG_SQL),
@@ -53,6 +53,12 @@ def test_matches_reference_sql(name, spark, duck, sf001):
 
 
 MORE = {
+    "attendance_cohorts": (outreach.attendance_cohorts, outreach.ATTENDANCE_COHORTS_SQL),
+    "lapsed_contacts": (outreach.lapsed_contacts, outreach.LAPSED_CONTACTS_SQL),
+    "unserved_areas": (outreach.unserved_areas, outreach.UNSERVED_AREAS_SQL),
+    "retry_outcomes": (retries.retry_outcomes, retries.RETRY_OUTCOMES_SQL),
+    "crm_failure_cases": (retries.crm_failure_cases, retries.CRM_FAILURE_CASES_SQL),
+    "repair_rosters": (audit.repair_rosters, audit.REPAIR_ROSTERS_SQL),
     "collapse_responses": (responses.collapse_responses, responses.COLLAPSE_RESPONSES_SQL),
     "response_digest": (responses.response_digest, responses.RESPONSE_DIGEST_SQL),
     "new_respondents": (responses.new_respondents, responses.NEW_RESPONDENTS_SQL),
