@@ -6,9 +6,11 @@ explodes; they enter inverted lists instead, keyed by the smallest shingles unde
 hash functions.  The boundary is the size at which listing subsets would cost more than
 the lists.  Linked heavy sets share a list with a probability of 1 - 1e-7 or more.
 
-A list of thousands of near copies is not expanded into pairs.  Its most connected member is
-compared with all others, and so is that of each part of the list that also shares the next
-key.  Every candidate pair is then checked exactly.
+A list of thousands of near copies is not expanded into pairs.  One member, its centre, is
+compared with all others.  In a list of subsets that is the smallest set: it links to both sets
+of every linked pair in the list.  In other lists it is the most connected one, and members
+that did not come into its component are then compared with all members outside their own.
+Sketches rule out most of these pairs.  Every other candidate pair is checked exactly.
 """
 
 from __future__ import annotations
@@ -37,7 +39,16 @@ LISTS = 31
 MINIMA = 4
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, LISTS * MINIMA, dtype=np.uint64) | np.uint64(1)
 
-_SETS = "doc_id long, text_key long, n_shingles long, set_id binary, keys array<long>"
+# A sketch has one bit for each group of shingle hashes: whether their number is odd.
+SKETCH_WORDS = 16
+# Members of a list that one task compares others with.
+BLOCK_MEMBERS = 1000
+
+_SKETCH = [f"s{k}" for k in range(SKETCH_WORDS)]
+_SETS = (
+    "doc_id long, text_key long, n_shingles long, set_id binary, keys array<long>, "
+    f"sketch struct<{', '.join(f'{s}: long' for s in _SKETCH)}>"
+)
 _SHINGLES = "set_id binary, shingles binary"
 
 
@@ -84,6 +95,15 @@ def list_keys(sets: list[np.ndarray]) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of SKETCH_WORDS words per set; two rows differ in no more bits than the sets in shingles."""
+    bits = 64 * SKETCH_WORDS
+    out = np.zeros((len(sets), bits), np.uint8)
+    for row, s in zip(out, sets):
+        row[:] = np.bincount((mix(s) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(out, axis=1).view(np.int64)
+
+
 def _shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     words = hash_words(texts, fold_case=True)
     return [np.unique(shingle_hashes(words.of(k))) for k in range(len(texts))]
@@ -106,8 +126,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[i:j], batch.column("text_key")[i:j],
                  pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "n_shingles", "set_id", "keys"],
+                 pa.array(keys, pa.list_(pa.int64())),
+                 pa.StructArray.from_arrays([*map(pa.array, sketches(sets).T.copy())], _SKETCH)],
+                ["doc_id", "text_key", "n_shingles", "set_id", "keys", "sketch"],
             )
 
 
@@ -132,21 +153,29 @@ def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of set ids to check, from distinct sets with their ``keys``."""
+def shared_lists(sets: DataFrame) -> DataFrame:
+    """Members of all lists with more than one, from distinct sets with their ``keys``.
+
+    The member of a list with the largest ``rank`` is its centre.
+    """
     keyed = sets.select("set_id", "n_shingles", F.posexplode("keys").alias("at", "key"), "keys").select(
-        "set_id", "n_shingles", "key", F.get("keys", F.col("at") + 1).alias("next")
+        "set_id", "n_shingles", "key", F.get("keys", F.col("at") + 1).alias("next"),
+        ((F.col("n_shingles") <= boundary()) | (F.col("at") >= LISTS)).alias("subset"),
     )
     postings = save(keyed, "postings")
     shared = postings.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     postings = save(postings.join(shared, "key"), "shared_postings")
     weight = postings.groupBy("set_id").agg(F.sum("members").alias("weight"))
-    postings = save(postings.join(weight, "set_id"), "weighted_postings")
+    rank = F.when(F.col("subset"), -F.col("n_shingles")).otherwise(F.col("weight"))
+    return save(postings.join(weight, "set_id").withColumn("rank", rank).drop("weight"), "ranked_postings")
 
-    def stars(keys: list[str]) -> DataFrame:
-        """Each list's most connected member with every other member."""
+
+def centre_pairs(lists: DataFrame) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of set ids: each list's centre with every other member."""
+
+    def stars(postings: DataFrame, keys: list[str]) -> DataFrame:
         centre = postings.groupBy(*keys).agg(
-            F.max(F.struct("weight", "set_id", F.col("n_shingles").alias("n"))).alias("centre")
+            F.max(F.struct("rank", "set_id", F.col("n_shingles").alias("n"))).alias("centre")
         )
         pair = postings.join(centre, keys).where("set_id <> centre.set_id")
         low, high = F.least("n_shingles", "centre.n"), F.greatest("n_shingles", "centre.n")
@@ -154,7 +183,53 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
             F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b")
         )
 
-    return stars(["key"]).union(stars(["key", "next"])).distinct()
+    # Parts of a list that also share the next key get centres of their own.
+    return stars(lists, ["key"]).union(stars(lists.where("NOT subset"), ["key", "next"])).distinct()
+
+
+def remaining_pairs(lists: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Distinct pairs that share a list but no component, as far as their sketches let them link.
+
+    ``roots`` has the component (``root``) of each linked set (``node``).
+    """
+    members = lists.where("NOT subset").select("key", "set_id", "members", "rank").join(
+        roots.withColumnRenamed("node", "set_id"), "set_id", "left"
+    ).withColumn("root", F.coalesce("root", "set_id"))
+    home = members.groupBy("key").agg(
+        F.max(F.struct("rank", "set_id", "root")).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    open_lists = home.where("low <> high").select("key", F.col("centre.root").alias("home"))
+    members = save(
+        members.join(open_lists, "key").join(sets.select("set_id", "n_shingles", "sketch"), "set_id").select(
+            "key", "set_id", "root", "n_shingles", "sketch", (F.col("root") != F.col("home")).alias("apart"),
+            F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("slots"),
+        ), "open_lists",
+    )
+    one = members.where("apart").withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("slots") - 1))).alias("x")
+    other = members.withColumn("slot", F.pmod(F.xxhash64("set_id"), F.col("slots")).cast("int")).alias("y")
+    total = F.col("x.n_shingles") + F.col("y.n_shingles")
+    differ = sum(F.bit_count(F.col(f"x.sketch.{s}").bitwiseXOR(F.col(f"y.sketch.{s}"))) for s in _SKETCH)
+    # Of the shingles of both linked sets, at most 20 of 180 are in one set only.
+    pair = one.join(other, ["key", "slot"]).where(
+        (F.col("x.root") != F.col("y.root")) & (~F.col("y.apart") | (F.col("x.set_id") < F.col("y.set_id")))
+        & ((100 + PERCENT) * differ <= (100 - PERCENT) * total)
+    )
+    return pair.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+
+
+def check_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` whose shingle sets, made again from ``texts``, overlap enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select(
+        "set_id", F.xxhash64("row.doc_id", "row.text_key").alias("row_key")
+    )
+    shingles = save(
+        texts.withColumn("row_key", F.xxhash64("doc_id", "text_key")).join(wanted, "row_key").select("set_id", "text")
+        .mapInArrow(_shingles, _SHINGLES).dropDuplicates(["set_id"]), "shingles",
+    )
+    return (
+        pairs.join(shingles.toDF("a", "shingles_a"), "a").join(shingles.toDF("b", "shingles_b"), "b")
+        .mapInArrow(_check, "a binary, b binary")
+    )
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -173,27 +248,21 @@ def link_documents(docs: DataFrame) -> DataFrame:
     # Documents with equal sets go on as one.
     sets = save(
         described.where("n_shingles > 0").groupBy("set_id").agg(
-            F.min(row).alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
+            F.min(row).alias("row"), *(F.first(c).alias(c) for c in ("n_shingles", "keys", "sketch"))
         ), "distinct_sets",
     )
-    pairs = save(candidate_pairs(sets), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select(
-        "set_id", F.xxhash64("row.doc_id", "row.text_key").alias("row_key")
-    )
-    shingles = save(
-        texts.withColumn("row_key", F.xxhash64("doc_id", "text_key")).join(wanted, "row_key").select("set_id", "text")
-        .mapInArrow(_shingles, _SHINGLES).dropDuplicates(["set_id"]), "shingles",
-    )
-    links = (
-        pairs.join(shingles.toDF("a", "shingles_a"), "a").join(shingles.toDF("b", "shingles_b"), "b")
-        .mapInArrow(_check, "a binary, b binary")
-    )
-    roots = components(links)
+    lists = shared_lists(sets)
+    pairs = save(centre_pairs(lists), "pairs")
+    roots = save(components(check_pairs(pairs, sets, texts)), "roots")
+    # Pairs with a centre that did not link need no second check.
+    more = save(remaining_pairs(lists, sets, roots).join(pairs, ["a", "b"], "left_anti"), "more_pairs")
+    if not more.isEmpty():
+        roots = components(roots.toDF("a", "b").union(check_pairs(more, sets, texts)))
     members = sets.select("set_id", "row").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "row", F.coalesce("root", "set_id").alias("root")
     )
     heads = members.groupBy("root").agg(F.min("row").alias("head"))
-    found = described.drop("keys").join(members.join(heads, "root").select("set_id", "head"), "set_id", "left")
+    found = described.drop("keys", "sketch").join(members.join(heads, "root").select("set_id", "head"), "set_id", "left")
     alone = F.col("n_shingles") == 0
     return found.select(
         "doc_id", "text_key", "n_shingles",

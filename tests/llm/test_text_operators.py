@@ -99,6 +99,20 @@ def test_components_link_all_similar_texts(docs, rows, nothing):
     assert similar.keep_one_of_each(nothing).count() == 0
 
 
+def test_links_beside_a_more_connected_text_are_found(spark):
+    # Made-up words: the last two of four texts are alike in more ways, but not like the first two.
+    start = " ".join(f"w{k}" for k in range(12))
+    texts = [f"{start} a", f"{start} b", f"{start} c d", f"{start} c e"]
+    # A template shared by pairs of near copies; texts of different pairs are less alike.
+    template = [f"t{k}" for k in range(200)]
+    for k in range(150):
+        own = template + [f"own{k}_{i}" for i in range(45)]
+        texts += [" ".join(own), " ".join([*own, f"end{k}"])]
+    docs = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: r["component_id"] for r in similar.link_documents(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 2, **{k: k - k % 2 for k in range(4, len(texts))}}
+
+
 def test_benchmark_items_are_found(spark, docs, rows, nothing):
     own = words(rows[45][1])
     items = [(1, b" ".join(own[20:60]).upper().decode()), (2, "not in any text at all"), (3, None), (4, "tiny"), (5, "")]
