@@ -34,8 +34,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents drawn so that domains have their target shares of tokens."""
-    return draw(docs, labelled_domains(spark, data_dir), TARGETS)
+    """All good documents, with poor and toxic ones up to their target shares of tokens."""
+    return draw(docs, labelled_domains(spark, data_dir), TARGETS, upper_limits=True)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A document belongs to every domain in part.  A classifier learnt from a table of labelled
 documents gives each document a posterior for each domain; a document's tokens count
-towards every domain by these shares.  Projected gradient steps then fit one nonnegative
+towards every domain by these shares.  Projected Newton steps then fit one nonnegative
 rate per document, so that the expected token totals of the domains match their targets.
 Everything runs as DataFrame expressions.
 """
@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Callable
 from math import log
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,7 @@ LIFT = 2.5
 # Posteriors are kept to this many decimals, so that equal ones can be added up together.
 DECIMALS = 2
 STEPS = 25
-# Soft membership dampens each step; this makes up for some of it.
-STRIDE = 1.3
+# How far a domain's total may be from its target, as a part of the target.
 TOLERANCE = 0.002
 # Rates this close to a whole number of copies are rounded when the mixture is drawn.
 WHOLE = 0.2
@@ -137,7 +137,7 @@ def add_posteriors(docs: DataFrame, model: list[dict]) -> DataFrame:
 
 
 def rate(posterior: Column, steps: list[list[float]]) -> Column:
-    """The rate after the given gradient steps, never below zero; it starts from one."""
+    """The rate after the given steps, never below zero; it starts from one."""
     if not steps:
         return F.lit(1.0)
 
@@ -151,48 +151,63 @@ def rate(posterior: Column, steps: list[list[float]]) -> Column:
     return F.aggregate(moves, start, move, lambda state: state["rate"])
 
 
-def fit_rates(members: DataFrame, shares: list[float]) -> list[list[float]]:
-    """Gradient steps that bring the domains' expected token totals to ``shares``.
+def target_totals(own: list[float], shares: list[float], upper_limits: bool) -> list[float]:
+    """Tokens wanted of each domain, from the tokens that it has and the shares asked for.
 
-    ``members`` has ``n_tokens`` and ``posterior``.  The total is set so that the first domain
-    keeps its tokens.  A domain with fewer tokens than its share keeps what it has, rather
-    than repeating its few documents over and over.  Steps are scaled by each domain's own tokens; a domain that no
-    document belongs to is left out of the fit.
+    The total is the largest for which no domain needs more tokens than it has.  With
+    ``upper_limits`` the first domain keeps all of its tokens and the others at most their
+    share beside it: a scarce domain keeps what it has, and the first one is not thinned for it.
+    """
+    if upper_limits:
+        return [min(o, s * own[0] / shares[0]) for o, s in zip(own, shares)]
+    total = min((o / s for o, s in zip(own, shares) if o and s), default=0.0)
+    return [s * total if o else 0.0 for o, s in zip(own, shares)]
+
+
+def fit_rates(members: DataFrame, shares: list[float], upper_limits: bool = False) -> list[list[float]]:
+    """Steps that bring the domains' expected token totals to their ``target_totals``.
+
+    ``members`` has ``n_tokens`` and ``posterior``.  Each step solves for the totals as if no rate
+    fell below zero, so a few are enough.  A domain that no document belongs to is left out.
     """
     k = len(shares)
     # Documents with equal posteriors move together: their number is bounded by DECIMALS.
     cells = save(members.groupBy("posterior").agg(F.sum("n_tokens").cast("double").alias("n")), "cells")
+    p = [F.col("posterior")[i] for i in range(k)]
+    moving = F.when(F.col("r") > 0, F.col("n")).otherwise(0.0)
     steps: list[list[float]] = []
-    targets = own = None
+    targets = None
     for _ in range(STEPS):
-        now = cells.withColumn("r", rate(F.col("posterior"), steps)).agg(
-            *(F.sum(F.col("n") * F.col("r") * F.col("posterior")[i]) for i in range(k))
-        ).first()
-        totals = [float(t or 0) for t in now]
-        if own is None:
-            own = totals
-            targets = [min(o, s * own[0] / shares[0]) for o, s in zip(own, shares)]
-        off = [(t - n) / o if o else 0.0 for t, n, o in zip(targets, totals, own)]
-        if max(map(abs, off)) < TOLERANCE:
+        now = [float(t or 0) for t in cells.withColumn("r", rate(F.col("posterior"), steps)).agg(
+            *(F.sum(F.col("n") * F.col("r") * p[i]) for i in range(k)),
+            *(F.sum(moving * p[i] * p[j]) for i in range(k) for j in range(k)),
+        ).first()]
+        totals, slopes = now[:k], np.reshape(now[k:], (k, k))
+        if targets is None:
+            targets = target_totals(totals, shares, upper_limits)
+            least = TOLERANCE * sum(targets) / 100
+        off = [t - n for t, n in zip(targets, totals)]
+        if all(abs(x) <= max(TOLERANCE * t, least) for x, t in zip(off, targets)):
             break
-        steps.append([STRIDE * x for x in off])
+        steps.append(np.linalg.lstsq(slopes, np.array(off), rcond=1e-9)[0].tolist())
     return steps
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], upper_limits: bool = False) -> DataFrame:
     """``docs`` with ``n_tokens``, ``posterior`` and ``rate``, the expected copies in the mixture.
 
-    Null and empty texts have no tokens; they get posteriors and a rate like any other text
-    and add to no total.  Repeated rows get equal rates.  An empty table stays empty.
+    ``upper_limits`` is that of ``target_totals``.  Null and empty texts have no tokens; they get
+    posteriors and a rate like any other text and add to no total.  Repeated rows get equal
+    rates.  An empty table stays empty.
     """
     domains = list(targets)
     model = fit_domains(docs, labelled, domains)
     members = add_posteriors(docs, model)
-    steps = fit_rates(members.select("n_tokens", "posterior"), [targets[d] for d in domains])
+    steps = fit_rates(members.select("n_tokens", "posterior"), [targets[d] for d in domains], upper_limits)
     return members.withColumn("rate", rate(F.col("posterior"), steps))
 
 
-def draw(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def draw(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], upper_limits: bool = False) -> DataFrame:
     """The mixture itself: each row of ``docs`` as many times as its rate says.
 
     Rates close to a whole number are rounded to it, so that a document that plainly belongs
@@ -202,7 +217,7 @@ def draw(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Dat
     whole = F.round("rate")
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
     copies = F.when(F.abs(F.col("rate") - whole) <= WHOLE, whole).otherwise(F.floor(F.col("rate") + part)).cast("int")
-    mixed = mix(docs, labelled, targets).withColumn("copies", copies)
+    mixed = mix(docs, labelled, targets, upper_limits).withColumn("copies", copies)
     # No copies, no row: a filter would be pushed below the rates and work them out again.
     return mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
 

@@ -209,8 +209,11 @@ def test_rates_meet_the_target_shares(spark, nothing):
     mixed = mixing.mix(docs, labelled, {"good": 0.9, "poor": 0.1}).collect()
     tokens = [sum(r["n_tokens"] * r["rate"] * r["posterior"][i] for r in mixed) for i in (0, 1)]
     assert abs(tokens[0] / sum(tokens) - 0.9) < 0.01 and min(r["rate"] for r in mixed) >= 0
-    scarce = mixing.mix(docs, labelled, {"good": 0.1, "poor": 0.9}).collect()
-    assert all(0.9 < r["rate"] < 1.1 for r in scarce)  # nothing to thin, and nothing is repeated
+    scarce = mixing.mix(docs, labelled, {"good": 0.1, "poor": 0.9})
+    tokens = [sum(r["n_tokens"] * r["rate"] * r["posterior"][i] for r in scarce.collect()) for i in (0, 1)]
+    assert abs(tokens[1] / sum(tokens) - 0.9) < 0.01  # the first domain is thinned for the scarce one
+    limited = mixing.mix(docs, labelled, {"good": 0.1, "poor": 0.9}, upper_limits=True).collect()
+    assert all(0.9 < r["rate"] < 1.1 for r in limited)  # nothing to thin, and nothing is repeated
     drawn = mixing.draw(docs, labelled, {"good": 0.9, "poor": 0.1})
     assert drawn.columns == docs.columns
     assert {r["doc_id"] for r in drawn.collect()} >= {k for k in range(200) if k % 4}
