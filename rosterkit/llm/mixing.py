@@ -35,7 +35,7 @@ DECIMALS = 2
 STEPS = 25
 # How far a domain's total may be from its target, as a part of the target.
 TOLERANCE = 0.002
-# Rates this close to a whole number of copies are rounded when the mixture is drawn.
+# Rates this close to one or more whole copies are rounded when the mixture is drawn.
 WHOLE = 0.2
 
 _SPACE = "[ \\t\\n\\x0B\\f\\r]+"
@@ -210,14 +210,15 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], upper_l
 def draw(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], upper_limits: bool = False) -> DataFrame:
     """The mixture itself: each row of ``docs`` as many times as its rate says.
 
-    Rates close to a whole number are rounded to it, so that a document that plainly belongs
-    to the first domain always stays.  Other rates are rounded up or down by a hash of the
-    row, in proportion to their fraction; drawing again gives the same rows.
+    Rates close to one or more whole copies are rounded to them, so that a document of a domain
+    that is not thinned always stays.  Other rates are rounded up or down by a hash of the
+    row, in proportion to their fraction, so that a domain far above its target keeps a few
+    documents; drawing again gives the same rows.
     """
     whole = F.round("rate")
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
-    copies = F.when(F.abs(F.col("rate") - whole) <= WHOLE, whole).otherwise(F.floor(F.col("rate") + part)).cast("int")
-    mixed = mix(docs, labelled, targets, upper_limits).withColumn("copies", copies)
+    copies = F.when((whole >= 1) & (F.abs(F.col("rate") - whole) <= WHOLE), whole).otherwise(F.floor(F.col("rate") + part))
+    mixed = mix(docs, labelled, targets, upper_limits).withColumn("copies", copies.cast("int"))
     # No copies, no row: a filter would be pushed below the rates and work them out again.
     return mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
 

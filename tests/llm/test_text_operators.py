@@ -217,4 +217,6 @@ def test_rates_meet_the_target_shares(spark, nothing):
     drawn = mixing.draw(docs, labelled, {"good": 0.9, "poor": 0.1})
     assert drawn.columns == docs.columns
     assert {r["doc_id"] for r in drawn.collect()} >= {k for k in range(200) if k % 4}
+    thinned = {r["doc_id"] for r in mixing.draw(docs, labelled, {"good": 0.94, "poor": 0.06}).collect()}
+    assert 0 < len(thinned & {*range(0, 200, 4)}) < 15  # about an eighth of 50 stay
     assert mixing.draw(nothing, labelled, {"good": 0.9, "poor": 0.1}).count() == 0
