@@ -74,11 +74,14 @@ def _hash_slice(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: n
     return mix((total[ends] - total[starts]) * down[starts])
 
 
-def hash_words(texts: list[bytes], fold_case: bool = False) -> Words:
-    """64-bit hashes of every word of every text; ``fold_case`` treats A-Z as a-z."""
+def hash_words(texts: list[bytes], fold_case: bool = False, gaps: np.ndarray = _IS_SPACE) -> Words:
+    """64-bit hashes of every word of every text; ``fold_case`` treats A-Z as a-z.
+
+    ``gaps`` says for each byte value whether it separates words; a space always has to.
+    """
     values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
     buf = np.frombuffer(b" ".join([*texts, b""]) or b" ", dtype=np.uint8)
-    space = _IS_SPACE[buf]
+    space = gaps[buf]
     edge = np.flatnonzero(np.diff(space, prepend=True, append=True))
     starts, ends = edge[0::2], edge[1::2]
     text_starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
