@@ -23,7 +23,8 @@ ORDER = 4
 CHAR_BITS = 16
 # Training texts of one language, the first in hash order of their keys.
 TEXTS_PER_LANGUAGE = 1000
-# N-grams kept over all languages, the most frequent ones: bounds the broadcast model.
+# N-grams of all languages together: bounds the broadcast model.  Each language keeps an equal
+# number of its own, the most frequent ones.
 MAX_NGRAMS = 1_000_000
 DISCOUNT = 0.75
 # Characters that count as independent evidence when cross-entropies become a score.
@@ -49,12 +50,13 @@ _LETTERS = _letter_table()
 def letters(text: str) -> np.ndarray:
     """The text's letters in lower case, with one space between and around runs of them.
 
-    Letters beyond the basic plane are folded into it.  Empty if there is no letter.
+    Letters beyond the basic plane are folded into its private codes, which are no letters.
+    Empty if there is no letter.
     """
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     out = _LETTERS[points & 0xFFFF]
     for k in np.flatnonzero(points > 0xFFFF):
-        out[k] = points[k] & 0xFFFF if chr(points[k]).isalpha() else ord(" ")
+        out[k] = 0xE000 | points[k] & 0xFFF if chr(points[k]).isalpha() else ord(" ")
     out = np.concatenate([[np.uint64(32)], out, [np.uint64(32)]])
     keep = np.ones(len(out), bool)
     keep[1:] = (out[1:] != 32) | (out[:-1] != 32)
@@ -160,7 +162,7 @@ class LanguageModels:
         return self.names[best], float(score), float(entropy[best]), bool(entropy[best] > self.limits[best])
 
 
-def fit_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModels | None:
+def fit_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, max_ngrams: int = MAX_NGRAMS) -> LanguageModels | None:
     """Models from at most ``per_language`` texts of each non-null ``lang``; None without any."""
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
@@ -180,9 +182,12 @@ def fit_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> La
                     ["lang", "code", "n"],
                 )
 
+    languages = chosen.select("lang").distinct().count()
+    most = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
     counted = (
         sample.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "code").limit(MAX_NGRAMS).toPandas()
+        .withColumn("place", F.row_number().over(most)).where(F.col("place") <= -(-max_ngrams // max(languages, 1)))
+        .select("lang", "code", "n").toPandas()
     )
     if counted.empty:
         return None

@@ -30,13 +30,14 @@ MODEL_WORDS = 1000
 BUCKETS = 256
 # How much more often than usual a word must occur in some domain.
 LIFT = 2.5
-# Posteriors are kept to this many decimals, so that equal ones can be added up together.
-DECIMALS = 2
+# Posteriors are kept to this many decimals, so that equal ones can be added up together.  What
+# rounding leaves over goes to the largest share.
+DECIMALS = 3
 STEPS = 25
 # How far a domain's total may be from its target, as a part of the target.
 TOLERANCE = 0.002
 # Rates this close to one or more whole copies are rounded when the mixture is drawn.
-WHOLE = 0.2
+WHOLE = 0.05
 
 _SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 
@@ -123,7 +124,11 @@ def posteriors(words: Column, model: list[dict]) -> Column:
         known = F.array_intersect(words, _constant([r["word"] for r in model[1:]], "array<string>"))
         scores = F.aggregate(known, F.lit(prior), add)
     weights = _let(scores, lambda s: F.transform(s, lambda x: F.exp(x - F.array_max(s))))
-    return _let(weights, lambda w: F.transform(w, lambda x: F.round(x / sum(w[i] for i in range(len(prior))), DECIMALS)))
+    domains = range(len(prior))
+    rounded = _let(weights, lambda w: F.transform(w, lambda x: F.round(x / sum(w[i] for i in domains), DECIMALS)))
+    return _let(rounded, lambda p: F.transform(p, lambda x, at: F.when(
+        at + 1 == F.array_position(p, F.array_max(p)), F.round(x + 1 - sum(p[i] for i in domains), DECIMALS)
+    ).otherwise(x)))
 
 
 def add_posteriors(docs: DataFrame, model: list[dict]) -> DataFrame:
@@ -218,9 +223,11 @@ def draw(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], upper_
     whole = F.round("rate")
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
     copies = F.when((whole >= 1) & (F.abs(F.col("rate") - whole) <= WHOLE), whole).otherwise(F.floor(F.col("rate") + part))
-    mixed = mix(docs, labelled, targets, upper_limits).withColumn("copies", copies.cast("int"))
+    # Whole rows travel as one column, whatever the names of their own.
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    mixed = mix(packed, labelled, targets, upper_limits).withColumn("copies", copies.cast("int"))
     # No copies, no row: a filter would be pushed below the rates and work them out again.
-    return mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
+    return mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:

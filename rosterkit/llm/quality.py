@@ -3,12 +3,13 @@
 A text becomes a latent-semantic vector: relative counts of its byte trigrams (hashed),
 weighted by rarity and projected on the main directions of the labelled sample.  Every
 document is compared with every labelled vector in blocks of matrix products, and its
-nearest labels vote, each weighted by its cosine similarity.
+nearest labels vote, each weighted by its cosine similarity.  Of voters that are equally
+similar, any may be the last that counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from rosterkit.llm.tables import documents, fold, utf8
+from rosterkit.llm.tables import documents, fold, save, utf8
 
 # Labelled documents that are broadcast as voters, the first in hash order of their keys.
 VOTERS = 4000
 FEATURES = 4096
 DIMENSIONS = 32
+# Steps towards the main directions, and tasks that share the labelled sample.
+ITERATIONS = 6
+SLICES = 8
 NEIGHBOURS = 15
 # Similarities are raised to this power, so that near ties in distance weigh much alike
 # and far neighbours count little.
@@ -51,20 +55,6 @@ class Voters:
     vectors: np.ndarray
     labels: np.ndarray
 
-    @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray) -> Voters:
-        rarity = np.log((1 + len(features)) / (1 + (features > 0).sum(axis=0))) + 1
-        rows = _unit(features * rarity.astype(np.float32))
-        # Main directions by subspace iteration: a few products with a thin matrix.
-        size = min(DIMENSIONS + 8, *rows.shape)
-        basis = np.random.default_rng(0).standard_normal((FEATURES, size)).astype(np.float32)
-        for _ in range(8):
-            basis, _ = np.linalg.qr(rows.T @ (rows @ basis))
-        _, _, turn = np.linalg.svd(rows @ basis, full_matrices=False)
-        directions = (basis @ turn.T)[:, :DIMENSIONS]
-        projection = (rarity[:, None] * directions).astype(np.float32)
-        return cls(projection, _unit(features @ projection), labels.astype(np.float32))
-
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Share of similarity that the nearest voters give to label 1."""
         prior = float(self.labels.mean())
@@ -77,6 +67,45 @@ class Voters:
         return np.where(total > 1e-9, np.minimum(votes / np.maximum(total, 1e-9), 1), prior)
 
 
+def _in_tasks(sample: DataFrame, work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum over the sample of ``work``, which turns features of several rows into one array."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            for i in range(0, batch.num_rows, BLOCK):
+                total = total + work(_rows(batch.column("features").slice(i, BLOCK)))
+        if not np.isscalar(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float64).tobytes()])], ["total"])
+
+    return sum(np.frombuffer(r["total"]) for r in sample.select("features").mapInArrow(run, "total binary").toLocalIterator())
+
+
+def _rows(features: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(features.to_pylist()), np.float32).reshape(-1, FEATURES)
+
+
+def _main_directions(sample: DataFrame, rarity: np.ndarray, size: int) -> np.ndarray:
+    """The main directions of the weighted sample, by subspace iteration.
+
+    Each step multiplies a thin matrix by the sample and its transpose.  The products are summed in
+    tasks, so that only thin matrices reach the driver.
+    """
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((FEATURES, size)))[0]
+    for _ in range(ITERATIONS):
+        thin = basis.astype(np.float32)
+
+        def product(features: np.ndarray, thin=thin) -> np.ndarray:
+            rows = _unit(features * rarity)
+            return rows.T @ (rows @ thin)
+
+        moved = _in_tasks(sample, product).reshape(FEATURES, size)
+        _, turn = np.linalg.eigh(basis.T @ moved)
+        directions = (basis @ turn[:, ::-1])[:, :DIMENSIONS]
+        basis = np.linalg.qr(moved)[0]
+    return directions
+
+
 def fit_voters(docs: DataFrame, labels: DataFrame, voters: int = VOTERS) -> Voters | None:
     """Voters from at most ``voters`` labelled rows of ``docs``; None when there are none."""
     chosen = (
@@ -95,16 +124,37 @@ def fit_voters(docs: DataFrame, labels: DataFrame, voters: int = VOTERS) -> Vote
 
     # The chosen labels are bounded by `voters`, so they may be sent to every task.  Where a
     # key names several documents, one of them votes.
-    sample = (
+    sample = save(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         .mapInArrow(features, "doc_id long, features binary, quality int")
         .groupBy("doc_id").agg(F.max("features").alias("features"), F.max("quality").alias("quality"))
-        .orderBy("doc_id").toArrow()
+        .repartition(SLICES, "doc_id").sortWithinPartitions("doc_id"), "voters",
     )
-    if not len(sample):
+    n = sample.count()
+    if not n:
         return None
-    rows = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
-    return Voters.fit(rows, sample["quality"].to_numpy())
+    present = _in_tasks(sample, lambda rows: (rows > 0).sum(axis=0))
+    rarity = (np.log((1 + n) / (1 + present)) + 1).astype(np.float32)
+    directions = _main_directions(sample, rarity, min(DIMENSIONS + 8, n))
+    projection = (rarity[:, None] * directions).astype(np.float32)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(i, BLOCK)
+                vectors = _unit(_rows(part.column("features")) @ projection)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([v.tobytes() for v in vectors], pa.binary()), part.column("quality")],
+                    ["doc_id", "vector", "quality"],
+                )
+
+    found = sample.mapInArrow(project, "doc_id long, vector binary, quality int").orderBy("doc_id").collect()
+    vectors = np.frombuffer(b"".join(r["vector"] for r in found), np.float32).reshape(n, -1)
+    return Voters(projection, vectors, np.array([r["quality"] for r in found], np.float32))
+
+
+def _score(part: pa.RecordBatch, voters: Voters) -> np.ndarray:
+    return voters.scores(np.stack([trigram_features(t) for t in utf8(part.column("text"))]))
 
 
 def score_quality(docs: DataFrame, voters: Voters | None) -> DataFrame:
@@ -123,14 +173,28 @@ def score_quality(docs: DataFrame, voters: Voters | None) -> DataFrame:
         for batch in batches:
             for i in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(i, BLOCK)
-                rows = np.stack([trigram_features(t) for t in utf8(part.column("text"))])
-                scores = pa.array(shared.value.scores(rows), pa.float64())
+                scores = pa.array(_score(part, shared.value), pa.float64())
                 yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, "score"])
 
     schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
     return docs.mapInArrow(score, schema)
 
 
+def drop_rejected(docs: DataFrame, voters: Voters | None, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` gives ``least`` or more, with all their columns unchanged."""
+    if voters is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(voters)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(i, BLOCK)
+                yield part.filter(pa.array(_score(part, shared.value) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a third of the keys is held out from learning."""
     docs = documents(spark, data_dir)
