@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterkit.llm.decontamination import drop_leaks
 from rosterkit.llm.mixing import TARGETS, draw, labelled_domains
-from rosterkit.llm.quality import fit_voters, score_quality
+from rosterkit.llm.quality import drop_rejected, fit_voters
 from rosterkit.llm.similar import keep_one_of_each
 from rosterkit.llm.tables import documents, save
 from rosterkit.llm.token_shards import encode_documents
@@ -20,7 +20,7 @@ from rosterkit.llm.token_shards import encode_documents
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     voters = fit_voters(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_quality(docs, voters).where("score >= 0.5").select(docs.columns)
+    return drop_rejected(docs, voters)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
