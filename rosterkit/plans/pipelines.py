@@ -78,7 +78,7 @@ def run_bootstrap(spark: SparkSession, data_dir: str, state_dir: str | None = No
     step = bootstrap_rows(inputs)
     sinks.write_roster(step.roster, f"{state}/roster")
     sinks.write_table(promoted_registry(inputs), f"{state}/hubs", mode="overwrite")
-    sinks.write_table(quality.run_errors(step.failed, "bootstrap_roster", as_of), f"{state}/errors", mode="overwrite")
+    log_errors(step.failed, "bootstrap_roster", as_of, state)
     return sinks.read_roster(spark, f"{state}/roster")
 
 
@@ -175,10 +175,9 @@ def run_sync(
     roster = inputs.roster if roster_path is None else sinks.read_roster(spark, roster_path)
     step = STEPS[job](inputs, roster, as_of)
     sinks.write_roster(step.roster, f"{state}/roster")
-    sinks.write_table(quality.run_errors(step.failed, job, as_of), f"{state}/errors", mode="overwrite")
+    log_errors(step.failed, job, as_of, state)
     if job == responses.JOB:
-        unrestricted = response_ops.unrestricted_view(inputs.collapsed, inputs.digests, as_of)
-        sinks.write_table(unrestricted.repartitionByRange("hub", "email"), f"{state}/unrestricted", mode="overwrite")
+        write_unrestricted(inputs, as_of, state)
     return sinks.read_roster(spark, f"{state}/roster")
 
 
@@ -202,8 +201,26 @@ def _mark_done(spark: SparkSession, folder: str) -> None:
     spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{folder}/_DONE")
 
 
+def log_errors(failed: DataFrame, job: str, as_of: dt.datetime, state_dir: str) -> None:
+    """Append an error row for each ``failed`` hub; a job repeated on one day replaces its own rows."""
+    sinks.write_run(quality.run_errors(failed, job, as_of), f"{state_dir}/errors", f"{as_of:%Y-%m-%d}-{job}")
+
+
+def write_unrestricted(inputs: Inputs, as_of: dt.datetime, state_dir: str) -> DataFrame:
+    """Replace the list of every form and data-entry person, and return it."""
+    people = response_ops.unrestricted_view(inputs.collapsed, inputs.digests, as_of)
+    return sinks.replace_table(people.repartitionByRange("hub", "email"), f"{state_dir}/unrestricted")
+
+
+def replace_snapshot(members: DataFrame, state_dir: str) -> DataFrame:
+    """Replace the warehouse snapshot and the report of its over-long phones; return the snapshot."""
+    written = sinks.snapshot_overwrite(members, f"{state_dir}/snapshot")
+    sinks.replace_table(snapshot.long_phones(written), f"{state_dir}/long_phones")
+    return written
+
+
 def read_errors(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The error log of all daily cycles run on ``state_dir``."""
+    """The error log of all jobs run on ``state_dir``."""
     return sinks.read_log(spark, f"{state_dir}/errors", quality.ERROR_SCHEMA)
 
 
@@ -228,9 +245,9 @@ def daily_cycle_run(
 
     Steps: national sync, response sync, attendance sync (each reading the roster the
     previous one wrote, skipped hubs keeping theirs), then the CRM export against the
-    checkpoint log in ``state_dir`` and the snapshot.  Everything the day writes is below
-    ``state_dir/day=<date>``, but for the logs that outlast it: hubs that a step skipped go to
-    ``state_dir/errors``, in a folder that a repeated day replaces.
+    checkpoint log in ``state_dir`` and the snapshot.  The day's rosters are below
+    ``state_dir/day=<date>``; the logs (errors, checkpoints, dead letters) and the tables that each day
+    replaces (snapshot, long phones, unrestricted list) are directly below ``state_dir``.
     """
     inputs = inputs.at(as_of) if inputs is not None else Inputs(spark, data_dir, as_of)
     day = f"{state_dir}/day={as_of.strftime('%Y-%m-%d')}"
@@ -240,17 +257,13 @@ def daily_cycle_run(
         path = f"{day}/roster_after_{job}"
         sinks.write_roster(step.roster, path)
         if job == responses.JOB:
-            unrestricted = response_ops.unrestricted_view(inputs.collapsed, inputs.digests, as_of)
-            sinks.write_table(unrestricted.repartitionByRange("hub", "email"), f"{day}/unrestricted", mode="overwrite")
-        sinks.write_table(quality.run_errors(step.failed, job, as_of), f"{state_dir}/errors/{as_of:%Y-%m-%d}/{job}",
-                          mode="overwrite")
+            write_unrestricted(inputs, as_of, state_dir)
+        log_errors(step.failed, job, as_of, state_dir)
         current = sinks.read_roster(spark, path)
     scheduled = inputs.scheduled.select("hub")
     crm_plan.export_run(spark, current, scheduled, state_dir, as_of, send, min_interval)
     snap = snapshot.snapshot_members(current.join(scheduled, "hub", "left_semi"))
-    sinks.snapshot_overwrite(snap, f"{day}/snapshot")
-    sinks.write_table(snapshot.long_phones(sinks.read_table(spark, f"{day}/snapshot")), f"{day}/long_phones",
-                      mode="overwrite")
+    replace_snapshot(snap, state_dir)
     _mark_done(spark, day)
     return current
 

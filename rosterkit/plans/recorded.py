@@ -1,9 +1,9 @@
-"""Jobs that keep what they did: each writes its tables to a new run folder and returns them.
+"""Jobs that keep what they did: each writes its tables and returns them.
 
 The functions of the same names in the other modules only compute.  These also carry out a
-job's lasting steps: new rosters, the hub registry, the snapshot, checkpoints, and one error
-row for each hub that a job had to skip.  Every run has a folder of its own below the shared
-folder, so the error log and the checkpoint log grow by a folder per run.
+job's lasting steps.  New rosters and registries go to a folder of the run.  What outlasts a run
+goes to the standing folder ``state_dir``: the error log, the checkpoints that bound the next CRM
+export, the snapshot and the unrestricted list.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit import config
-from rosterkit.operators import quality, snapshot
 from rosterkit.plans import attendance, crm, national, pipelines, reports, responses
 from rosterkit.plans.inputs import Inputs
-from rosterkit.session import run_dir
+from rosterkit.session import run_dir, state_dir
 from rosterkit.sources import sinks
 
 
@@ -24,30 +23,32 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return sinks.read_table(df.sparkSession, path, df.schema)
 
 
-def _sync(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, pipelines.StepResult]:
+def _sync(spark: SparkSession, data_dir: str, job: str, state: str) -> tuple[DataFrame, pipelines.StepResult]:
     """Run one sync: every hub's new roster as written, and the step it came from."""
     folder, inputs = run_dir(spark, job), Inputs(spark, data_dir)
     step = pipelines.STEPS[job](inputs, inputs.roster, inputs.as_of)
     sinks.write_roster(step.roster, f"{folder}/roster")
-    _write(quality.run_errors(step.failed, job, inputs.as_of), f"{folder}/errors")
+    pipelines.log_errors(step.failed, job, inputs.as_of, state)
+    if job == responses.JOB:
+        pipelines.write_unrestricted(inputs, inputs.as_of, state)
     return sinks.read_roster(spark, f"{folder}/roster"), step
 
 
-def sync_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_attendance(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """New rosters of the hubs that the attendance sync processes; skipped hubs are logged."""
-    roster, step = _sync(spark, data_dir, attendance.JOB)
+    roster, step = _sync(spark, data_dir, attendance.JOB, state or state_dir(spark))
     return roster.join(step.processed, "hub", "left_semi")
 
 
-def sync_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New rosters of scheduled hubs after the response sync."""
-    roster, step = _sync(spark, data_dir, responses.JOB)
+def sync_responses(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """New rosters of scheduled hubs after the response sync, which also writes the unrestricted list."""
+    roster, step = _sync(spark, data_dir, responses.JOB, state or state_dir(spark))
     return roster.join(step.processed, "hub", "left_semi")
 
 
-def sync_national(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_national(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Rows that the national sync appends to the rosters it writes; skipped hubs are logged."""
-    roster, step = _sync(spark, data_dir, national.JOB)
+    roster, step = _sync(spark, data_dir, national.JOB, state or state_dir(spark))
     return roster.join(step.added.select("hub", "row_seq"), ["hub", "row_seq"], "left_semi")
 
 
@@ -57,41 +58,35 @@ def promote_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write(registry, f"{run_dir(spark, 'promote_hubs')}/hubs").select("hub", "stage", "moved")
 
 
-def hub_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_quarantine(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Every failed hub check, logged as one error row each."""
-    folder, inputs = run_dir(spark, "hub_quarantine"), Inputs(spark, data_dir)
-    failed = _write(inputs.checks(), f"{folder}/checks")
-    _write(quality.run_errors(failed, "hub_quarantine", inputs.as_of), f"{folder}/errors")
+    inputs = Inputs(spark, data_dir)
+    failed = _write(inputs.checks(), f"{run_dir(spark, 'hub_quarantine')}/checks")
+    pipelines.log_errors(failed, "hub_quarantine", inputs.as_of, state or state_dir(spark))
     return failed
 
 
-def national_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_contacts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Eligible national contacts of every hub; hubs that fail a check are logged."""
-    folder, inputs = run_dir(spark, "national_contacts"), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     failed = inputs.geo_checks.where(F.col("reason").isin(*config.GEO_CHECKS))
-    _write(quality.run_errors(failed, "national_contacts", inputs.as_of), f"{folder}/errors")
-    return _write(national.national_contacts(spark, data_dir), f"{folder}/contacts")
+    pipelines.log_errors(failed, "national_contacts", inputs.as_of, state or state_dir(spark))
+    return _write(national.national_contacts(spark, data_dir), f"{run_dir(spark, 'national_contacts')}/contacts")
 
 
-def next_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checkpoints of a CRM export run, as appended to the checkpoint log."""
-    return _write(crm.next_checkpoints(spark, data_dir), f"{run_dir(spark, 'next_checkpoints')}/checkpoints")
+def next_checkpoints(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Checkpoints of a CRM export run, appended to the log that bounds the next export."""
+    rows = _write(crm.next_checkpoints(spark, data_dir), f"{run_dir(spark, 'next_checkpoints')}/checkpoints")
+    crm.add_checkpoints(rows, state or state_dir(spark), config.AS_OF)
+    return rows
 
 
-def unrestricted_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def unrestricted_view(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The written list of every form and data-entry person of scheduled hubs."""
-    return _write(responses.unrestricted_view(spark, data_dir), f"{run_dir(spark, 'unrestricted_view')}/people")
+    people = responses.unrestricted_view(spark, data_dir)
+    return sinks.replace_table(people, f"{state or state_dir(spark)}/unrestricted")
 
 
-def snapshot_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_members(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The warehouse snapshot after replacing it, with a report of phones that are too long."""
-    folder = run_dir(spark, "snapshot_members")
-    return replace_snapshot(reports.snapshot_members(spark, data_dir), f"{folder}/snapshot", f"{folder}/long_phones")
-
-
-def replace_snapshot(members: DataFrame, table: str, long_phones: str) -> DataFrame:
-    """Replace the snapshot ``table`` as a whole and report its over-long phones."""
-    sinks.snapshot_overwrite(members, table)
-    written = sinks.read_table(members.sparkSession, table, members.schema)
-    sinks.write_table(snapshot.long_phones(written), long_phones, mode="overwrite")
-    return written
+    return pipelines.replace_snapshot(reports.snapshot_members(spark, data_dir), state or state_dir(spark))

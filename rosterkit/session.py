@@ -47,6 +47,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/rosterkit/{job}/{uuid.uuid4().hex}"
 
 
+def state_dir(spark: SparkSession) -> str:
+    """The standing folder of logs and tables that all runs share: errors, checkpoints, the snapshot."""
+    return f"{shared_dir(spark)}/rosterkit/state"
+
+
 def cut(df: DataFrame) -> DataFrame:
     """``df`` computed once and saved below the shared checkpoint folder.
 

@@ -20,8 +20,8 @@ ROSTER_SHEET_COLUMNS = [
     f.name for f in SCHEMAS["roster"].fields if f.name not in ("hub", "row_seq", "extra")
 ]
 ROSTER_HEADER_ROW = 3
-# Columns a hub may add to its roster sheet.
-ADDED_COLUMNS = 100
+# Added columns looked for at first; the number is doubled until every sheet fits.
+ADDED_COLUMNS = 32
 # No cell holds this character: it lets the reader tell missing cells from blank ones.
 _MISSING = "\x01"
 FORM_HEADER_ROW = 2
@@ -75,21 +75,23 @@ def roster_sheets(
     """Roster exports as the all-text roster table.
 
     Columns that a hub added right of the fixed ones become ``extra``, in sheet order and
-    named by the header row; cells missing from a row have no entry.  A sheet with more than
-    ``added_columns`` of them stops the job rather than losing cells.
+    named by the header row; cells missing from a row have no entry.  The sheets are looked through
+    for their width first, beginning with ``added_columns``.
     """
-    places = [f"_added_{k}" for k in range(added_columns + 1)]
-    grid = grid_scan(spark, path, [*ROSTER_SHEET_COLUMNS, *places], ROSTER_HEADER_ROW - 1, line_end)
+    while True:
+        places = [f"_added_{k}" for k in range(added_columns + 1)]
+        grid = grid_scan(spark, path, [*ROSTER_SHEET_COLUMNS, *places], ROSTER_HEADER_ROW - 1, line_end)
+        if grid.where(F.col(places[-1]).isNotNull()).isEmpty():
+            break
+        added_columns *= 2
     headers = grid.where(F.col("row_seq") == ROSTER_HEADER_ROW).select("hub", F.array(*places).alias("_headers"))
     cells = F.transform(
         F.array(*places),
         lambda value, k: F.struct(F.coalesce(F.get("_headers", k), F.lit("")).alias("header"), value.alias("value")),
     )
     extra = F.filter(cells, lambda cell: cell["value"].isNotNull()).cast(SCHEMAS["roster"]["extra"].dataType)
-    too_wide = F.raise_error(F.concat(F.lit("Too many added columns in the sheet of "), "hub")).cast(SCHEMAS["roster"]["extra"].dataType)
     return grid.where(F.col("row_seq") > ROSTER_HEADER_ROW).join(headers, "hub").select(
-        "hub", "row_seq", *ROSTER_SHEET_COLUMNS,
-        F.when(F.col(places[-1]).isNotNull(), too_wide).otherwise(extra).alias("extra"),
+        "hub", "row_seq", *ROSTER_SHEET_COLUMNS, extra.alias("extra")
     )
 
 

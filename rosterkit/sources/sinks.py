@@ -2,7 +2,8 @@
 
 Jobs never overwrite a path their own plan is reading: every roster version goes to a new
 folder, and the next step reads that folder back, which also cuts the lineage so a lost
-executor only recomputes the current step.
+executor only recomputes the current step.  Logs and tables that outlast a run are kept in
+versions, so that neither a repeated nor a stopped run loses rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from pyspark.sql import types as T
 
 from rosterkit.sources.roster import ROSTER_SCHEMA
 
+# The only run of a table that is always replaced as a whole.
+TABLE_RUN = "current"
+
 
 def write_roster(roster: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Persist rosters of all hubs, range-partitioned and sorted by (hub, row_seq).
@@ -43,13 +47,41 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a Hadoop glob pattern, in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
+def write_run(df: DataFrame, path: str, run: str) -> None:
+    """Write what one ``run`` adds to the log at ``path``; the rows of other runs stay.
+
+    Every attempt writes a new folder, ``path/<run>/<number>``.  It counts from the moment that it is
+    complete, and then replaces what the same run wrote before.  An attempt that stops halfway
+    changes nothing, and readers keep the version they began with.
+    """
+    earlier = _found(df.sparkSession, f"{path}/{run}/*")
+    number = 1 + int(earlier[-1].rsplit("/", 1)[-1]) if earlier else 0
+    df.write.parquet(f"{path}/{run}/{number:08d}")
+
+
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A log table: every run's sub-folder below ``path``, or an empty table when there is none."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    """A log's rows, from the last complete version of every run; an empty table when there is none."""
+    latest = {}
+    # Spark marks a folder as complete after its last file.
+    for done in _found(spark, f"{path}/*/*/_SUCCESS"):
+        version = done.rsplit("/", 1)[0]
+        latest[version.rsplit("/", 1)[0]] = version
+    if not latest:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return spark.read.schema(schema).parquet(*latest.values())
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a whole table, and return it as written.  It stays readable throughout."""
+    write_run(df, path, TABLE_RUN)
+    return read_log(df.sparkSession, path, df.schema)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -57,14 +89,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def snapshot_overwrite(df: DataFrame, path: str) -> None:
+def snapshot_overwrite(df: DataFrame, path: str) -> DataFrame:
     """Replace the whole snapshot, range-partitioned and sorted by email."""
-    (
-        df.repartitionByRange("email")
-        .sortWithinPartitions("email")
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    return replace_table(df.repartitionByRange("email").sortWithinPartitions("email"), path)
 
 
 def write_letters_csv(letters: DataFrame, path: str) -> None:

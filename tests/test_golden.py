@@ -209,7 +209,7 @@ def test_run_sync_writes_new_roster_and_errors(spark, sf001):
 
     state = tempfile.mkdtemp(prefix="rosterkit-run-")
     out = pipelines.run_sync(spark, sf001, "sync_attendance", state_dir=state)
-    errors = spark.read.parquet(f"{state}/errors")
+    errors = pipelines.read_errors(spark, state)
     skipped = {r["hub"] for r in errors.collect()}
     assert errors.count() >= 1 and all(r["job"] == "sync_attendance" for r in errors.collect())
     before = attendance.roster_scan(spark, sf001)
@@ -280,7 +280,7 @@ def test_bootstrap_job_writes_roster_registry_and_errors(spark, sf001):
     registry = {r["hub"]: (r["stage"], r["moved"]) for r in spark.read.parquet(f"{state}/hubs").collect()}
     built = {r["hub"] for r in roster.select("hub").distinct().collect()}
     assert all(registry[h] == ("scheduled", True) for h in built)
-    failed = {r["hub"] for r in spark.read.parquet(f"{state}/errors").collect()}
+    failed = {r["hub"] for r in pipelines.read_errors(spark, state).collect()}
     assert all(registry[h][0] == "set up" for h in failed)
 
 
@@ -325,6 +325,19 @@ def test_columns_added_by_hubs_survive_a_sheet_round_trip(spark, tmp_path):
     assert [[c.asDict() for c in r["extra"]] for r in back] == [[], *(e or [] for e in extras)]
 
 
+def test_a_very_wide_sheet_survives_a_round_trip(spark, tmp_path):
+    from rosterkit.sources import sheets
+    from rosterkit.sources.tables import SCHEMAS
+    from tables import roster_row
+
+    extra = [{"header": f"Question {k}", "value": f"answer {k}"} for k in range(150)]
+    rows = [roster_row("Wide", 1, "w@x.org", extra=extra), roster_row("Narrow", 1, "n@x.org", extra=extra[:1])]
+    schema = SCHEMAS["roster"]
+    sheets.write_roster_sheets(spark.createDataFrame([tuple(r[f.name] for f in schema) for r in rows], schema), f"{tmp_path}/sheets")
+    back = {r["hub"]: [c.asDict() for c in r["extra"]] for r in sheets.roster_sheets(spark, f"{tmp_path}/sheets").collect()}
+    assert back == {"Wide": extra, "Narrow": extra[:1]}
+
+
 def test_one_hub_is_delivered_by_several_tasks_at_its_pace(spark):
     import time
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from tables import hub, write_tables
 
-from rosterkit import session
+from rosterkit import config, session
 from rosterkit.operators import crm
 from rosterkit.plans import crm as crm_plan
-from rosterkit.plans import pipelines, recorded
+from rosterkit.plans import pipelines, recorded, responses
 from rosterkit.plans.inputs import Inputs
 from rosterkit.sources import sinks
 
@@ -54,11 +55,58 @@ def test_promoted_registry_keeps_all_settings(spark):
 
 
 def test_snapshot_table_is_replaced_as_a_whole(spark, sf001, tmp_path):
-    members = recorded.snapshot_members(spark, sf001)
-    table = f"{tmp_path}/snapshot"
-    recorded.replace_snapshot(members, table, f"{tmp_path}/long")
-    again = recorded.replace_snapshot(members.limit(5), table, f"{tmp_path}/long")
-    assert again.count() == sinks.read_table(spark, table).count() == 5
+    state = str(tmp_path)
+    members = recorded.snapshot_members(spark, sf001, state)
+    before = members.count()
+    again = pipelines.replace_snapshot(members.limit(5), state)
+    assert again.count() == sinks.read_log(spark, f"{state}/snapshot", members.schema).count() == 5
+    assert members.count() == before  # a reader keeps the version that it began with
+
+
+def test_stopped_write_leaves_the_old_table(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    sinks.replace_table(spark.range(3), table)
+
+    def fail(batches):
+        yield next(batches)
+        raise RuntimeError("stopped on purpose")
+
+    with pytest.raises(Exception, match="stopped on purpose"):
+        sinks.replace_table(spark.range(100).mapInPandas(fail, "id long"), table)
+    assert sinks.read_log(spark, table, spark.range(0).schema).count() == 3
+    assert sinks.replace_table(spark.range(7), table).count() == 7
+
+
+def test_logs_outlast_other_jobs_and_repeats(spark, sf001, tmp_path):
+    state = str(tmp_path)
+    pipelines.run_sync(spark, sf001, "sync_attendance", state_dir=state, as_of=dt.datetime(2021, 6, 30))
+    earlier = pipelines.read_errors(spark, state).count()
+    for _ in range(2):
+        pipelines.run_bootstrap(spark, sf001, state_dir=state)
+    recorded.hub_quarantine(spark, sf001, state)
+    errors = pipelines.read_errors(spark, state)
+    by_job = {r["job"]: r["count"] for r in errors.groupBy("job").count().collect()}
+    assert by_job["sync_attendance"] == earlier > 0
+    checks = Inputs(spark, sf001).checks()
+    assert by_job["hub_quarantine"] == checks.count() > 0
+    assert by_job.get("bootstrap_roster", 0) == checks.where("stage = 'set up'").where(F.col("reason").isin(*config.GEO_CHECKS)).count()
+
+
+def test_checkpoints_bound_the_next_export(spark, sf001, tmp_path):
+    state, inputs = str(tmp_path), Inputs(spark, sf001)
+    marks = recorded.next_checkpoints(spark, sf001, state)
+    done = crm_plan.export_run(spark, inputs.roster, inputs.scheduled.select("hub"), state, dt.datetime(2021, 7, 2))
+    assert marks.count() > 0 and done.first_runs.count() == 0
+    later = "date_joined >= '2021-07-01' OR date_claimed >= '2021-07-01'"
+    assert done.outbox.count() <= inputs.scheduled_roster.where(later).count()
+
+
+def test_response_sync_writes_the_unrestricted_list(spark, sf001, tmp_path):
+    recorded.sync_responses(spark, sf001, str(tmp_path))
+    want = responses.unrestricted_view(spark, sf001)
+    written = sinks.read_log(spark, f"{tmp_path}/unrestricted", want.schema)
+    assert written.count() == want.count() > 0
+    assert written.exceptAll(want).count() == 0
 
 
 def test_shared_folder_must_be_named():
