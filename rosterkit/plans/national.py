@@ -170,11 +170,26 @@ def new_national_rows(inputs: Inputs, roster: DataFrame, as_of: dt.datetime,
     failed = quality.failed_hubs(inputs.cfg, inputs.geo_checks, config.GEO_CHECKS, config.STAGE_SCHEDULED)
     hubs = cfg.select("hub")
     scoped = roster.join(hubs, "hub", "left_semi")
+    contacts = changed_contacts(inputs, hubs, scoped, as_of, addresses)
+    return hubs, scoped, members.new_feed_rows(contacts, scoped), failed
+
+
+def changed_contacts(inputs: Inputs, hubs: DataFrame, roster: DataFrame, as_of: dt.datetime,
+                     addresses: DataFrame | None = None) -> DataFrame:
+    """Eligible contacts of ``hubs`` whose address changed since the hub's last national row on ``roster``."""
     source = inputs.addresses if addresses is None else addresses
     territory = inputs.zip_radius.join(hubs, "hub", "left_semi")
-    changed = national.addresses_since(source, territory, national.national_watermark(scoped))
-    contacts = national.national_contacts(changed, inputs.merged_contacts, inputs.persons, as_of)
-    return hubs, scoped, members.new_feed_rows(contacts, scoped), failed
+    changed = national.addresses_since(source, territory, national.national_watermark(roster))
+    return national.national_contacts(changed, inputs.merged_contacts, inputs.persons, as_of)
+
+
+def numbered_rows(roster: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``fresh`` contacts as roster rows that follow each hub's last row on ``roster``."""
+    return conform_roster(
+        append_rows(roster, fresh, ["date_joined", "email"]),
+        status=F.lit(config.STATUS_HOT),
+        source=F.lit(config.SOURCE_NATIONAL),
+    )
 
 
 def sync_national_step(inputs: Inputs, roster: DataFrame, as_of: dt.datetime,
@@ -187,11 +202,7 @@ def sync_national_step(inputs: Inputs, roster: DataFrame, as_of: dt.datetime,
     (a stream's micro-batch, for instance).
     """
     hubs, scoped, fresh, failed = new_national_rows(inputs, roster, as_of, addresses)
-    added = conform_roster(
-        append_rows(scoped, fresh, ["date_joined", "email"]),
-        status=F.lit(config.STATUS_HOT),
-        source=F.lit(config.SOURCE_NATIONAL),
-    )
+    added = numbered_rows(scoped, fresh)
     return StepResult(roster.select(*ROSTER_COLUMNS).unionByName(added), hubs, added, failed)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit import config
-from rosterkit.operators import attendance, crm, responses
+from rosterkit.operators import attendance, crm, members, responses
 from rosterkit.plans import inputs as inputs_sql
 from rosterkit.plans import national as national_plan
 from rosterkit.plans import responses as response_plan
@@ -31,8 +31,9 @@ from rosterkit.plans.inputs import Inputs
 from rosterkit.functions import scalars as fx
 from rosterkit.session import cut, prepare, run_dir
 from rosterkit.sources import sinks
-from rosterkit.sources.roster import ROSTER_COLUMNS, roster_scan
+from rosterkit.sources.roster import roster_scan
 from rosterkit.sources.tables import SCHEMAS, table_path
+from rosterkit.streaming import roster_keys
 
 BATCH = "batch_id"
 
@@ -202,9 +203,9 @@ def stream_national_contacts(
     """The national sync over address files as they arrive.
 
     Each micro-batch runs the national sync over its own addresses against the roster as
-    earlier batches left it (the given roster plus their appended rows) and appends its
-    rows.  The appended rows are the de-duplication state: an email appended once is on the
-    roster for every later batch.
+    earlier batches left it and appends its rows.  Of that roster it reads one row per hub and the
+    emails beside its own contacts (``roster_keys``): an email appended once is known to every
+    later batch.
     """
     prepare(spark)
     state = state_dir or run_dir(spark, "stream_national_contacts")
@@ -212,14 +213,17 @@ def stream_national_contacts(
     appended = f"{state}/appended"
     # Identity and consent do not change during a run: prepared once for all micro-batches.
     inputs.share_persons()
+    keys = f"{state}/roster_keys"
+    roster_keys.start(inputs.roster, keys)
+    hubs = inputs.geo_cfg.where(F.col("stage") == config.STAGE_SCHEDULED).select("hub")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, appended)
-        roster = inputs.roster.select(*ROSTER_COLUMNS)
-        if earlier is not None:
-            roster = roster.unionByName(earlier.where(F.col(BATCH) < batch_id).select(*ROSTER_COLUMNS))
-        step = national_plan.sync_national_step(inputs, roster, as_of, addresses=batch)
-        sinks.write_table(step.added, batch_path(appended, batch_id), mode="overwrite")
+        last = cut(roster_keys.last_rows(spark, keys, batch_id))
+        contacts = cut(national_plan.changed_contacts(inputs, hubs, last, as_of, batch))
+        fresh = members.new_feed_rows(contacts, roster_keys.emails_beside(contacts, keys, batch_id))
+        folder = batch_path(appended, batch_id)
+        sinks.write_table(national_plan.numbered_rows(last, fresh), folder, mode="overwrite")
+        roster_keys.add_rows(sinks.read_roster(spark, folder), keys, batch_id)
 
     run_to_end(stream_table(spark, source_dir or data_dir, "addresses", max_files), each, f"{state}/checkpoint")
     out = read_batches(spark, appended)

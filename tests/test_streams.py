@@ -8,11 +8,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import norm
+from rosterkit import config
 from rosterkit.operators import crm
 from rosterkit.plans import attendance, national
 from rosterkit.plans import responses as response_plan
 from rosterkit.plans.inputs import Inputs
-from rosterkit.streaming import jobs
+from rosterkit.streaming import jobs, roster_keys
 
 
 def split_table(spark, sf_dir, name, parts):
@@ -75,6 +76,38 @@ def test_national_stream_one_batch_equals_sync_and_never_repeats(spark, sf001):
     assert split.join(roster, ["hub", "email"], "left_semi").count() == 0
 
 
+def test_national_stream_goes_on_after_a_restart(spark, sf001, tmp_path):
+    # Rosters without national rows have no watermark, so every address counts as new.
+    data = f"{tmp_path}/data"
+    shutil.copytree(sf001, data, ignore=shutil.ignore_patterns("documents*", "pages*", "roster.parquet"))
+    spark.read.parquet(f"{sf001}/roster.parquet").where("source <> 'National Email List'").write.parquet(f"{data}/roster.parquet")
+    staged, files = split_table(spark, data, "addresses", 3)
+    source, state = f"{tmp_path}/source", f"{tmp_path}/state"
+    for name in files:
+        move(staged, [name], source, "addresses")
+        got = jobs.stream_national_contacts(spark, data, state_dir=state, source_dir=source)
+    appended = got.select("hub", "email").collect()
+    assert len(appended) == len({*appended}) > 100
+    roster = Inputs(spark, data).roster
+    assert got.join(roster, ["hub", "email"], "left_semi").count() == 0
+    # Whoever the batch job appends from the first file is there too, and row numbers go on from the roster's.
+    first = national.sync_national_step(Inputs(spark, data), roster, config.AS_OF, spark.read.parquet(f"{staged}/all/{files[0]}")).added
+    assert first.count() > 0 and first.join(got, ["hub", "email", "date_joined"], "left_anti").count() == 0
+    numbers = spark.read.parquet(f"{state}/appended").select("hub", "row_seq").unionByName(roster.select("hub", "row_seq").distinct())
+    assert numbers.groupBy("hub", "row_seq").count().where("count > 1").count() == 0
+
+
+def test_only_the_emails_beside_new_contacts_are_read(spark, sf001, tmp_path):
+    roster, path = Inputs(spark, sf001).roster, str(tmp_path)
+    roster_keys.start(roster, path)
+    contacts = roster.where("email IS NOT NULL").select("hub", "email").orderBy("hub", "email").limit(3)
+    beside = roster_keys.emails_beside(contacts, path, 0)
+    assert contacts.join(beside, ["hub", "email"], "left_anti").count() == 0
+    files = beside.select(F.input_file_name()).distinct().count()
+    assert 1 <= files <= 3 < len(list(tmp_path.glob("emails/*/*/*.parquet")))
+    assert roster_keys.emails_beside(contacts, path, roster_keys.GIVEN).count() == 0
+
+
 def test_crm_stream_exports_every_row_once(spark, sf001):
     staged, files = split_table(spark, sf001, "roster", 3)
     source = tempfile.mkdtemp(prefix="rosterkit-src-")
