@@ -18,7 +18,7 @@ def test_stages_keep_good_documents_and_all_their_columns(spark, tmp_path):
     item = text(40)
     good |= {500: good[1], 501: good[2] + " end", 502: f"{text(30)} {item} {text(30)}"}
     # Columns named like those that the stages work with.
-    names = ["score", "n_tokens", "posterior", "rate", "copies", "row", "first", "doc"]
+    names = ["source", "score", "n_tokens", "posterior", "rate", "copies", "row", "first", "doc"]
     rows = [(k, t, *(f"{n}{k}" for n in names)) for k, t in {**good, **poor}.items()]
     rows += [(600, None, *[None] * len(names)), (601, "", *[""] * len(names))]
     schema = "doc_id long, text string, " + ", ".join(f"{n} string" for n in names)
@@ -38,6 +38,10 @@ def test_stages_keep_good_documents_and_all_their_columns(spark, tmp_path):
     assert len({*range(300)} & {*kept}) > 290 and len({*range(300, 420)} & {*kept}) < 20
     placed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in placed} == {*kept}
+    report = corpus_pipeline.source_tokens(spark, str(tmp_path)).collect()
+    assert {r["source"] for r in report if r["step"] == 0} == {r[2] for r in rows}
+    assert {r["source"] for r in report if r["step"] == len(corpus_pipeline.STAGES)} == {given[k][2] for k in kept}
+    assert all(r["documents"] == 1 and r["tokens"] >= 0 for r in report)
 
 
 def test_rare_domains_and_rates_below_one_count(spark):
