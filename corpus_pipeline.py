@@ -8,12 +8,14 @@ returns where each document lies in them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterkit.llm.decontamination import drop_leaks
 from rosterkit.llm.mixing import TARGETS, draw, labelled_domains
 from rosterkit.llm.quality import drop_rejected, fit_voters
 from rosterkit.llm.similar import keep_one_of_each
 from rosterkit.llm.tables import documents, save
+from rosterkit.llm.token_counts import document_token_counts
 from rosterkit.llm.token_shards import encode_documents
 
 
@@ -58,3 +60,19 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save(stage(spark, docs, data_dir), name.replace(" ", "_"))
     return docs
+
+
+def source_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens of each source before the first stage (step 0) and after every stage.
+
+    Shows which sources a stage thins out.  A source that a stage drops as a whole has no row for it.
+    """
+    docs = documents(spark, data_dir)
+    counts = document_token_counts(spark, data_dir).select("doc_id", "n_tokens")
+    known = save(docs.select("doc_id", "source").join(counts, "doc_id"), "source_tokens")
+    steps = known.withColumns({"step": F.lit(0), "stage": F.lit("input")})
+    for step, (name, stage) in enumerate(STAGES, 1):
+        docs = save(stage(spark, docs, data_dir), name.replace(" ", "_"))
+        kept = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+        steps = steps.unionByName(kept.withColumns({"step": F.lit(step), "stage": F.lit(name)}))
+    return steps.groupBy("step", "stage", "source").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
