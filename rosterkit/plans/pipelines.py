@@ -155,6 +155,10 @@ STEPS = {
 }
 
 
+# Jobs that only append to the rosters: their new rows are written, the others stay where they are.
+APPENDING = {national.JOB}
+
+
 def run_sync(
     spark: SparkSession,
     data_dir: str,
@@ -244,7 +248,7 @@ def daily_cycle_run(
     for an earlier day (``Inputs.at``).
 
     Steps: national sync, response sync, attendance sync (each reading the roster the
-    previous one wrote, skipped hubs keeping theirs), then the CRM export against the
+    previous one left, skipped hubs keeping theirs), then the CRM export against the
     checkpoint log in ``state_dir`` and the snapshot.  The day's rosters are below
     ``state_dir/day=<date>``; the logs (errors, checkpoints, dead letters) and the tables that each day
     replaces (snapshot, long phones, unrestricted list) are directly below ``state_dir``.
@@ -254,12 +258,13 @@ def daily_cycle_run(
     current = roster.select(*ROSTER_COLUMNS)
     for job, step_fn in STEPS.items():
         step = step_fn(inputs, current, as_of)
-        path = f"{day}/roster_after_{job}"
-        sinks.write_roster(step.roster, path)
+        path = f"{day}/{'rows_of' if job in APPENDING else 'roster_after'}_{job}"
+        sinks.write_roster(step.added if job in APPENDING else step.roster, path)
         if job == responses.JOB:
             write_unrestricted(inputs, as_of, state_dir)
         log_errors(step.failed, job, as_of, state_dir)
-        current = sinks.read_roster(spark, path)
+        written = sinks.read_roster(spark, path)
+        current = current.unionByName(written) if job in APPENDING else written
     scheduled = inputs.scheduled.select("hub")
     crm_plan.export_run(spark, current, scheduled, state_dir, as_of, send, min_interval)
     snap = snapshot.snapshot_members(current.join(scheduled, "hub", "left_semi"))

@@ -24,10 +24,10 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 
 def _sync(spark: SparkSession, data_dir: str, job: str, state: str) -> tuple[DataFrame, pipelines.StepResult]:
-    """Run one sync: every hub's new roster as written, and the step it came from."""
+    """Run one sync: the rosters or appended rows that it wrote, and the step they came from."""
     folder, inputs = run_dir(spark, job), Inputs(spark, data_dir)
     step = pipelines.STEPS[job](inputs, inputs.roster, inputs.as_of)
-    sinks.write_roster(step.roster, f"{folder}/roster")
+    sinks.write_roster(step.added if job in pipelines.APPENDING else step.roster, f"{folder}/roster")
     pipelines.log_errors(step.failed, job, inputs.as_of, state)
     if job == responses.JOB:
         pipelines.write_unrestricted(inputs, inputs.as_of, state)
@@ -47,9 +47,8 @@ def sync_responses(spark: SparkSession, data_dir: str, state: str | None = None)
 
 
 def sync_national(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """Rows that the national sync appends to the rosters it writes; skipped hubs are logged."""
-    roster, step = _sync(spark, data_dir, national.JOB, state or state_dir(spark))
-    return roster.join(step.added.select("hub", "row_seq"), ["hub", "row_seq"], "left_semi")
+    """Rows that the national sync appends to the rosters, as written; skipped hubs are logged."""
+    return _sync(spark, data_dir, national.JOB, state or state_dir(spark))[0]
 
 
 def promote_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
