@@ -52,12 +52,16 @@ class Inputs:
     def share(self) -> "Inputs":
         """Save the run-time-free tables several runs will read, and return self."""
         self.share_persons()
-        self.__dict__["collapsed"] = cut(self.collapsed)
-        self.__dict__["digests"] = cut(self.digests)
+        self.share_digests()
         for name in ("geo_checks", "zip_radius", "rollup_core"):
             getattr(self, name)
         return self
 
+    def share_digests(self) -> None:
+        """Save the collapsed responses and their digests for several uses."""
+        self.__dict__["collapsed"] = cut(self.collapsed)
+        self.__dict__["digests"] = cut(self.digests)
+
     def share_persons(self) -> None:
         """Save the consenting national contacts for several uses."""
         self.__dict__["persons"] = cut(self.persons)

@@ -26,6 +26,8 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 def _sync(spark: SparkSession, data_dir: str, job: str, state: str) -> tuple[DataFrame, pipelines.StepResult]:
     """Run one sync: the rosters or appended rows that it wrote, and the step they came from."""
     folder, inputs = run_dir(spark, job), Inputs(spark, data_dir)
+    if job == responses.JOB:
+        inputs.share_digests()  # for the rosters and for the unrestricted list
     step = pipelines.STEPS[job](inputs, inputs.roster, inputs.as_of)
     sinks.write_roster(step.added if job in pipelines.APPENDING else step.roster, f"{folder}/roster")
     pipelines.log_errors(step.failed, job, inputs.as_of, state)
