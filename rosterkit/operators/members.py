@@ -63,7 +63,7 @@ def status_expr(
     recency: Column,
     event_threshold: Column,
     inactivity_threshold: Column,
-    as_of: dt.datetime,
+    as_of: dt.datetime | Column,
     hot_days: int = config.HOT_DAYS,
     new_days: int = config.NEW_DAYS,
 ) -> Column:
@@ -73,7 +73,7 @@ def status_expr(
     times count as hot.  Membership needs strictly more sign-ups than the threshold.  A
     member with unknown recency, or an unknown join time, is 'error'.
     """
-    now = fx.ts_literal(as_of)
+    now = as_of if isinstance(as_of, Column) else fx.ts_literal(as_of)
     hot_since = now - F.make_dt_interval(F.lit(hot_days))
     new_since = now - F.make_dt_interval(F.lit(new_days))
     member = signups > event_threshold

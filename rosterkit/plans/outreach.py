@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterkit import config
 from rosterkit.functions import scalars as fx
-from rosterkit.operators import geo, national
+from rosterkit.operators import geo, national, sites
 from rosterkit.plans import inputs as inputs_sql
 from rosterkit.plans.inputs import Inputs
 from rosterkit.plans.national import SUBSCRIBED_EMAIL_SQL
@@ -87,6 +87,12 @@ def unserved_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plan_hub_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next hubs to found, one after another, each where it reaches the most people without a hub."""
+    centroids = Inputs(spark, data_dir).zip_centroids
+    return sites.plan_sites(unserved_areas(spark, data_dir).select("zip", "people"), centroids)
+
+
 # Reference SQL (DuckDB) over the input tables registered as views by name.
 ATTENDANCE_COHORTS_SQL = f"""
 WITH a AS (

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterkit.operators.corrections import correct_letters
+from rosterkit.operators.crm import DEAD_LETTER_SCHEMA
 from rosterkit.plans.inputs import Inputs
-from rosterkit.session import cut
+from rosterkit.session import cut, run_dir
+from rosterkit.sources import sinks
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,24 +50,45 @@ def first_letters(letters: DataFrame, deliveries: DataFrame) -> DataFrame:
     return paths.join(ends, "back").select("letter_id", "origin")
 
 
-def crm_failure_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each failed delivery followed through its retries and repeat failures, one row per case."""
-    inputs = Inputs(spark, data_dir)
+def _cases(inputs: Inputs) -> DataFrame:
+    """Failure cases as ``crm_failure_cases`` reports them, each with the id of its ``last_letter``."""
     origins = cut(first_letters(inputs.dead_letters, inputs.retry_deliveries))
+    latest = F.struct("date", "letter_id")
     letters = inputs.dead_letters.join(origins, "letter_id").groupBy("origin").agg(
         F.min("letter_id").alias("case_id"), F.min_by("hub", "letter_id").alias("hub"),
         F.count("*").alias("letters"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.max_by("error", F.struct("date", "letter_id")).alias("last_error"),
+        F.max_by("error", latest).alias("last_error"), F.max_by("letter_id", latest).alias("last_letter"),
     )
     sent = inputs.retry_deliveries.join(origins, "letter_id").groupBy("origin").agg(
         F.count("*").alias("deliveries"), F.bool_or("ok").alias("resolved")
     )
     return letters.join(sent, "origin", "left").select(
         "case_id", "hub", "letters", F.coalesce("deliveries", F.lit(0)).cast("bigint").alias("deliveries"),
-        "first_date", "last_date", F.coalesce("resolved", F.lit(False)).alias("resolved"), "last_error",
+        "first_date", "last_date", F.coalesce("resolved", F.lit(False)).alias("resolved"), "last_error", "last_letter",
     )
 
 
+def crm_failure_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed delivery followed through its retries and repeat failures, one row per case."""
+    return _cases(Inputs(spark, data_dir)).drop("last_letter")
+
+
+def correct_dead_letters(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The last letter of every failure that no retry resolved, corrected from its hub's roster.
+
+    Writes the letters that can be sent to ``letters`` below ``target_dir`` (a new folder by default), as
+    the CSV that ``sources.sinks.read_corrected_csv`` reads for a retry, and the others to ``unsendable``.
+    """
+    target = target_dir or run_dir(spark, "correct_dead_letters")
+    inputs = Inputs(spark, data_dir)
+    open_cases = _cases(inputs).where("NOT resolved").select("case_id", F.col("last_letter").alias("letter_id"))
+    corrected = cut(correct_letters(inputs.dead_letters.join(open_cases, "letter_id"), inputs.roster))
+    ready = corrected.where("sendable").select(*[F.col(c).cast("string") for c in DEAD_LETTER_SCHEMA.names])
+    sinks.write_letters_csv(ready, f"{target}/letters")
+    sinks.write_table(corrected.where("NOT sendable"), f"{target}/unsendable")
+    return corrected.select("case_id", "letter_id", "hub", "first", "last", "email", "phone", "zip", "sendable")
+
+
 # Reference SQL (DuckDB) over the input tables registered as views by name.
 RETRY_OUTCOMES_SQL = """
 WITH r AS (
@@ -76,7 +100,7 @@ SELECT run_at, count(*) AS replayed, count(*) FILTER (WHERE ok) AS accepted,
 FROM r GROUP BY run_at
 """
 
-CRM_FAILURE_CASES_SQL = """
+_CASES_SQL = """
 WITH RECURSIVE links AS (
   SELECT l.letter_id AS a, d.letter_id AS b FROM dead_letters l JOIN retry_deliveries d USING (delivery_id)
   WHERE d.letter_id IN (SELECT letter_id FROM dead_letters)
@@ -97,10 +121,37 @@ told AS (
   FROM dead_letters JOIN cases USING (letter_id) GROUP BY case_id
 ),
 last AS (
-  SELECT case_id, error AS last_error FROM dead_letters JOIN cases USING (letter_id)
+  SELECT case_id, error AS last_error, letter_id AS last_letter FROM dead_letters JOIN cases USING (letter_id)
   QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY date DESC, letter_id DESC) = 1
 )
 SELECT case_id, hub, letters, coalesce(deliveries, 0) AS deliveries, first_date, last_date,
-  coalesce(resolved, false) AS resolved, last_error
+  coalesce(resolved, false) AS resolved, last_error, last_letter
 FROM told JOIN last USING (case_id) LEFT JOIN sent USING (case_id)
 """
+
+CRM_FAILURE_CASES_SQL = f"SELECT * EXCLUDE (last_letter) FROM ({_CASES_SQL})"
+
+_PERSON_SQL = "translate(trim({c}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_DIGITS_SQL = "regexp_replace(coalesce({c}, ''), '[^0-9]', '', 'g')"
+CORRECT_DEAD_LETTERS_SQL = f"""
+WITH l AS (
+  SELECT case_id, letter_id, d.hub, coalesce(first, '') AS first, coalesce(last, '') AS last,
+    trim(replace(coalesce(email, ''), ' at ', '@'), ' ') AS email, right({_DIGITS_SQL.format(c="phone")}, 10) AS p,
+    left({_DIGITS_SQL.format(c="zip")}, 5) AS z
+  FROM ({_CASES_SQL}) c JOIN dead_letters d ON d.letter_id = c.last_letter WHERE NOT resolved
+),
+r AS (
+  SELECT hub, row_seq, {_PERSON_SQL.format(c="email")} AS person, right({_DIGITS_SQL.format(c="phone")}, 10) AS rp,
+    left({_DIGITS_SQL.format(c="zipcode")}, 5) AS rz
+  FROM roster
+),
+h AS (
+  SELECT case_id, arg_min(rp, row_seq) FILTER (length(rp) = 10 AND ends_with(rp, p)) AS hp,
+    arg_min(rz, row_seq) FILTER (length(rz) = 5) AS hz
+  FROM l JOIN r ON r.hub = l.hub AND r.person = {_PERSON_SQL.format(c="l.email")} WHERE person <> '' GROUP BY case_id
+)
+SELECT case_id, letter_id, hub, first, last, email, CASE WHEN length(p) = 10 THEN p ELSE coalesce(hp, '') END AS phone,
+  CASE WHEN length(z) >= 3 THEN lpad(z, 5, '0') ELSE coalesce(hz, '') END AS zip,
+  regexp_full_match(email, '[^@]+@[^@]+') AS sendable
+FROM l LEFT JOIN h USING (case_id)
+"""

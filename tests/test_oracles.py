@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from rosterkit.plans import attendance, audit, crm, national, outreach, pipelines, reports, responses, retries
+from rosterkit.plans import attendance, audit, crm, history, national, outreach, pipelines, reports, responses, retries
 
 CASES = {
     "hub_config": (attendance.hub_config, attendance.HUB_CONFIG_SQL),
@@ -58,6 +58,8 @@ MORE = {
     "unserved_areas": (outreach.unserved_areas, outreach.UNSERVED_AREAS_SQL),
     "retry_outcomes": (retries.retry_outcomes, retries.RETRY_OUTCOMES_SQL),
     "crm_failure_cases": (retries.crm_failure_cases, retries.CRM_FAILURE_CASES_SQL),
+    "correct_dead_letters": (retries.correct_dead_letters, retries.CORRECT_DEAD_LETTERS_SQL),
+    "status_history": (history.status_history, history.STATUS_HISTORY_SQL),
     "repair_rosters": (audit.repair_rosters, audit.REPAIR_ROSTERS_SQL),
     "collapse_responses": (responses.collapse_responses, responses.COLLAPSE_RESPONSES_SQL),
     "response_digest": (responses.response_digest, responses.RESPONSE_DIGEST_SQL),
