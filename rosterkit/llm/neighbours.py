@@ -22,8 +22,12 @@ from rosterkit.llm.tables import save
 NEAREST = 20
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 16_384
+# Query blocks that one task multiplies with its candidate block, at most.
+TILES_PER_TASK = 64
 # Rows of a tile multiplied at once: bounds its scratch matrices.
 _ROWS = 128
+# Products of bytes add up exactly in single precision for this many components.
+_EXACT = 1000
 
 TILE_SCHEMA = "query_id long, vec_id array<long>, score array<double>"
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
@@ -53,13 +57,18 @@ def _pack(vectors: DataFrame, size: int, n: int, name: str) -> DataFrame:
     )
 
 
-def _matrix(rows: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of a packed block, in ascending order of id."""
+def _matrix(rows: pa.StructScalar, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a packed block, in ascending order of id; short vectors end in zeros."""
     fields = rows.values
-    ids = fields.field("vec_id").to_numpy()
-    flat = fields.field("embedding").flatten().to_numpy()
+    ids, vectors = fields.field("vec_id").to_numpy(), fields.field("embedding")
+    out = np.zeros((len(ids), width))
+    out[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
     order = np.argsort(ids, kind="stable")
-    return ids[order], flat.reshape(len(ids), -1)[order]
+    return ids[order], out[order]
+
+
+def _width(rows: pa.StructScalar) -> int:
+    return int(rows.values.field("embedding").value_lengths().to_numpy().max())
 
 
 class Quantised:
@@ -68,7 +77,6 @@ class Quantised:
     def __init__(self, vectors: np.ndarray):
         self.scale = np.abs(vectors).max(axis=1, keepdims=True) / 127
         whole = np.rint(vectors / self.scale).astype(np.int8)
-        # Products of bytes add up exactly in single precision for up to 1,000 components.
         self.bytes = whole.astype(np.float32)
         copies = whole * self.scale
         self.lengths = np.linalg.norm(copies, axis=1)
@@ -76,7 +84,8 @@ class Quantised:
 
     def bounds(self, other: Quantised) -> tuple[np.ndarray, np.ndarray]:
         """Approximate inner products with ``other`` and the most that each can be off."""
-        near = (self.bytes @ other.bytes.T) * self.scale * other.scale.T
+        slices = [slice(i, i + _EXACT) for i in range(0, self.bytes.shape[1], _EXACT)]
+        near = sum((self.bytes[:, s] @ other.bytes[:, s].T).astype(float) for s in slices) * self.scale * other.scale.T
         off = np.outer(self.rest, other.lengths + other.rest) + np.outer(self.lengths, other.rest)
         return near, off * (1 + 1e-6) + np.abs(near) * 1e-6 + 1e-12
 
@@ -103,7 +112,7 @@ def best_in_tile(
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST) -> DataFrame:
     """The ``k`` candidates with the largest inner product for each query, nearest first.
 
-    Both tables have ``vec_id`` and ``embedding`` of one length.  Equal products go to the
+    Both tables have ``vec_id`` and ``embedding``; a shorter vector counts as ending in zeros.  Equal products go to the
     smaller id; a query with fewer than ``k`` candidates gets them all, and one without any
     gets no row.  Candidates with the query's own id are not compared.  Rows that repeat an
     id count once (the largest vector in array order), so results do not repeat.  Unusable
@@ -116,16 +125,22 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST) -> Data
     n_queries, n_candidates = queries.count(), candidates.count()
     left = _pack(queries, QUERY_BLOCK, n_queries, "q")
     right = _pack(candidates, CANDIDATE_BLOCK, n_candidates, "c")
-    # Tiles: a query block travels once for each candidate block, as in any matrix product.
+    # A tile is a query block with a candidate block.  The query blocks are dealt to groups, and a task
+    # multiplies one group with one candidate block.  More groups mean more copies of the candidates, so there
+    # are only as many as keep all cores busy and every task short.
+    n_left, n_right = -(-n_queries // QUERY_BLOCK), max(1, -(-n_candidates // CANDIDATE_BLOCK))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    groups = max(1, min(n_left, max(-(-cores // n_right), -(-n_left // TILES_PER_TASK))))
     tiles = (
-        left.withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(max(0, -(-n_candidates // CANDIDATE_BLOCK) - 1)))))
-        .join(right, "c")
+        left.withColumns({"group": F.col("q") % groups, "c": F.explode(F.sequence(F.lit(0), F.lit(n_right - 1)))})
+        .join(right.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))), ["group", "c"])
     )
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for q, c in zip(batch.column("q_rows"), batch.column("c_rows")):
-                found = list(best_in_tile(*_matrix(q), *_matrix(c), k))
+                width = max(_width(q), _width(c))
+                found = list(best_in_tile(*_matrix(q, width), *_matrix(c, width), k))
                 ids, lists, scores = zip(*found)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(lists, pa.list_(pa.int64())),

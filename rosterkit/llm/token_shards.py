@@ -44,39 +44,49 @@ READ_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 @dataclass
 class PerfectHash:
-    """Minimal perfect hash of 64-bit keys: bit arrays by level, and ranks over all of them.
+    """Minimal perfect hash of 64-bit keys, which takes the same time among any number of them.
 
     At each level the remaining keys are hashed into twice as many bits; a key alone on its
     bit keeps it, the others go on.  A key's slot is the number of set bits before its own.
+    The bits of all levels lie in 64-bit words, each stored with the number of bits set before it.
     """
 
-    levels: list[np.ndarray]
+    sizes: np.ndarray
+    words: np.ndarray
+    before: np.ndarray
 
     @staticmethod
     def _hash(keys: np.ndarray, level: int, size: int) -> np.ndarray:
         seed = np.uint64((level + 1) * 0x9E3779B97F4A7C15 & (2**64 - 1))
-        return mix(mix(keys.view(np.uint64) + seed)) % np.uint64(size)
+        return (mix(mix(keys.view(np.uint64) + seed)) % np.uint64(size)).astype(np.int64)
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
         levels: list[np.ndarray] = []
         while len(keys):
             at = cls._hash(keys, len(levels), 2 * len(keys))
-            alone = np.bincount(at.astype(np.int64), minlength=2 * len(keys)) == 1
+            alone = np.bincount(at, minlength=2 * len(keys)) == 1
             levels.append(alone)
             keys = keys[~alone[at]]
-        return cls(levels)
+        sizes = np.array([*map(len, levels)], "<i8")
+        bits = np.concatenate([*levels, np.zeros(-sizes.sum() % 64, bool)])
+        words = np.packbits(bits, bitorder="little").view("<u8")
+        counts = np.bitwise_count(words).astype(np.int64)
+        return cls(sizes, words, (np.cumsum(counts) - counts).astype("<u4"))
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """Each key's slot; -1 for some keys that were not indexed, any slot for others."""
         out = np.full(len(keys), -1, dtype=np.int64)
-        open_, before = np.arange(len(keys)), 0
-        for level, bits in enumerate(self.levels):
-            at = self._hash(keys[open_], level, len(bits))
-            hit = bits[at]
-            ranks = np.cumsum(bits) - 1 + before
-            out[open_[hit]] = ranks[at[hit]]
-            open_, before = open_[~hit], before + int(bits.sum())
+        open_, start = np.arange(len(keys)), 0
+        for level, size in enumerate(self.sizes.tolist()):
+            if not len(open_):
+                break
+            at = start + self._hash(keys[open_], level, size)
+            word, own = self.words[at >> 6], np.uint64(1) << (at & 63).astype(np.uint64)
+            hit = (word & own) != 0
+            ranks = self.before[at >> 6] + np.bitwise_count(word & (own - np.uint64(1)))
+            out[open_[hit]] = ranks[hit]
+            open_, start = open_[~hit], start + size
         return out
 
 
@@ -96,8 +106,8 @@ def _write_index(store: fs.FileSystem, folder: str, keys: np.ndarray) -> None:
     slots = function.slots(keys)
     marks, entries = np.empty(len(keys), "<u4"), np.empty(len(keys), "<i8")
     marks[slots], entries[slots] = fingerprints(keys), np.arange(len(keys))
-    sizes = np.array([len(function.levels), *map(len, function.levels)], "<i8")
-    _put(store, folder, "index", [sizes, *map(np.packbits, function.levels), marks, entries])
+    head = np.array([len(function.sizes), *function.sizes], "<i8")
+    _put(store, folder, "index", [head, function.words, function.before, marks, entries])
 
 
 class Shard:
@@ -109,16 +119,18 @@ class Shard:
         self.ends = np.frombuffer(self._read("ends"), "<i8")
         self.keys = np.frombuffer(self._read("keys"), "<i8").reshape(-1, 2)
         raw = self._read("index")
-        n = int(np.frombuffer(raw, "<i8", 1)[0])
-        sizes, at = np.frombuffer(raw, "<i8", n, 8), 8 * (n + 1)
-        levels = []
-        for size in sizes:
-            bits = np.frombuffer(raw, np.uint8, (size + 7) // 8, at)
-            levels.append(np.unpackbits(bits, count=size).astype(bool))
-            at += len(bits)
-        self.function = PerfectHash(levels)
-        self.marks = np.frombuffer(raw, "<u4", len(self.keys), at)
-        self.entries = np.frombuffer(raw, "<i8", len(self.keys), at + 4 * len(self.keys))
+        n, at = int(np.frombuffer(raw, "<i8", 1)[0]), 0
+
+        def part(kind: str, count: int) -> np.ndarray:
+            nonlocal at
+            found = np.frombuffer(raw, kind, count, at)
+            at += found.nbytes
+            return found
+
+        sizes = part("<i8", n + 1)[1:]
+        words = -(-int(sizes.sum()) // 64)
+        self.function = PerfectHash(sizes, part("<u8", words), part("<u4", words))
+        self.marks, self.entries = part("<u4", len(self.keys)), part("<i8", len(self.keys))
 
     def _read(self, name: str) -> bytes:
         with self.store.open_input_file(f"{self.path}/{name}") as file:
@@ -131,9 +143,9 @@ class Shard:
         known = np.flatnonzero(slots >= 0)
         known = known[self.marks[slots[known]] == fingerprints(keys[known])]
         entry = self.entries[slots[known]]
-        after = np.append(self.keys[1:, 1], len(self.ends))
+        last, following = len(self.keys) - 1, self.keys[np.minimum(entry + 1, len(self.keys) - 1), 1]
         first[known] = self.keys[entry, 1]
-        count[known] = after[entry] - first[known]
+        count[known] = np.where(entry == last, len(self.ends), following) - first[known]
         return first, count
 
     def documents(self, numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -182,6 +182,32 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest(table.where("vec_id = 901"), table).count() == 0
 
 
+def test_long_and_uneven_vectors_equal_brute_force(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    vectors = {k: draw.normal(size=draw.choice([3, 2500])) + 2 for k in range(200)}
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in vectors.items()], "vec_id long, embedding array<double>")
+    # Small blocks, so that tiles are dealt to several groups and tasks.
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(neighbours, "CANDIDATE_BLOCK", 40)
+    found = neighbours.nearest(table.where("vec_id % 4 = 0"), table, k=5).collect()
+    full = np.zeros((200, 2500))
+    for k, v in vectors.items():
+        full[k, : len(v)] = v
+    products = full @ full.T
+    np.fill_diagonal(products, -np.inf)
+    want = [(q, rank, int(c)) for q in range(0, 200, 4) for rank, c in enumerate(np.argsort(-products[q])[:5], 1)]
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found) == want
+
+
+@pytest.mark.parametrize("n", [1, 2, 63, 5000])
+def test_every_key_has_a_slot_of_its_own(n):
+    keys = np.random.default_rng(n).choice(10**9, n, replace=False).astype(np.int64) - 10**6
+    function = token_shards.PerfectHash.build(keys)
+    assert sorted(function.slots(keys)) == [*range(n)]
+    # A single lookup gives the same slot as one among many.
+    assert function.slots(keys[-1:])[0] == function.slots(keys)[-1]
+
+
 def test_classifiers_learn_on_held_out_texts(spark):
     draw = random.Random(5)
     # Two invented languages with letters of their own, and shouted texts of poor quality.
