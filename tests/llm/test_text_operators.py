@@ -199,6 +199,24 @@ def test_long_and_uneven_vectors_equal_brute_force(spark, monkeypatch):
     assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found) == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_learnt_word_by_word_equal_those_of_whole_texts(name):
+    """Texts of made-up pieces: marks, line breaks, special strings, rare letters and new words."""
+    from tokenizers import Tokenizer
+
+    from rosterkit.llm.encoding import Encoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    model, encoder, draw = Tokenizer.from_file(path), Encoder(path), random.Random(11)
+    odd = ["", "\n", "a\nb", "\t", "<|endoftext|>", "</s>", "<unk>", "it's", "...", "!!\n", "\u2028", "\x85x", "é", "e\u0301", "東京", "🙂‍↔️", "\u00a0",
+           "\x1c", "12,5", "Ċ", "Ġ", "▁", "[MASK]", "'re", "\r\n"]
+    for _ in range(4000):
+        pieces = [draw.choice(odd) if draw.random() < 0.2 else "".join(draw.choices("abcxyzÄ19-.,'", k=draw.randint(1, 7)))
+                  for _ in range(draw.randint(0, 12))]
+        text = " ".join(pieces)
+        assert np.frombuffer(encoder.ids(text), encoder.dtype).tolist() == model.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("n", [1, 2, 63, 5000])
 def test_every_key_has_a_slot_of_its_own(n):
     keys = np.random.default_rng(n).choice(10**9, n, replace=False).astype(np.int64) - 10**6
