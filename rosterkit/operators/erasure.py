@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rosterkit import config
 from rosterkit.functions import scalars as fx
 from rosterkit.operators.people import connected
+from rosterkit.session import stored
 
 # Status of an opt-in row by which somebody asks to be forgotten.
 ERASE_STATUS = 0
@@ -55,13 +56,13 @@ def reached(tables: dict[str, DataFrame]) -> DataFrame:
     """``node``: every linking value that belongs to somebody who asked to be erased."""
     rows = reduce(DataFrame.union, (df.select(nodes(name).alias("own")) for name, df in tables.items()))
     # A row's first value is linked to each of them.
-    links = rows.where(F.size("own") > 0).distinct().select(
+    links = stored(rows.where(F.size("own") > 0).select(
         F.col("own")[0].alias("a"), F.explode("own").alias("b")
-    ).distinct()
+    ).distinct())
     asked = tables["optins"].where(
         (F.col("channel") == "email") & (F.col("statusid") == ERASE_STATUS) & (F.col("committeeid") == config.NATIONAL_COMMITTEE)
     ).select(F.get(nodes("optins"), F.lit(0)).alias("node")).distinct()
-    roots = connected(links)
+    roots = stored(connected(links))
     return roots.join(roots.join(asked, "node").select("root").distinct(), "root").select("node")
 
 

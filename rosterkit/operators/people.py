@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.functions import scalars as fx
-from rosterkit.session import cut
+from rosterkit.session import stored
 
 # A node is text: its kind, then its value.  Emails sort before phones and phones before ids,
 # so the smallest node of a person is its first email, or else its first phone.
@@ -61,30 +61,43 @@ def contact_links(records: list[DataFrame], emails: DataFrame, phones: DataFrame
     )
 
 
+def split_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``edges`` whose larger end ``a`` has no other link, and all others."""
+    single = edges.groupBy("a").agg(F.count("*").alias("links")).where("links = 1").select("a")
+    leaves = single.join(edges.select(F.col("b").alias("a")).distinct(), "a", "left_anti").withColumn("leaf", F.lit(True))
+    marked = stored(edges.join(leaves, "a", "left"))
+    return marked.where("leaf").drop("leaf"), marked.where("leaf IS NULL").drop("leaf")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that links lead to, for all nodes of ``links``.
 
-    Each step moves every node's larger neighbours to its smallest neighbour, then all its
-    smaller neighbours.  No step adds links, and the number of steps grows with the logarithm of
+    Nodes with a single link to a smaller node are set aside first: they share that node's root.
+    Each step then moves every remaining node's larger neighbours to its smallest neighbour, then all
+    its smaller neighbours, and sets aside what hangs by one link now.  So only what is not settled is
+    worked on again.  No step adds links, and the number of steps grows with the logarithm of
     the longest chain.  Smallest neighbours are found by grouped minima, which are reduced
     before they are shuffled, so a node with very many links does not end up in one task.
     """
     apart = F.col("b").isNotNull() & (F.col("a") != F.col("b"))
-    edges = cut(links.where(apart).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    edges = stored(links.where(apart).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    leaves, edges = split_leaves(edges)
+    aside = [leaves]
+    while not edges.isEmpty():
         ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = ends.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("low"))
-        moved = cut(edges.join(lowest, "b").select("a", F.least("b", "low").alias("b")).distinct())
+        moved = stored(edges.join(lowest, "b").select("a", F.least("b", "low").alias("b")).distinct())
         lowest = moved.groupBy("a").agg(F.min("b").alias("low"))
         smaller = moved.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = cut(smaller.unionByName(lowest.withColumnRenamed("low", "b")).distinct())
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            break
-        before = now
+        leaves, edges = split_leaves(stored(smaller.unionByName(lowest.withColumnRenamed("low", "b")).distinct()))
+        aside.append(leaves)
+    # Back from the last nodes set aside to the first: each takes the root of the node it hung by.
+    roots = aside.pop().select(F.col("a").alias("node"), F.col("b").alias("root"))
+    while aside:
+        known = roots.select(F.col("node").alias("b"), "root")
+        hung = aside.pop().join(known, "b", "left").select(F.col("a").alias("node"), F.coalesce("root", "b").alias("root"))
+        roots = stored(roots.unionByName(hung))
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).where("node IS NOT NULL").distinct()
-    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.operators import erasure, people
-from rosterkit.session import cut, run_dir
+from rosterkit.session import cut, run_dir, stored
 from rosterkit.sources import sinks
 from rosterkit.sources.tables import Tables
 
@@ -38,7 +38,7 @@ def erase_people(spark: SparkSession, data_dir: str, target_dir: str | None = No
     target = target_dir or run_dir(spark, "erase_people")
     source = Tables(spark, data_dir)
     tables = {name: getattr(source, name) for name in erasure.LINKS}
-    left = erasure.erase(tables, cut(erasure.reached(tables)))
+    left = erasure.erase(tables, stored(erasure.reached(tables)))
     counts = []
     for name, rows in left.items():
         sinks.write_table(rows, f"{target}/{name}.parquet")
