@@ -62,7 +62,7 @@ def grid_scan(
     firsts = raw.groupBy("_file").agg(F.min("_mono").alias("_first"))
     sheet_row = F.col("_mono") - F.col("_first") + 1
     return (
-        raw.join(firsts, "_file")
+        raw.join(F.broadcast(firsts), "_file")
         .withColumn("row_seq", sheet_row)
         .where(F.col("row_seq") > header_row)
         .select("hub", "row_seq", *names)
@@ -90,7 +90,7 @@ def roster_sheets(
         lambda value, k: F.struct(F.coalesce(F.get("_headers", k), F.lit("")).alias("header"), value.alias("value")),
     )
     extra = F.filter(cells, lambda cell: cell["value"].isNotNull()).cast(SCHEMAS["roster"]["extra"].dataType)
-    return grid.where(F.col("row_seq") > ROSTER_HEADER_ROW).join(headers, "hub").select(
+    return grid.where(F.col("row_seq") > ROSTER_HEADER_ROW).join(F.broadcast(headers), "hub").select(
         "hub", "row_seq", *ROSTER_SHEET_COLUMNS, extra.alias("extra")
     )
 
@@ -152,7 +152,7 @@ def write_roster_sheets(roster: DataFrame, path: str, banner: tuple[str, str] =
         .unionByName(fixed(-1, [banner[1], *blank], none))
         .unionByName(fixed(0, ROSTER_SHEET_COLUMNS, [c["header"] for c in columns]))
     )
-    body = roster.join(added, "hub", "left").select(
+    body = roster.join(F.broadcast(added), "hub", "left").select(
         "hub", F.col("row_seq").alias("_order"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ROSTER_SHEET_COLUMNS],
         *[cell(c).alias(p) for c, p in zip(columns, places)],
