@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 
 import corpus_pipeline
 from rosterkit.llm import languages, mixing
@@ -44,6 +45,25 @@ def test_stages_keep_good_documents_and_all_their_columns(spark, tmp_path):
     assert all(r["documents"] == 1 and r["tokens"] >= 0 for r in report)
 
 
+def test_tokens_are_counted_while_the_stages_run(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(0, "a", "x"), (1, "b", "y")], "doc_id long, source string, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    begun = threading.Event()
+
+    def drop_first(spark, docs, data_dir):
+        begun.set()
+        return docs.where("doc_id > 0")
+
+    def count_once_a_stage_runs(spark, data_dir):
+        assert begun.wait(20)
+        return spark.createDataFrame([(0, 3), (1, 5)], "doc_id long, n_tokens long")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first)])
+    monkeypatch.setattr(corpus_pipeline, "document_token_counts", count_once_a_stage_runs)
+    report = {tuple(r) for r in corpus_pipeline.source_tokens(spark, str(tmp_path)).collect()}
+    assert report == {(0, "input", "a", 1, 3), (0, "input", "b", 1, 5), (1, "first", "b", 1, 5)}
+
+
 def test_rare_domains_and_rates_below_one_count(spark):
     model = [{"word": "", "odds": [0.0, -6.2]}]  # every text belongs to the second domain by 0.2%
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
