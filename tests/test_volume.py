@@ -3,6 +3,7 @@
 import datetime as dt
 
 from rosterkit.operators import crm
+from rosterkit.plans import known as known_plan
 from rosterkit.plans.inputs import Inputs
 from rosterkit.sources import sheets, sinks
 from tables import hub, roster_row, write_tables
@@ -31,6 +32,42 @@ def test_rosters_stay_in_place_for_exports_and_sheets(spark, tmp_path):
     assert [r["email"] for r in read.orderBy("row_seq").collect()] == [f"p{k}@example.org" for k in range(1, 4)]
 
 
+def known_rosters(spark, tmp_path):
+    """Inputs of a hub with one member and two people of its events, and the rosters as a day leaves them."""
+    signup = {"event_id": 1, "timeslot_id": 1, "status": "REGISTERED", "attended": True, "user_id": 1,
+              "created_date": dt.datetime(2021, 5, 1), "start_date": dt.datetime(2021, 5, 2)}
+    folder = write_tables(spark, {
+        "hubs": [hub("A", "a@example.org")],
+        "host_events": [{"id": 1, "title": "t", "created_date": dt.datetime(2021, 4, 1), "creator__email_address": "a@example.org"}],
+        "participations": [signup | {"id": k, "user__email_address": f"p{k}@example.org"} for k in (1, 2)],
+        "roster": [roster_row("A", 1, "p1@example.org")],
+    })
+    inputs = Inputs(spark, folder)
+    known = known_plan.look_up(inputs, inputs.roster)
+    sinks.write_roster(known.roster, f"{tmp_path}/known")
+    return inputs, known_plan.KnownRosters(sinks.read_table(spark, f"{tmp_path}/known", known.roster.schema), known.waiting)
+
+
+def test_a_further_day_shuffles_no_roster_to_meet_its_sources(spark, tmp_path):
+    inputs, known = known_rosters(spark, tmp_path)
+    answered, _ = known_plan.sync_responses(inputs, known, inputs.as_of)
+    synced, _ = known_plan.sync_attendance(inputs, known, inputs.as_of)
+    for rows in (answered.roster, synced.roster):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert not [x for x in plan.splitlines() if "Exchange hashpartitioning" in x and ("row_seq" in x or "email" in x)]
+    assert {r["email"]: r["total_signups"] for r in synced.roster.collect()} == {"p1@example.org": 1, "p2@example.org": 1}
+
+
+def test_rows_added_later_take_the_records_that_waited_for_them(spark, tmp_path):
+    inputs, known = known_rosters(spark, tmp_path)
+    assert [r["email"] for r in known.waiting.collect()] == ["p2@example.org"]
+    new = write_tables(spark, {"roster": [roster_row("A", 2, "p2@example.org"), roster_row("A", 3, "p3@example.org")]})
+    new = Inputs(spark, new).roster
+    later, anew = known_plan.add_rows(known, new), known_plan.look_up(inputs, inputs.roster.unionByName(new))
+    assert sorted(map(str, later.roster.collect())) == sorted(map(str, anew.roster.collect()))
+    assert later.waiting.count() == anew.waiting.count() == 0
+
+
 def test_a_written_roster_is_whole_and_sorted_in_each_file(spark, tmp_path):
     folder = write_tables(spark, {"roster": [roster_row(h, k, None) for k in range(50, 0, -1) for h in "BA"]})
     sinks.write_roster(Inputs(spark, folder).roster.repartition(3, "row_seq"), f"{tmp_path}/roster")
