publish_sheets: parse the written sheets once

Symptom: publish_sheets parsed every sheet's CSV text six times to find its width, first rows, headers and cells, and read the final rosters several times to list the columns that hubs added.
Evidence: 1,435,039 rows read for 43,507 roster rows, 52 shuffles and 76 broadcast joins in its plans.
Fix: The parsed sheets are saved once as Parquet, and the later steps read only the columns they need. The added columns of all hubs come from one pass over the rosters.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1974 -> 2057 s, shuffle 5.82 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 3.70 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 513 -> 513 MB; at 6 GB of input CPU 8047 -> 6744 s, shuffle 38.07 -> 37.76 GB, spill 0.44 -> 0.43 GB, read 45.35 -> 21.92 GB, longest task 178 -> 119 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2135 -> 1860 s, shuffle 5.73 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 3.78 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 513 -> 513 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterkit.functions import scalars as fx
+from rosterkit.session import stored
 from rosterkit.sources.tables import SCHEMAS
 
 # Text columns of a roster sheet, in sheet order (columns A to R).
@@ -41,13 +42,14 @@ def grid_scan(
     to ``header_row`` are skipped.  ``row_seq`` is the sheet row number.  A multi-line CSV
     file is read whole by one task in file order, so a row's position is its distance from
     the first row of its file; the per-file first rows form a table with one row per sheet.
+    The sheets are parsed once and saved, as their rows are needed several times.
     With ``line_end`` None each file's own line ends are found out, as exports of other
     programs need; line breaks inside cells then become ``\\n``.
     """
     # The hub folder name is declared as text, so a hub named like a number stays text.
     schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, "hub"]])
     reader = spark.read.option("lineSep", line_end) if line_end else spark.read
-    raw = (
+    raw = stored(
         reader.schema(schema)
         .option("multiLine", True)
         .option("escape", '"')
@@ -59,7 +61,7 @@ def grid_scan(
         .withColumn("_file", F.col("_metadata.file_path"))
         .withColumn("_mono", F.monotonically_increasing_id())
     )
-    firsts = raw.groupBy("_file").agg(F.min("_mono").alias("_first"))
+    firsts = stored(raw.groupBy("_file").agg(F.min("_mono").alias("_first")))
     sheet_row = F.col("_mono") - F.col("_first") + 1
     return (
         raw.join(F.broadcast(firsts), "_file")
@@ -112,12 +114,14 @@ def to_sheet_text(roster: DataFrame) -> DataFrame:
 
 
 def _added_columns(roster: DataFrame) -> DataFrame:
-    """(hub, added): the columns each hub added, as ``place`` in the row and ``header``, in sheet order.
+    """(hub, added) of every hub: the columns it added, as ``place`` in the row and ``header``, in sheet order.
 
     Rows that list the same headers in the same order share their columns.
     """
-    cells = roster.select("hub", F.posexplode("extra").alias("place", "cell"))
+    cells = roster.select("hub", F.posexplode_outer("extra").alias("place", "cell"))
     column = F.struct("place", F.coalesce("cell.header", F.lit("")).alias("header"))
+    # Rows without a hub have no sheet that could have added columns.
+    column = F.when(F.col("place").isNotNull() & F.col("hub").isNotNull(), column)
     return cells.groupBy("hub").agg(F.array_sort(F.collect_set(column)).alias("added"))
 
 
@@ -130,14 +134,13 @@ def write_roster_sheets(roster: DataFrame, path: str, banner: tuple[str, str] =
     ones; a row without one of them leaves its cell out, one with a blank cell writes ``""``.
     A sheet is one file, so each hub is written by one task.
     """
-    added = _added_columns(roster)
+    added = stored(_added_columns(roster))
     width = added.agg(F.max(F.size("added"))).first()[0] or 0
     places = [f"_added_{k}" for k in range(width)]
     columns = [F.get("added", F.lit(k)) for k in range(width)]
-    hubs = roster.select("hub").distinct().join(added, "hub", "left")
 
     def fixed(order: int, texts: list[str], more: list[Column]) -> DataFrame:
-        return hubs.select("hub", F.lit(order).cast("bigint").alias("_order"),
+        return added.select("hub", F.lit(order).cast("bigint").alias("_order"),
                            *[F.lit(t).alias(c) for t, c in zip(texts, ROSTER_SHEET_COLUMNS)],
                            *[m.alias(p) for m, p in zip(more, places)])
 

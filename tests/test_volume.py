@@ -32,6 +32,27 @@ def test_rosters_stay_in_place_for_exports_and_sheets(spark, tmp_path):
     assert [r["email"] for r in read.orderBy("row_seq").collect()] == [f"p{k}@example.org" for k in range(1, 4)]
 
 
+def scans(df, column: str) -> int:
+    """How often the plan reads a table that has ``column``."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return sum("Relation [" in x and f"{column}#" in x.split("Relation [")[1] for x in plan.splitlines())
+
+
+def test_sheets_are_parsed_once_and_their_rosters_read_once_for_added_columns(spark, tmp_path):
+    rows = [roster_row("A", 1, "a1@example.org", extra=[{"header": "Team", "value": "x"}, {"header": None, "value": None}]),
+            roster_row("A", 2, None, extra=None), roster_row("B", 1, "b1@example.org", extra=[])]
+    roster = Inputs(spark, write_tables(spark, {"roster": rows})).tables.roster
+    added = sheets._added_columns(roster)
+    assert scans(added, "row_seq") == 1
+    assert {r["hub"]: [tuple(c) for c in r["added"]] for r in added.collect()} == {"A": [(0, "Team"), (1, "")], "B": []}
+    sheets.write_roster_sheets(roster, f"{tmp_path}/sheets")
+    read = sheets.roster_sheets(spark, f"{tmp_path}/sheets")
+    assert "csv" not in read._jdf.queryExecution().optimizedPlan().toString()
+    assert "FileScan csv" not in read._jdf.queryExecution().executedPlan().toString()
+    back = [(r["hub"], r["row_seq"], [tuple(c) for c in r["extra"]]) for r in read.orderBy("hub", "row_seq").collect()]
+    assert back == [("A", 4, [("Team", "x"), ("", "")]), ("A", 5, []), ("B", 4, [])]
+
+
 def known_rosters(spark, tmp_path):
     """Inputs of a hub with one member and two people of its events, and the rosters as a day leaves them."""
     signup = {"event_id": 1, "timeslot_id": 1, "status": "REGISTERED", "attended": True, "user_id": 1,
