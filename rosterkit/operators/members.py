hub_roster_changes: read the rosters fewer times per day of a backfill

Symptom: Each day of the backfill behind hub_roster_changes read all rosters eight or nine times: twice to write them, and again for the last row numbers, last national join times, missing join times and unchanged answers.
Evidence: 4,995,629 rows read by 1,244 tasks for seven days over rosters of 43,507 rows.
Fix: The syncs write processed and other hubs in one pass. A few rows per hub (the outline) answer the questions about hubs, only newly added rows are looked through for changed answers, and people still waiting are saved once a day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2618 -> 2725 s, shuffle 5.90 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 11.47 -> 7.16 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 513 -> 513 MB; at 6 GB of input CPU 10369 -> 9712 s, shuffle 37.89 -> 37.79 GB, spill 17.77 -> 19.97 GB, read 66.32 -> 41.27 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 3060 -> 2471 s, shuffle 5.68 -> 5.67 GB, spill 0.03 -> 0.00 GB, read 11.80 -> 7.33 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -96,17 +96,18 @@ def status_expr(
     )
 
 
-def classify(matched_roster: DataFrame, cfg: DataFrame, as_of: dt.datetime) -> DataFrame:
+def classify(matched_roster: DataFrame, cfg: DataFrame, as_of: dt.datetime, others: bool = False) -> DataFrame:
     """Add ``new_status`` to a roster carrying ``matched`` and ``feed_`` roll-up columns.
 
     ``cfg`` is the hub configuration (small, one row per hub).  A person absent from the
-    event feed has 0 sign-ups and unknown recency, whatever metrics the row stores.
+    event feed has 0 sign-ups and unknown recency, whatever metrics the row stores.  Rows of hubs
+    that are not in ``cfg`` are dropped or, with ``others``, kept with a null ``classified``.
     """
-    thresholds = cfg.select("hub", "event_threshold", "inactivity_threshold")
+    thresholds = cfg.select("hub", "event_threshold", "inactivity_threshold", F.lit(True).alias("classified"))
     matched = F.col("matched")
     signups = F.when(matched, F.col("feed_total_signups")).otherwise(F.lit(0))
     recency = F.when(matched, F.col("feed_days_since_last_signup"))
-    return matched_roster.join(thresholds, "hub").withColumn(
+    return matched_roster.join(thresholds, "hub", "left" if others else "inner").withColumn(
         "new_status",
         status_expr(
             F.col("date_joined"),
@@ -158,17 +159,18 @@ def merge_attendance(
     return updated, append_event_people(scoped_roster, placed.where(F.col("first").isNull()).drop("first"))
 
 
-def refresh_rows(matched_roster: DataFrame, cfg: DataFrame, as_of: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows of the hubs in ``cfg`` with the metrics, status and claim that their ``feed_`` columns give."""
+def refresh_rows(matched_roster: DataFrame, cfg: DataFrame, as_of: dt.datetime, keep: tuple[str, ...] = (),
+                 others: bool = False) -> DataFrame:
+    """Rows of the hubs in ``cfg`` with the metrics, status and claim that their ``feed_`` columns give.
+
+    With ``others``, the rows of other hubs come along as they are, in the same pass.
+    """
     matched = F.col("matched")
     updates = {c: F.when(matched, F.col("feed_" + c)).otherwise(F.col(c)) for c in METRIC_COLUMNS}
-    return conform_roster(
-        classify(matched_roster, cfg, as_of),
-        keep,
-        status=F.col("new_status"),
-        date_claimed=claim_expr(matched, as_of),
-        **updates,
-    )
+    updates |= {"status": F.col("new_status"), "date_claimed": claim_expr(matched, as_of)}
+    if others:
+        updates = {c: F.when(F.col("classified"), value).otherwise(F.col(c)) for c, value in updates.items()}
+    return conform_roster(classify(matched_roster, cfg, as_of, others), keep, **updates)
 
 
 def append_event_people(roster: DataFrame, fresh: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -164,17 +164,21 @@ def national_and_event_rows(inputs: Inputs, hubs: DataFrame) -> DataFrame:
     return nat.unionByName(events, allowMissingColumns=True)
 
 
-def new_national_rows(inputs: Inputs, roster: DataFrame, as_of: dt.datetime,
-                      addresses: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(hubs, their roster rows, new contacts not yet numbered, failed hubs) of the national sync."""
+def new_national_rows(inputs: Inputs, roster: DataFrame, as_of: dt.datetime, addresses: DataFrame | None = None,
+                      outline: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(hubs, their rows of ``outline``, new contacts not yet numbered, failed hubs) of the national sync.
+
+    ``outline`` (the roster itself by default) has each hub's last row and last national join time.
+    """
     cfg = inputs.geo_cfg.where(F.col("stage") == config.STAGE_SCHEDULED)
     failed = quality.failed_hubs(inputs.cfg, inputs.geo_checks, config.GEO_CHECKS, config.STAGE_SCHEDULED)
     hubs = cfg.select("hub")
     scoped = roster.join(hubs, "hub", "left_semi")
-    contacts = stored(changed_contacts(inputs, hubs, scoped, as_of, addresses))
+    last = scoped if outline is None else outline.join(hubs, "hub", "left_semi")
+    contacts = stored(changed_contacts(inputs, hubs, last, as_of, addresses))
     # On most days few contacts changed: only roster rows with their emails are compared.
     beside = scoped.join(contacts.select("hub", "email"), ["hub", "email"], "left_semi")
-    return hubs, scoped, members.new_feed_rows(contacts, beside), failed
+    return hubs, last, members.new_feed_rows(contacts, beside), failed
 
 
 def changed_contacts(inputs: Inputs, hubs: DataFrame, roster: DataFrame, as_of: dt.datetime,
@@ -198,17 +202,17 @@ def numbered_rows(roster: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def sync_national_step(inputs: Inputs, roster: DataFrame, as_of: dt.datetime,
-                       addresses: DataFrame | None = None) -> StepResult:
+def sync_national_step(inputs: Inputs, roster: DataFrame, as_of: dt.datetime, addresses: DataFrame | None = None,
+                       outline: DataFrame | None = None) -> StepResult:
     """National sync of every scheduled hub passing the zip and radius checks.
 
     Only territory addresses changed since the hub's last national row compete for the
     latest address; eligible contacts whose email is not yet on the roster are appended as
     hot leads, in order of join time then email.  ``addresses`` replaces the address table
-    (a stream's micro-batch, for instance).
+    (a stream's micro-batch, for instance), ``outline`` as in ``new_national_rows``.
     """
-    hubs, scoped, fresh, failed = new_national_rows(inputs, roster, as_of, addresses)
-    added = numbered_rows(scoped, fresh)
+    hubs, last, fresh, failed = new_national_rows(inputs, roster, as_of, addresses, outline)
+    added = numbered_rows(last, fresh)
     return StepResult(roster.select(*ROSTER_COLUMNS).unionByName(added), hubs, added, failed)
 
 

@@ -25,8 +25,10 @@ from rosterkit.plans.attendance import HUB_QUARANTINE_SQL, SYNC_ATTENDANCE_SQL
 from rosterkit.plans.national import SYNC_NATIONAL_SQL
 from rosterkit.plans.responses import SYNC_RESPONSES_SQL
 from rosterkit.plans.inputs import Inputs, StepResult
-from rosterkit.plans.known import KnownRosters, add_rows, answers_change, look_up, sync_attendance, sync_responses
-from rosterkit.session import run_dir
+from rosterkit.plans.known import (
+    KnownRosters, add_rows, answers_change, look_up, new_rows, next_day, outline, sync_attendance, sync_responses, with_added,
+)
+from rosterkit.session import run_dir, stored
 from rosterkit.sources import sinks
 from rosterkit.sources.roster import ROSTER_COLUMNS, conform_roster
 
@@ -271,24 +273,29 @@ def _run_day(spark: SparkSession, inputs: Inputs, roster: DataFrame, known: Know
         sinks.write_roster(rows, f"{day}/{name}")
         return sinks.read_table(spark, f"{day}/{name}", rows.schema)
 
-    step = national.sync_national_step(inputs, roster if first else known.roster, as_of)
+    if not first:
+        known = next_day(known)
+    last = stored(outline(roster)) if first else known.outline
+    step = national.sync_national_step(inputs, roster if first else known.roster, as_of, outline=last)
     added = written(step.added, f"rows_of_{national.JOB}")
     log_errors(step.failed, national.JOB, as_of, state_dir)
     if first:
-        known = look_up(inputs, roster.unionByName(added))
-    elif not added.isEmpty():
-        known = add_rows(known, added)
+        known = look_up(inputs, roster.unionByName(added), with_added(last, added))
 
-    changed = first or answers_change(inputs, known, as_of)
+    # Rows of the day before took their answers then: only new ones may still need them.
+    changed = first or answers_change(inputs, new_rows(known, added), as_of)
+    if not first and not added.isEmpty():
+        known = add_rows(known, added)
     synced, added = sync_responses(inputs, known, as_of)
     if changed:
         current = written(synced.roster.unionByName(added), f"roster_after_{responses.JOB}")
     else:
-        current = known.roster.unionByName(written(added, f"rows_of_{responses.JOB}"))
+        added = written(added, f"rows_of_{responses.JOB}")
+        current = known.roster.unionByName(added)
     write_unrestricted(inputs, as_of, state_dir)
     log_errors(inputs.cfg.limit(0).select("hub", F.lit("").alias("reason")), responses.JOB, as_of, state_dir)
 
-    synced, failed = sync_attendance(inputs, KnownRosters(current, synced.waiting), as_of)
+    synced, failed = sync_attendance(inputs, KnownRosters(current, synced.waiting, with_added(synced.outline, added)), as_of)
     # Laid out by email once: the next days' rosters and every snapshot leave the rows where they lie.
     rows = synced.roster.repartitionByRange("email", "hub", "row_seq") if first else synced.roster
     current = written(rows, f"roster_after_{attendance.JOB}")
@@ -298,7 +305,8 @@ def _run_day(spark: SparkSession, inputs: Inputs, roster: DataFrame, known: Know
     crm_plan.export_run(spark, current, scheduled, state_dir, as_of, send, min_interval)
     replace_snapshot(snapshot.snapshot_members(current.join(scheduled, "hub", "left_semi")), state_dir, spread=False)
     _mark_done(spark, day)
-    return KnownRosters(current, synced.waiting)
+    # Many rows are new on the first day: their outline is then taken from the written roster.
+    return KnownRosters(current, synced.waiting, None if first else synced.outline)
 
 
 def daily_cycle(spark: SparkSession, data_dir: str, send: crm.Sender | None = None,

@@ -2,11 +2,12 @@
 
 import datetime as dt
 
-from rosterkit.operators import crm
+from rosterkit.operators import crm, national, ordering
+from rosterkit.plans import attendance, responses
 from rosterkit.plans import known as known_plan
 from rosterkit.plans.inputs import Inputs
 from rosterkit.sources import sheets, sinks
-from tables import hub, roster_row, write_tables
+from tables import T0, hub, response, roster_row, write_tables
 
 
 def shuffles(df) -> int:
@@ -79,6 +80,50 @@ def test_a_further_day_shuffles_no_roster_to_meet_its_sources(spark, tmp_path):
     assert {r["email"]: r["total_signups"] for r in synced.roster.collect()} == {"p1@example.org": 1, "p2@example.org": 1}
 
 
+def test_each_step_reads_the_rosters_once_and_leaves_other_hubs_alone(spark, tmp_path):
+    signup = {"event_id": 1, "timeslot_id": 1, "status": "REGISTERED", "attended": True, "user_id": 1,
+              "created_date": dt.datetime(2021, 5, 1), "start_date": dt.datetime(2021, 5, 2)}
+    old = {"status": "Old", "interest_form_responses": "old", "source": "National Email List", "total_signups": "7"}
+    hubs = [hub("A", "a@example.org"), hub("Skipped", "a@example.org", events="many"), hub("Later", "a@example.org", stage="set up")]
+    folder = write_tables(spark, {
+        "hubs": hubs,
+        "host_events": [{"id": 1, "title": "t", "created_date": dt.datetime(2021, 4, 1), "creator__email_address": "a@example.org"}],
+        "participations": [signup | {"id": k, "user__email_address": f"p{k}@example.org"} for k in (1, 2, 3)],
+        "responses": [response(h["hub"], "form", 1, "p1@example.org", [(1, "Q", "yes")]) for h in hubs],
+        # Each email twice, one row without an email and one without a join time outside the hub that is processed.
+        "roster": [roster_row(h["hub"], k, e, **old) for h in hubs
+                   for k, e in enumerate(["p1@example.org", "p1@example.org", "p2@example.org", None], 1)]
+                  + [roster_row("Later", 9, "p3@example.org", date_joined="")],
+    })
+    inputs = Inputs(spark, folder)
+    known = known_plan.look_up(inputs, inputs.roster)
+    answered, new = known_plan.sync_responses(inputs, known, inputs.as_of)
+    expected = responses.sync_responses_step(inputs, inputs.roster, inputs.as_of).roster
+    assert scans(answered.roster, "birthyear") == 1
+
+    def rows(df):
+        return sorted(map(str, df.select(expected.columns).collect()))
+
+    assert rows(answered.roster.unionByName(new)) == rows(expected)
+    synced, failed = known_plan.sync_attendance(inputs, known_plan.KnownRosters(answered.roster.unionByName(new), answered.waiting), inputs.as_of)
+    expected = attendance.sync_attendance_step(inputs, expected, inputs.as_of).roster
+    assert rows(synced.roster) == rows(expected)
+    assert {r["hub"] for r in failed.collect()} == {"Skipped"}
+    # What one response sync has settled needs no second one.
+    assert known_plan.answers_change(inputs, known, inputs.as_of)
+    assert not known_plan.answers_change(inputs, synced, inputs.as_of)
+
+
+def test_an_outline_stands_for_the_whole_roster(spark):
+    rows = [("A", 1, "National Email List", T0), ("A", 2, "National Email List", None), ("A", 5, None, None), ("A", 3, "Mobilize", T0),
+            ("A", 4, "National Email List", T0 - dt.timedelta(days=1)), ("B", 7, None, T0), ("C", 1, "Mobilize", None)]
+    roster = spark.createDataFrame(rows, "hub string, row_seq long, source string, date_joined timestamp_ntz")
+    short = known_plan.outline(roster)
+    assert short.count() < roster.count()
+    for said in (national.national_watermark, ordering.next_row_seq, lambda x: x.where("date_joined IS NULL").select("hub").distinct()):
+        assert sorted(said(short).collect()) == sorted(said(roster).collect())
+
+
 def test_rows_added_later_take_the_records_that_waited_for_them(spark, tmp_path):
     inputs, known = known_rosters(spark, tmp_path)
     assert [r["email"] for r in known.waiting.collect()] == ["p2@example.org"]
