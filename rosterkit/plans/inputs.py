@@ -36,7 +36,7 @@ class Inputs:
     RUN_TIME_FREE = (
         "cfg", "scheduled", "setup", "geo_checks", "geo_cfg", "zip_radius", "territory",
         "current_addresses", "persons", "responses", "collapsed", "digests", "signups", "latest",
-        "rollup_core", "respondents",
+        "rollup_core", "respondents", "hubs_with_signups",
     )
 
     def at(self, as_of: dt.datetime) -> "Inputs":
@@ -55,6 +55,7 @@ class Inputs:
         self.__dict__["territory"] = stored(self.territory)
         for name in ("respondents", "geo_checks", "zip_radius", "rollup_core"):
             getattr(self, name)
+        self.__dict__["hubs_with_signups"] = stored(self.hubs_with_signups)
         return self
 
     def share_digests(self) -> None:

@@ -80,6 +80,13 @@ def test_a_further_day_shuffles_no_roster_to_meet_its_sources(spark, tmp_path):
     assert {r["email"]: r["total_signups"] for r in synced.roster.collect()} == {"p1@example.org": 1, "p2@example.org": 1}
 
 
+def test_days_of_a_backfill_look_for_hubs_with_signups_once(spark, tmp_path):
+    inputs, _ = known_rosters(spark, tmp_path)
+    later = inputs.share().at(inputs.as_of + dt.timedelta(days=1))
+    assert scans(later.hubs_with_signups, "hub") == 1 and scans(later.hubs_with_signups, "email") == 0
+    assert [r["hub"] for r in later.hubs_with_signups.collect()] == ["A"]
+
+
 def test_each_step_reads_the_rosters_once_and_leaves_other_hubs_alone(spark, tmp_path):
     signup = {"event_id": 1, "timeslot_id": 1, "status": "REGISTERED", "attended": True, "user_id": 1,
               "created_date": dt.datetime(2021, 5, 1), "start_date": dt.datetime(2021, 5, 2)}
